@@ -1,0 +1,19 @@
+"""Reference SQL (DuckDB dialect) stating what some reports return.
+
+Each ``<report>.sql`` file reads the raw tables as views named after them and is an
+independent formulation of the report (for example a recursive CTE for the cooldown),
+used by the tests to check the Spark plans.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def reference_sql() -> dict[str, str]:
+    """Report name to its reference statement."""
+    out = {}
+    for entry in resources.files(__name__).iterdir():
+        if entry.name.endswith(".sql"):
+            out[entry.name[: -len(".sql")]] = entry.read_text(encoding="utf-8")
+    return out
