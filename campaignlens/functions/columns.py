@@ -29,15 +29,29 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def elapsed_seconds(start: str | Column, end: str | Column) -> Column:
+    """Exact seconds (with microseconds, as a decimal) from ``start`` to ``end``.
+
+    Subtracting zone-less timestamps gives a day-time interval without consulting any
+    time zone, so the result is plain wall-clock arithmetic (``timestamp_diff`` would go
+    through the session zone and shift times inside a daylight-saving gap)."""
+    return (col(end) - col(start)).cast("interval second").cast("decimal(38,6)")
+
+
+def whole_seconds_between(start: str | Column, end: str | Column) -> Column:
+    """Whole seconds from ``start`` to ``end``, rounded down."""
+    return F.floor(elapsed_seconds(start, end)).cast("bigint")
+
+
 def epoch_seconds(ts: str | Column) -> Column:
-    """Whole seconds from 1970-01-01 to a zone-less timestamp (wall-clock arithmetic)."""
-    return F.timestamp_diff("SECOND", epoch_ntz(), col(ts))
+    """Whole seconds from 1970-01-01 to a zone-less timestamp, rounded down."""
+    return whole_seconds_between(epoch_ntz(), ts)
 
 
 def cut_to_seconds(ts: str | Column) -> Column:
     """Drop the fraction of a second (never rounds), keeping the zone-less type."""
-    micros = F.timestamp_diff("MICROSECOND", epoch_ntz(), col(ts))
-    return F.timestamp_add("MICROSECOND", -F.pmod(micros, F.lit(1_000_000)), col(ts))
+    whole = epoch_seconds(ts).cast("decimal(18,6)")
+    return epoch_ntz() + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), whole)
 
 
 def parse_id_text(text: str | Column, drop_decimal_zero: bool = True) -> Column:

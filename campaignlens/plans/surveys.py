@@ -29,7 +29,7 @@ def _finish_seconds() -> Column:
 
 def survey_seconds() -> Column:
     """Survey length in seconds (finish minus start), null when either is missing."""
-    return F.timestamp_diff("SECOND", F.col("research_apply_time"), F.col("research_over_time"))
+    return C.whole_seconds_between("research_apply_time", "research_over_time")
 
 
 def survey_rows(tables: CampaignTables, config: CampaignConfig = DEFAULT) -> DataFrame:
@@ -130,7 +130,7 @@ def finished_surveys(tables: CampaignTables, config: CampaignConfig = DEFAULT) -
     handling = names.select(F.col("manager_id").alias("a_user_id"), F.col("manager_name").alias("handling_manager"))
     completion = survey_completion(tables, config).select("research_apply_id", F.col("rate").alias("completion"))
     over = C.cut_to_seconds("research_over_time")
-    seconds = F.timestamp_diff("SECOND", C.cut_to_seconds("research_apply_time"), over)
+    seconds = C.whole_seconds_between(C.cut_to_seconds("research_apply_time"), over)
     return (
         distinct_by_id(tasks)
         .join(applicants, "customer_id", "left")
