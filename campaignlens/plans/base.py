@@ -151,69 +151,83 @@ def survey_completion(tables: CampaignTables, config: CampaignConfig = DEFAULT)
     return tables.remember(("survey_completion", config.rules_key), build)
 
 
+def admitted_task_filter(config: CampaignConfig):
+    """Admitted applications since the history start, not at the -9999 bank."""
+    return (
+        (F.col("m_state") == config.admitted_state)
+        & (F.col("loan_apply_time") >= F.lit(config.history_start))
+        & (F.col("bank_id") != config.bank_sentinel)
+    )
+
+
+def admitted_rows(
+    tasks: DataFrame, tables: CampaignTables, config: CampaignConfig, completion: DataFrame | None = None
+) -> DataFrame:
+    """Admitted application rows of ``tasks`` (a batch table or a micro-batch) at village
+    banks from non-test applicants, with credited manager, identity, QR details and
+    times cut to seconds. ``completion`` (research_apply_id, completion) is optional."""
+    banks = village_banks(tables, config)
+    applicants = tables.applicants.where(
+        F.col("name").isNotNull() & ~C.contains_text("name", config.test_customer_marker)
+    ).select(F.col("id").alias("customer_id"), F.col("name").alias("applicant_name"), "mobile", "id_card")
+    qr = tables.qr_codes.select(
+        F.col("id").alias("qrcode"),
+        F.col("user_id").alias("qr_owner"),
+        F.col("name").alias("qr_name"),
+        "label",
+        C.cut_to_seconds("c_time").alias("qr_created"),
+    )
+    rows = tasks.where(admitted_task_filter(config)).join(banks, "bank_id").join(applicants, "customer_id")
+    rows = rows.join(qr, "qrcode", "left")
+    if completion is not None:
+        rows = rows.join(completion, "research_apply_id", "left")
+    else:
+        rows = rows.withColumn("completion", F.lit(None).cast("double"))
+    apply_time = C.cut_to_seconds("loan_apply_time")
+    return rows.select(
+        F.col("id").alias("task_id"),
+        "bank_id",
+        "bank_name",
+        C.credited_manager("qrcode", "qr_owner", "user_id").alias("credited_manager"),
+        "user_id",
+        "a_user_id",
+        "customer_id",
+        "mobile",
+        "id_card",
+        "qrcode",
+        "label",
+        "qr_created",
+        "bank_pro_id",
+        "loan_apply_id",
+        "research_apply_id",
+        apply_time.alias("apply_time"),
+        F.to_date(apply_time).alias("apply_date"),
+        C.cut_to_seconds("research_apply_time").alias("research_apply_time"),
+        C.cut_to_seconds("research_over_time").alias("research_over_time"),
+        "research_status",
+        "rec_amount",
+        "completion",
+        "applicant_name",
+        "customer_name",
+        "qr_name",
+        "m_state",
+    )
+
+
 def _admitted_base(tables: CampaignTables, config: CampaignConfig) -> DataFrame:
-    """Admitted tasks with every column the application and survey reports read."""
+    """Admitted tasks with every column the application and survey reports read.
+
+    Filters and the broadcast bank join run before the de-duplication by id, so the
+    shuffle that removes repeated rows carries only admitted village-bank rows."""
 
     def build():
-        banks = village_banks(tables, config)
-        tasks = tables.tasks.where(
-            (F.col("m_state") == config.admitted_state)
-            & (F.col("loan_apply_time") >= F.lit(config.history_start))
-            & (F.col("bank_id") != config.bank_sentinel)
-        )
-        tasks = distinct_by_id(tasks.join(banks, "bank_id"))
-        applicants = tables.applicants.where(
-            F.col("name").isNotNull() & ~C.contains_text("name", config.test_customer_marker)
-        ).select(
-            F.col("id").alias("customer_id"),
-            F.col("name").alias("applicant_name"),
-            "mobile",
-            "id_card",
-        )
-        qr = tables.qr_codes.select(
-            F.col("id").alias("qrcode"),
-            F.col("user_id").alias("qr_owner"),
-            F.col("name").alias("qr_name"),
-            "label",
-            C.cut_to_seconds("c_time").alias("qr_created"),
+        tasks = tables.tasks.where(admitted_task_filter(config)).join(
+            village_banks(tables, config).select("bank_id"), "bank_id", "left_semi"
         )
         completion = survey_completion(tables, config).select(
             "research_apply_id", F.col("rate").alias("completion")
         )
-        apply_time = C.cut_to_seconds("loan_apply_time")
-        return (
-            tasks.join(applicants, "customer_id")
-            .join(qr, "qrcode", "left")
-            .join(completion, "research_apply_id", "left")
-            .select(
-                F.col("id").alias("task_id"),
-                "bank_id",
-                "bank_name",
-                C.credited_manager("qrcode", "qr_owner", "user_id").alias("credited_manager"),
-                "user_id",
-                "a_user_id",
-                "customer_id",
-                "mobile",
-                "id_card",
-                "qrcode",
-                "label",
-                "qr_created",
-                "bank_pro_id",
-                "loan_apply_id",
-                "research_apply_id",
-                apply_time.alias("apply_time"),
-                F.to_date(apply_time).alias("apply_date"),
-                C.cut_to_seconds("research_apply_time").alias("research_apply_time"),
-                C.cut_to_seconds("research_over_time").alias("research_over_time"),
-                "research_status",
-                "rec_amount",
-                "completion",
-                "applicant_name",
-                "customer_name",
-                "qr_name",
-                "m_state",
-            )
-        )
+        return admitted_rows(distinct_by_id(tasks), tables, config, completion)
 
     return tables.remember(("admitted_base", config.rules_key), build)
 
@@ -233,34 +247,41 @@ def admitted_tasks(tables: CampaignTables, config: CampaignConfig = DEFAULT) ->
     return _admitted_base(tables, config).select(*ADMITTED_COLUMNS)
 
 
-def campaign_filings(tables: CampaignTables, config: CampaignConfig = DEFAULT) -> DataFrame:
+def campaign_filing_rows(filings: DataFrame, config: CampaignConfig = DEFAULT) -> DataFrame:
     """App-created filings from the campaign start whose creator is not the '-1' sentinel
-    (a null creator is kept), with parsed ids, the preferred phone and the rule fields."""
+    (a null creator is kept), projected for the filing rules; works on a batch table or
+    a micro-batch and does not remove repeated rows."""
+    creator = F.col("c_user")
+    f = filings.where(
+        (F.col("data_source") == config.app_data_source)
+        & (creator.isNull() | (creator != config.creator_sentinel))
+        & (F.col("c_date") >= F.lit(config.campaign_start))
+    )
+    c_time = C.cut_to_seconds("c_date")
+    return f.select(
+        F.col("id").alias("filing_id"),
+        "name",
+        F.col("c_user").alias("creator"),
+        C.parse_id_text("c_user").alias("creator_id"),
+        C.parse_id_text("bank_id").alias("bank_id"),
+        c_time.alias("c_time"),
+        F.to_date(c_time).alias("c_day"),
+        C.preferred_phone("extentive52", "mobile_phone").alias("phone"),
+        F.col("extentive45").alias("season"),
+        F.col("real_address").alias("address"),
+        F.col("bank_id").isNotNull().alias("has_bank"),
+        F.col("mobile_phone").isNotNull().alias("has_raw_phone"),
+    )
 
-    def build():
-        creator = F.col("c_user")
-        f = tables.filings.where(
-            (F.col("data_source") == config.app_data_source)
-            & (creator.isNull() | (creator != config.creator_sentinel))
-            & (F.col("c_date") >= F.lit(config.campaign_start))
-        )
-        c_time = C.cut_to_seconds("c_date")
-        return distinct_by_id(f).select(
-            F.col("id").alias("filing_id"),
-            "name",
-            F.col("c_user").alias("creator"),
-            C.parse_id_text("c_user").alias("creator_id"),
-            C.parse_id_text("bank_id").alias("bank_id"),
-            c_time.alias("c_time"),
-            F.to_date(c_time).alias("c_day"),
-            C.preferred_phone("extentive52", "mobile_phone").alias("phone"),
-            F.col("extentive45").alias("season"),
-            F.col("real_address").alias("address"),
-            F.col("bank_id").isNotNull().alias("has_bank"),
-            F.col("mobile_phone").isNotNull().alias("has_raw_phone"),
-        )
 
-    return tables.remember(("campaign_filings", config.rules_key), build)
+def campaign_filings(tables: CampaignTables, config: CampaignConfig = DEFAULT) -> DataFrame:
+    """App-created filings from the campaign start whose creator is not the '-1' sentinel
+    (a null creator is kept), with parsed ids, the preferred phone and the rule fields;
+    one row per filing id."""
+    return tables.remember(
+        ("campaign_filings", config.rules_key),
+        lambda: distinct_by_id(campaign_filing_rows(tables.filings, config), "filing_id"),
+    )
 
 
 def survey_products(tables: CampaignTables, config: CampaignConfig = DEFAULT) -> DataFrame:

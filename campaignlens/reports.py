@@ -9,6 +9,8 @@ the stored row counts.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from campaignlens.config import DEFAULT
@@ -28,6 +30,9 @@ from campaignlens.plans import (
 from campaignlens.session import shared_work_dir
 from campaignlens.sources import ingest
 from campaignlens.sources.tables import CampaignTables
+from campaignlens.streaming import applications as stream_apps
+from campaignlens.streaming import filings as stream_filings
+from campaignlens.streaming import scorecard as stream_card
 
 
 def _t(spark: SparkSession, root: str) -> CampaignTables:
@@ -38,6 +43,18 @@ def _out(spark: SparkSession, job: str) -> str:
     return f"{shared_work_dir(spark)}/campaignlens/{job}"
 
 
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    """A fresh store and checkpoint folder for one run of a stream."""
+    run = f"{_out(spark, 'streams')}/{name}/{uuid.uuid4().hex}"
+    return f"{run}/store", f"{run}/checkpoint"
+
+
+def _stream_source(root: str, table: str) -> str:
+    # A file stream source reads a folder or a glob; the glob matches the table whether
+    # it is stored as one Parquet file or as a folder of files.
+    return f"{root}/{table}.parque[t]"
+
+
 # Base populations and lookups.
 def admitted_tasks(spark: SparkSession, root: str) -> DataFrame:
     return base.admitted_tasks(_t(spark, root))
@@ -294,3 +311,35 @@ def export_with_display_headers(spark: SparkSession, root: str) -> DataFrame:
     """The manager leaderboard exported as UTF-8 CSV with its display headers, read back."""
     board = leaderboards.manager_leaderboard(_t(spark, root))
     return batch.export_with_display_headers(board, "manager_leaderboard", _out(spark, "exports"))
+
+
+# Streams (run until every available file is processed, then return the stored table).
+def stream_daily_filing_counts(spark: SparkSession, root: str) -> DataFrame:
+    store_root, checkpoint = _stream_dirs(spark, "daily_filing_counts")
+    stream_filings.daily_filing_counts_stream(spark, _stream_source(root, "filings"), store_root, checkpoint).awaitTermination()
+    return stream_filings.stored_daily_filing_counts(spark, store_root)
+
+
+def stream_first_filing_per_phone(spark: SparkSession, root: str) -> DataFrame:
+    store_root, checkpoint = _stream_dirs(spark, "first_filing_per_phone")
+    stream_filings.first_filing_per_phone_stream(
+        spark, _stream_source(root, "filings"), store_root, checkpoint
+    ).awaitTermination()
+    return stream_filings.stored_first_filings(spark, store_root)
+
+
+def stream_application_cooldown(spark: SparkSession, root: str) -> DataFrame:
+    store_root, checkpoint = _stream_dirs(spark, "application_cooldown")
+    stream_apps.application_cooldown_stream(
+        spark, _stream_source(root, "tasks"), _t(spark, root), store_root, checkpoint
+    ).awaitTermination()
+    return stream_apps.stored_survivors(spark, store_root)
+
+
+def stream_scorecard_upsert(spark: SparkSession, root: str) -> DataFrame:
+    store_root, checkpoint = _stream_dirs(spark, "scorecard_upsert")
+    for table in ("tasks", "filings"):
+        stream_card.scorecard_stream(
+            spark, table, _stream_source(root, table), root, store_root, f"{checkpoint}/{table}"
+        ).awaitTermination()
+    return stream_card.stored_scorecard(spark, store_root)

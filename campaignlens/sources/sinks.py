@@ -137,6 +137,19 @@ def read_published(spark: SparkSession, root: str, report: str, fmt: str = "parq
     return stored.join(F.broadcast(latest.select("as_of", "version")), ["as_of", "version"], "left_semi").drop("version")
 
 
+def read_all_committed(spark: SparkSession, root: str, report: str, fmt: str = "parquet") -> DataFrame:
+    """Every committed version of a report (an append-only log such as a history
+    table), with ``as_of``; uncommitted versions are left out."""
+    done = commits(spark, root).where(F.array_contains(F.split("reports", ","), report)).select("as_of", "version")
+    return _read_report(spark, root, report, fmt).join(done.distinct(), ["as_of", "version"], "left_semi").drop("version")
+
+
+def has_commits(spark: SparkSession, root: str, report: str) -> bool:
+    """Whether any version of ``report`` was committed under ``root``."""
+    found = commits(spark, root).where(F.array_contains(F.split("reports", ","), report)).limit(1).count()
+    return found > 0
+
+
 def stored_counts(spark: SparkSession, root: str, reports: list[str]) -> DataFrame:
     """Rows stored per (as_of, report) in the committed versions; a committed report with
     no rows counts 0."""
