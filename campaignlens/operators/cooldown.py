@@ -12,8 +12,10 @@ Plan (three shuffles, all JVM-side, no Python):
    distinct times on the map side.
 2. ``groupBy(key)`` collects the sorted distinct times and folds them with
    ``aggregate`` into the anchor list. The array is bounded by the distinct times of
-   one key: at date grain by the number of days in the data, at second grain by the
-   distinct seconds of the key.
+   one key: at date grain by the number of days in the data. Where a key can hold
+   very many distinct times (second grain), ``max_times_per_key`` bounds the arrays:
+   keys above it get their anchors by frontier rounds instead (a grouped minimum per
+   round, as many rounds as anchors, at most the data's span over the gap plus one).
 3. The verdicts come back to the rows either by a semi-join on the row id (filter
    mode: unique key, no skew) or by a join on ``(key, time)`` (flag mode, which also
    needs the day gap; skew is bounded by the rows of one key on one time).
@@ -49,10 +51,8 @@ def _with_time(df: DataFrame, time: Column) -> DataFrame:
     return df.withColumn("_t", time.cast("bigint")).withColumn("_tk", F.coalesce(F.col("_t"), F.lit(NULL_TIME)))
 
 
-def _anchor_groups(rows: DataFrame, keys: Sequence[str], ties: Sequence[str], id_col: str, gap: int) -> DataFrame:
-    """One row per (key, distinct time) with the first row id of its ties and its anchor facts."""
-    first = F.min(F.struct(nulls_last_struct(ties).alias("o"), F.col(id_col).alias("id")))
-    per_time = rows.where(_keys_present(keys)).groupBy(*keys, "_tk").agg(first.alias("_first"))
+def _fold_facts(per_time: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:
+    """Anchor facts per (key, time) by folding each key's sorted distinct times."""
     per_key = per_time.groupBy(*keys).agg(
         F.array_sort(F.collect_list(F.struct(F.col("_tk").alias("t"), F.col("_first.id").alias("id")))).alias("_ts")
     )
@@ -72,6 +72,63 @@ def _anchor_groups(rows: DataFrame, keys: Sequence[str], ties: Sequence[str], id
     return per_key.withColumn("_anchors", anchors).select(*keys, F.inline(facts))
 
 
+def _frontier_facts(per_time: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:
+    """Anchor facts per (key, time) for keys with very many distinct times.
+
+    Each round takes, per key, the smallest time at least ``gap`` after the key's last
+    anchor: a join with one row per key and a grouped minimum (partially aggregated),
+    so no key's times are ever collected together. The number of rounds is bounded by
+    the span of the data divided by the gap, plus one; each round is checkpointed."""
+    real = per_time.where(F.col("_tk") != NULL_TIME).select(*keys, "_tk")
+    frontier = real.groupBy(*keys).agg(F.min("_tk").alias("_a")).checkpoint()
+    found = [frontier]
+    while True:
+        step = (
+            real.join(frontier, list(keys))
+            .where(F.col("_tk") >= F.col("_a") + F.lit(int(gap)))
+            .groupBy(*keys)
+            .agg(F.min("_tk").alias("_a"))
+            .checkpoint()
+        )
+        if step.isEmpty():
+            break
+        found.append(step)
+        frontier = step
+    union = found[0]
+    for f in found[1:]:
+        union = union.unionByName(f)
+    anchors = union.groupBy(*keys).agg(F.array_sort(F.collect_list("_a")).alias("_anchors"))
+    return per_time.join(anchors, list(keys)).select(
+        *keys,
+        "_tk",
+        F.col("_first.id").alias("_first_id"),
+        ((F.col("_tk") != NULL_TIME) & F.array_contains("_anchors", F.col("_tk"))).alias("_is_anchor"),
+        F.expr("array_max(filter(_anchors, a -> a < _tk))").alias("_prev_anchor"),
+        F.expr("array_max(filter(_anchors, a -> a <= _tk))").alias("_anchor_le"),
+    )
+
+
+def _anchor_groups(
+    rows: DataFrame, keys: Sequence[str], ties: Sequence[str], id_col: str, gap: int,
+    max_times_per_key: int | None = None,
+) -> DataFrame:
+    """One row per (key, distinct time) with the first row id of its ties and its anchor
+    facts. Keys with more than ``max_times_per_key`` distinct times (when given) take
+    the frontier path instead of the fold, so the fold's arrays stay bounded."""
+    first = F.min(F.struct(nulls_last_struct(ties).alias("o"), F.col(id_col).alias("id")))
+    per_time = rows.where(_keys_present(keys)).groupBy(*keys, "_tk").agg(first.alias("_first"))
+    if max_times_per_key is None:
+        return _fold_facts(per_time, keys, gap)
+    per_time = per_time.checkpoint()
+    sizes = per_time.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    sized = per_time.join(sizes, list(keys))
+    small = _fold_facts(sized.where(F.col("_n") <= max_times_per_key).drop("_n"), keys, gap)
+    hot = sized.where(F.col("_n") > max_times_per_key).drop("_n")
+    if hot.isEmpty():
+        return small
+    return small.unionByName(_frontier_facts(hot, keys, gap))
+
+
 def cooldown_flags(
     df: DataFrame,
     keys: Sequence[str],
@@ -82,6 +139,7 @@ def cooldown_flags(
     units_per_day: int,
     keep_col: str,
     gap_col: str,
+    max_times_per_key: int | None = None,
 ) -> DataFrame:
     """Add the cooldown verdict and the whole-day gap from the anchor in force.
 
@@ -91,7 +149,7 @@ def cooldown_flags(
     the key's first row; its gap is null, as is the gap of the key's first row.
     """
     rows = _with_time(df, time)
-    groups = _anchor_groups(rows, keys, ties, id_col, gap)
+    groups = _anchor_groups(rows, keys, ties, id_col, gap, max_times_per_key)
     joined = rows.join(groups, on=[*keys, "_tk"], how="left")
     is_first_of_time = F.col(id_col) == F.col("_first_id")
     anchor = F.when(is_first_of_time, F.col("_prev_anchor")).otherwise(F.col("_anchor_le"))
@@ -104,12 +162,13 @@ def cooldown_flags(
 
 
 def cooldown_keep(
-    df: DataFrame, keys: Sequence[str], time: Column, ties: Sequence[str], id_col: str, gap: int
+    df: DataFrame, keys: Sequence[str], time: Column, ties: Sequence[str], id_col: str, gap: int,
+    max_times_per_key: int | None = None,
 ) -> DataFrame:
     """Only the rows the cooldown keeps; rows with a null key column leave."""
     rows = _with_time(df, time)
     kept_ids = (
-        _anchor_groups(rows, keys, ties, id_col, gap)
+        _anchor_groups(rows, keys, ties, id_col, gap, max_times_per_key)
         .where("_is_anchor")
         .select(F.col("_first_id").alias(id_col))
     )
@@ -123,9 +182,10 @@ def cooldown_cascade(
     ties: Sequence[str],
     id_col: str,
     gap: int,
+    max_times_per_key: int | None = None,
 ) -> DataFrame:
     """Apply the cooldown per key set in turn, each pass on the previous pass's survivors."""
     out = df
     for keys in key_sets:
-        out = cooldown_keep(out, keys, time, ties, id_col, gap)
+        out = cooldown_keep(out, keys, time, ties, id_col, gap, max_times_per_key)
     return out

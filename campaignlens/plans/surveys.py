@@ -19,6 +19,9 @@ from campaignlens.plans.base import _admitted_base, active_banks, manager_names,
 from campaignlens.sources.tables import CampaignTables, distinct_by_id
 
 DAY_SECONDS = 86_400
+# Distinct finish seconds of one person at one bank above which the cooldown takes the
+# frontier path instead of folding the key's times in one array.
+MAX_TIMES_PER_KEY = 100_000
 PHONE_KEY = ("mobile", "bank_id")
 ID_KEY = ("id_card", "bank_id")
 
@@ -42,10 +45,11 @@ def survey_gap_rows(tables: CampaignTables, config: CampaignConfig = DEFAULT) ->
         gap = config.cooldown_days * DAY_SECONDS
         flagged = cooldown_flags(
             survey_rows(tables, config), PHONE_KEY, _finish_seconds(), [], "task_id", gap, DAY_SECONDS,
-            "phone_keep", "phone_gap_days",
+            "phone_keep", "phone_gap_days", MAX_TIMES_PER_KEY,
         )
         return cooldown_flags(
-            flagged, ID_KEY, _finish_seconds(), [], "task_id", gap, DAY_SECONDS, "id_keep", "id_gap_days"
+            flagged, ID_KEY, _finish_seconds(), [], "task_id", gap, DAY_SECONDS, "id_keep", "id_gap_days",
+            MAX_TIMES_PER_KEY,
         )
 
     return tables.remember(("survey_gaps", config.rules_key), build)
@@ -63,7 +67,7 @@ def survey_survivors(tables: CampaignTables, config: CampaignConfig = DEFAULT) -
     def build():
         kept = cooldown_cascade(
             survey_rows(tables, config), [PHONE_KEY, ID_KEY], _finish_seconds(), [], "task_id",
-            config.cooldown_days * DAY_SECONDS,
+            config.cooldown_days * DAY_SECONDS, MAX_TIMES_PER_KEY,
         )
         seconds = survey_seconds()
         return kept.withColumns(
