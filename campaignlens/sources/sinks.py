@@ -60,7 +60,13 @@ def write_version(
     out = out.withColumn("as_of", stamp.cast("date")).withColumn("version", F.lit(version))
     writer = out.write.mode("append").partitionBy("as_of", "version").format(fmt)
     if fmt == "csv":
-        writer = writer.option("header", True).option("encoding", "UTF-8")
+        # Names are matched as text, so surrounding spaces must survive the round trip.
+        writer = (
+            writer.option("header", True)
+            .option("encoding", "UTF-8")
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+        )
     writer.save(f"{root}/{report}")
 
 
