@@ -65,7 +65,8 @@ admitted AS (
            date_trunc('second', t.research_apply_time) AS research_apply_time,
            date_trunc('second', t.research_over_time) AS research_over_time,
            t.research_status, t.rec_amount,
-           CAST(c.answered AS DOUBLE) / c.required AS completion
+           CAST(c.answered AS DOUBLE) / c.required AS completion,
+           a.name AS applicant_name, t.customer_name, q.name AS qr_name, t.m_state
     FROM task_rows t
     JOIN banks b ON b.id = t.bank_id
     JOIN applicants a ON a.id = t.customer_id
@@ -147,7 +148,13 @@ ACTIVE_BANKS_CTE = """
 active AS (SELECT id AS bank_id, name AS bank_name FROM banks
            WHERE name LIKE '%村镇银行%' AND name NOT LIKE '%已废弃%')"""
 
-DAILY_COUNTS_CTE = (
+def _daily_counts_cte(start: str, end: str) -> str:
+    return DAILY_COUNTS_TEMPLATE.replace("DATE '2019-12-16'", f"DATE '{start}'").replace(
+        "DATE '2019-12-22'", f"DATE '{end}'"
+    )
+
+
+DAILY_COUNTS_TEMPLATE = (
     APPLICATION_CASCADE_CTE
     + ","
     + SURVEY_CASCADE_CTE.split(ADMITTED_CTE + ",", 1)[1]
@@ -202,7 +209,11 @@ totals AS (
 )"""
 )
 
-ADMITTED_TASKS = "WITH " + ADMITTED_CTE + "\nSELECT * FROM admitted"
+ADMITTED_TASKS = "WITH " + ADMITTED_CTE + """
+SELECT task_id, bank_id, bank_name, credited_manager, user_id, a_user_id, customer_id, mobile, id_card, qrcode,
+       label, qr_created, bank_pro_id, loan_apply_id, research_apply_id, apply_time, apply_date,
+       research_apply_time, research_over_time, research_status, rec_amount, completion
+FROM admitted"""
 
 SURVEY_COMPLETION = (
     "WITH " + COMPLETION_CTE
@@ -307,6 +318,8 @@ SELECT creator_id AS manager_id, c_day AS day, count(*) AS filings
 FROM valid_filings WHERE creator_id IS NOT NULL GROUP BY ALL"""
 )
 
+DAILY_COUNTS_CTE = _daily_counts_cte("2019-12-16", "2019-12-22")
+
 WEEKLY_SCORECARD = "WITH RECURSIVE " + DAILY_COUNTS_CTE + "\nSELECT * FROM scorecard"
 
 MANAGER_TOTALS = "WITH RECURSIVE " + DAILY_COUNTS_CTE + "\nSELECT * FROM totals"
@@ -336,6 +349,308 @@ SELECT bank_name, points, mean_points,
 FROM banks_sum b"""
 )
 
+def _decode(x: str) -> str:
+    """Strict standard Base64 to UTF-8 text, null when malformed."""
+    return (
+        f"CASE WHEN regexp_full_match({x}, '(?:[A-Za-z0-9+/]{{4}})*(?:[A-Za-z0-9+/]{{2}}==|[A-Za-z0-9+/]{{3}}=)?') "
+        f"THEN try(decode(from_base64({x}))) END"
+    )
+
+
+def _decode_mixed(x: str) -> str:
+    return f"CASE WHEN {x} LIKE '1%' THEN {x} ELSE {_decode(x)} END"
+
+
+def _label(x: str) -> str:
+    return (
+        f"CASE {x} WHEN 0 THEN '其他' WHEN 1 THEN '个人' WHEN 2 THEN '商家' WHEN 3 THEN '银行资料' "
+        f"WHEN 4 THEN '渠道' WHEN 5 THEN '老客户' ELSE CAST({x} AS VARCHAR) END"
+    )
+
+
+def _status(x: str) -> str:
+    return f"CASE {x} WHEN 4 THEN '调查完成' WHEN 5 THEN '调查拒绝' ELSE CAST({x} AS VARCHAR) END"
+
+
+WINDOW = "BETWEEN DATE '2019-12-16' AND DATE '2019-12-22'"
+
+MANAGER_DIRECTORY = """
+SELECT m.id AS manager_id, m.user_name AS manager_name, m.bank_id, m.dot_id, m.account, b.name AS bank_name,
+       coalesce(b.name LIKE '%村镇银行%' AND b.name NOT LIKE '%已废弃%', false) AS active
+FROM managers m LEFT JOIN banks b ON b.id = m.bank_id"""
+
+QR_CODE_DIRECTORY = f"""
+SELECT q.id AS qrcode, q.name AS qr_name, q.user_id AS owner_id, m.user_name AS owner_name, m.bank_id, q.label,
+       {_label("q.label")} AS qr_label, date_trunc('second', q.c_time) AS created,
+       CASE q.label WHEN 4 THEN 'channel' WHEN 5 THEN 'referral' END AS milestone_kind,
+       coalesce(q.label IN (4, 5) AND CAST(q.c_time AS DATE) >= DATE '2019-09-20', false) AS eligible
+FROM qr_codes q LEFT JOIN managers m ON m.id = q.user_id"""
+
+SURVEY_PRODUCTS = "WITH " + ACTIVE_BANKS_CTE + """
+SELECT t.id AS task_id, t.research_apply_id, p.name AS product_name, t.rec_amount
+FROM (SELECT DISTINCT * FROM tasks) t
+JOIN active b ON b.bank_id = t.bank_id
+LEFT JOIN products p ON p.id = t.bank_pro_id
+WHERE t.m_state = 5 AND t.loan_apply_time >= TIMESTAMP '2019-09-20'"""
+
+APPLICANT_IDENTITY_DECODE = f"""
+SELECT id, bank_id, name, {_decode("id_card")} AS id_card_text, {_decode("mobile")} AS mobile_text FROM applicants"""
+
+FINISHED_CTE = COMPLETION_CTE + "," + ACTIVE_BANKS_CTE + f""",
+finished AS (
+    SELECT t.id AS task_id, t.research_apply_id, b.bank_name, t.customer_name, a.id_card, a.mobile, t.loan_apply_id,
+           p.name AS product_name, mm.user_name AS marketing_manager, hm.user_name AS handling_manager,
+           CAST(c.answered AS DOUBLE) / c.required AS completion,
+           date_diff('second', date_trunc('second', t.research_apply_time), date_trunc('second', t.research_over_time))
+               / 60.0 AS minutes,
+           date_trunc('second', t.research_over_time) AS finished_at, {_status("t.research_status")} AS status
+    FROM task_rows t
+    JOIN active b ON b.bank_id = t.bank_id
+    LEFT JOIN applicants a ON a.id = t.customer_id
+    LEFT JOIN products p ON p.id = t.bank_pro_id
+    LEFT JOIN managers mm ON mm.id = t.user_id
+    LEFT JOIN managers hm ON hm.id = t.a_user_id
+    LEFT JOIN completion c ON c.research_apply_id = t.research_apply_id
+    WHERE t.research_status IN (4, 5) AND CAST(date_trunc('second', t.research_over_time) AS DATE) {WINDOW}
+)"""
+
+FINISHED_SURVEYS = "WITH " + FINISHED_CTE + "\nSELECT * FROM finished"
+
+APPLICATION_AUDIT = (
+    "WITH RECURSIVE " + ADMITTED_CTE + """,
+app_input AS (SELECT * FROM admitted WHERE credited_manager IS NOT NULL),"""
+    + _cooldown_walk("app_phone", "app_input", ("mobile", "bank_id"), "apply_date", APP_ORDER, 100, 1)
+    + ","
+    + _cooldown_walk("app_id", "app_input", ("id_card", "bank_id"), "apply_date", APP_ORDER, 100, 1)
+    + f"""
+SELECT i.task_id, i.bank_name, i.applicant_name AS customer_name, {_decode("i.id_card")} AS id_card,
+       {_decode("i.mobile")} AS mobile, mm.user_name AS marketing_manager, hm.user_name AS handling_manager,
+       CASE WHEN i.qrcode IS NOT NULL THEN '二维码' ELSE 'APP' END AS source_channel, i.qr_name,
+       {_label("i.label")} AS qr_label, pr.name AS product_name, i.apply_date, i.m_state, i.rec_amount, i.qrcode,
+       p.keep AND d.keep AS cooldown_ok
+FROM app_input i
+JOIN app_phone p ON p.task_id = i.task_id
+JOIN app_id d ON d.task_id = i.task_id
+LEFT JOIN products pr ON pr.id = i.bank_pro_id
+LEFT JOIN managers mm ON mm.id = i.credited_manager
+LEFT JOIN managers hm ON hm.id = i.a_user_id
+WHERE i.apply_date >= DATE '2019-09-20' AND i.apply_date {WINDOW}"""
+)
+
+SURVEY_AUDIT = (
+    "WITH RECURSIVE " + ADMITTED_CTE + """,
+survey_input AS (SELECT * FROM admitted WHERE research_apply_time >= TIMESTAMP '2019-09-20'),"""
+    + _cooldown_walk("sv_phone", "survey_input", ("mobile", "bank_id"), SURVEY_TIME, SURVEY_ORDER, 8640000, 86400)
+    + ","
+    + _cooldown_walk("sv_id", "survey_input", ("id_card", "bank_id"), SURVEY_TIME, SURVEY_ORDER, 8640000, 86400)
+    + f""",
+rows AS (
+    SELECT i.*, p.keep AND d.keep AS cooldown_ok,
+           date_diff('second', i.research_apply_time, i.research_over_time) AS seconds
+    FROM survey_input i JOIN sv_phone p ON p.task_id = i.task_id JOIN sv_id d ON d.task_id = i.task_id
+    WHERE CAST(i.research_over_time AS DATE) {WINDOW}
+)
+SELECT r.task_id, r.bank_name, r.applicant_name AS customer_name, {_decode("r.id_card")} AS id_card,
+       {_decode("r.mobile")} AS mobile, r.loan_apply_id, pr.name AS product_name, mm.user_name AS marketing_manager,
+       hm.user_name AS handling_manager, r.completion, r.seconds / 60.0 AS minutes,
+       r.research_over_time AS finished_at, {_status("r.research_status")} AS status, r.cooldown_ok,
+       r.seconds > 300 AS duration_ok, r.completion > 0.95 AS completion_ok
+FROM rows r
+LEFT JOIN products pr ON pr.id = r.bank_pro_id
+LEFT JOIN managers mm ON mm.id = r.credited_manager
+LEFT JOIN managers hm ON hm.id = r.a_user_id"""
+)
+
+FILING_AUDIT = "WITH " + CAMPAIGN_FILINGS_CTE + "," + ACTIVE_BANKS_CTE + f""",
+audited AS (SELECT * FROM campaign WHERE has_bank),
+address_uses AS (
+    SELECT creator, address, count(*) AS uses FROM audited
+    WHERE creator IS NOT NULL AND address IS NOT NULL AND address NOT IN ('null', 'undefined')
+    GROUP BY creator, address
+),
+ranked AS (
+    SELECT s.*, u.uses, row_number() OVER (PARTITION BY s.phone ORDER BY s.c_time, s.filing_id) = 1 AS is_first
+    FROM audited s LEFT JOIN address_uses u ON u.creator = s.creator AND u.address = s.address
+),
+firsts AS (SELECT * FROM ranked WHERE is_first AND creator IS NOT NULL),
+bursts AS (
+    SELECT f.filing_id, NOT EXISTS (
+        SELECT 1 FROM firsts g
+        WHERE g.creator = f.creator AND g.filing_id <> f.filing_id
+          AND abs(date_diff('second', f.c_time, g.c_time)) <= 180) AS burst_ok
+    FROM firsts f
+)
+SELECT r.filing_id, ab.bank_name, m.user_name AS manager_name, m.account, r.name AS customer_name,
+       r.c_time AS created_at, r.season, {_decode_mixed("r.phone")} AS phone, r.address, b.burst_ok, r.is_first,
+       r.season IS NOT NULL AND r.season NOT IN ('-1', '0', '1,2,3,4,5,6,7,8,9,10,11,12',
+           '0,1,2,3,4,5,6,7,8,9,10,11,12') AS season_ok,
+       coalesce(r.uses <= 8, false) AS address_ok, r.c_day AS created_date
+FROM ranked r
+LEFT JOIN bursts b ON b.filing_id = r.filing_id
+LEFT JOIN active ab ON ab.bank_id = r.bank_id
+LEFT JOIN managers m ON m.id = r.creator_id
+WHERE r.c_day {WINDOW}"""
+
+VALID_FILING_DETAIL = "WITH " + VALID_FILINGS_CTE + f"""
+SELECT v.filing_id, b.name AS bank_name, m.user_name AS manager_name, m.account, v.name AS customer_name,
+       v.c_time AS created_at, v.season, {_decode_mixed("v.phone")} AS phone, v.address, v.uses AS address_uses
+FROM valid_filings v
+JOIN banks b ON b.id = v.bank_id AND b.name LIKE '%村镇银行%'
+JOIN managers m ON m.id = v.creator_id
+WHERE v.c_day {WINDOW} AND b.name IS NOT NULL AND m.user_name IS NOT NULL AND m.account IS NOT NULL
+  AND v.name IS NOT NULL AND v.season IS NOT NULL AND v.phone IS NOT NULL AND v.address IS NOT NULL
+  AND v.uses IS NOT NULL"""
+
+COOLDOWN_RULE_COMPARISON = (
+    "WITH RECURSIVE " + APPLICATION_CASCADE_CTE + ","
+    + _cooldown_walk("aud_phone", "app_input", ("mobile", "bank_id"), "apply_date", APP_ORDER, 100, 1)
+    + ","
+    + _cooldown_walk("aud_id", "app_input", ("id_card", "bank_id"), "apply_date", APP_ORDER, 100, 1)
+    + """
+SELECT i.task_id, i.apply_date,
+       i.task_id IN (SELECT task_id FROM surviving) AS cascade_keep,
+       coalesce(p.keep AND d.keep, false) AS audit_keep,
+       (i.task_id IN (SELECT task_id FROM surviving)) <> coalesce(p.keep AND d.keep, false) AS differs
+FROM app_input i
+LEFT JOIN aud_phone p ON p.task_id = i.task_id
+LEFT JOIN aud_id d ON d.task_id = i.task_id
+WHERE i.apply_date >= DATE '2019-09-20'"""
+)
+
+REPEAT_APPLICANTS_ACROSS_BANKS = "WITH " + ADMITTED_CTE + """
+SELECT id_card, count(DISTINCT bank_id) AS banks, count(*) AS applications, min(apply_date) AS first_date,
+       max(apply_date) AS last_date
+FROM admitted WHERE apply_date >= DATE '2019-09-20' AND id_card IS NOT NULL
+GROUP BY id_card HAVING count(DISTINCT bank_id) >= 2"""
+
+ADDRESS_USE_COUNTS = "WITH " + CAMPAIGN_FILINGS_CTE + """
+SELECT creator, address, count(*) AS uses FROM campaign
+WHERE creator IS NOT NULL AND address IS NOT NULL AND address NOT IN ('null', 'undefined')
+GROUP BY creator, address"""
+
+OVERUSED_ADDRESSES = "WITH " + CAMPAIGN_FILINGS_CTE + """
+SELECT creator, address, count(*) AS uses, count(DISTINCT phone) AS phones, min(c_time) AS first_time,
+       max(c_time) AS last_time
+FROM campaign
+WHERE creator IS NOT NULL AND address IS NOT NULL AND address NOT IN ('null', 'undefined')
+GROUP BY creator, address HAVING count(*) > 8"""
+
+SHARED_PHONES = "WITH " + CAMPAIGN_FILINGS_CTE + """,
+used AS (SELECT * FROM campaign WHERE phone IS NOT NULL AND creator IS NOT NULL),
+firsts AS (
+    SELECT phone, creator AS first_creator, c_time AS first_time FROM (
+        SELECT *, row_number() OVER (PARTITION BY phone ORDER BY c_time, filing_id) AS rn FROM used) WHERE rn = 1
+)
+SELECT u.phone, count(DISTINCT u.creator) AS creators, count(*) AS filings, f.first_creator, f.first_time
+FROM used u JOIN firsts f ON f.phone = u.phone
+GROUP BY u.phone, f.first_creator, f.first_time HAVING count(DISTINCT u.creator) >= 2"""
+
+SURVEY_GATE_SUMMARY = "WITH RECURSIVE " + SURVEY_CASCADE_CTE + """,
+survivors AS (
+    SELECT p.*, date_diff('second', p.research_apply_time, p.research_over_time) AS seconds
+    FROM sv_pass1 p JOIN sv_id w ON w.task_id = p.task_id WHERE w.keep
+)
+SELECT a_user_id AS manager_id, count(*) AS survivors,
+       count(*) FILTER (WHERE NOT coalesce(seconds > 300, false)) AS too_short,
+       count(*) FILTER (WHERE NOT coalesce(completion > 0.95, false)) AS incomplete,
+       count(*) FILTER (WHERE coalesce(seconds > 300, false) AND coalesce(completion > 0.95, false)) AS passing
+FROM survivors WHERE a_user_id IS NOT NULL GROUP BY a_user_id"""
+
+MANAGER_FILING_REJECTION_RATES = "WITH " + VALID_FILINGS_CTE + """
+SELECT r.creator_id AS manager_id, count(*) AS filings,
+       count(*) FILTER (WHERE r.filing_id IN (SELECT filing_id FROM valid_filings)) AS valid,
+       count(*) FILTER (WHERE r.phone_rank > 1) AS not_first,
+       1 - CAST(count(*) FILTER (WHERE r.filing_id IN (SELECT filing_id FROM valid_filings)) AS DOUBLE) / count(*)
+           AS invalid_share
+FROM ranked r WHERE r.creator_id IS NOT NULL GROUP BY r.creator_id"""
+
+NTH_APPLICATION_PER_CODE_MONTH = "WITH RECURSIVE " + APPLICATION_CASCADE_CTE + """,
+ranked AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY credited_manager, qrcode, year(apply_date), month(apply_date)
+        ORDER BY apply_date, apply_time, task_id) AS rn
+    FROM surviving WHERE label IN (4, 5) AND CAST(qr_created AS DATE) >= DATE '2019-09-20'
+)
+SELECT credited_manager AS manager_id, qrcode, year(apply_date) AS year, month(apply_date) AS month, task_id,
+       loan_apply_id, apply_date
+FROM ranked WHERE rn = 2"""
+
+QR_MONTH_QUALIFICATION = "WITH RECURSIVE " + APPLICATION_CASCADE_CTE + "," + ACTIVE_BANKS_CTE + f""",
+valid AS (
+    SELECT qrcode, year(apply_date) AS year, month(apply_date) AS month,
+           count(DISTINCT loan_apply_id) AS valid_applications
+    FROM surviving WHERE qrcode IS NOT NULL GROUP BY ALL
+),
+raw AS (
+    SELECT b.bank_name, m.user_name AS manager_name, m.account, t.qrcode, q.name AS qr_name, q.label,
+           year(t.loan_apply_time) AS year, month(t.loan_apply_time) AS month
+    FROM task_rows t
+    JOIN active b ON b.bank_id = t.bank_id
+    JOIN qr_codes q ON q.id = t.qrcode AND q.c_time >= TIMESTAMP '2019-09-20'
+    LEFT JOIN managers m ON m.id = q.user_id
+    WHERE t.m_state = 5 AND t.loan_apply_time >= TIMESTAMP '2019-09-20' AND q.label IN (4, 5)
+      AND b.bank_name IS NOT NULL AND m.user_name IS NOT NULL AND m.account IS NOT NULL
+),
+months AS (
+    SELECT bank_name, manager_name, account, qrcode, qr_name, label, year, month, count(*) AS applications
+    FROM raw GROUP BY ALL
+)
+SELECT mo.bank_name, mo.manager_name, mo.account, mo.qrcode, mo.qr_name, {_label("mo.label")} AS qr_label,
+       mo.year, mo.month, mo.applications, coalesce(v.valid_applications, 0) AS valid_applications,
+       coalesce(v.valid_applications, 0) >= CASE WHEN mo.label = 4 THEN 2 ELSE 3 END AS qualified
+FROM months mo LEFT JOIN valid v ON v.qrcode = mo.qrcode AND v.year = mo.year AND v.month = mo.month"""
+
+BANK_DAILY_POINTS = "WITH RECURSIVE " + DAILY_COUNTS_CTE + """
+SELECT bank_id, bank_name, day, sum(points) AS points, sum(filings) AS filings, sum(applications) AS applications,
+       sum(surveys) AS surveys, count(*) AS active_managers
+FROM scorecard GROUP BY bank_id, bank_name, day"""
+
+FINAL_CAMPAIGN_STANDINGS = "WITH RECURSIVE " + _daily_counts_cte("2019-09-20", "2019-12-29") + """
+SELECT bank_name, manager_name, account, points,
+       (SELECT 1 + count(*) FROM totals o WHERE o.points > t.points) AS overall_rank,
+       (SELECT 1 + count(*) FROM totals o WHERE o.points > t.points AND o.bank_name IS NOT DISTINCT FROM t.bank_name)
+           AS rank_in_bank,
+       filings, applications, surveys
+FROM totals t"""
+
+MANAGER_CUMULATIVE_POINTS = "WITH RECURSIVE " + _daily_counts_cte("2019-09-20", "2019-12-29") + """
+SELECT s.manager_id, s.day, s.points,
+       (SELECT sum(o.points) FROM scorecard o WHERE o.manager_id = s.manager_id AND o.day <= s.day)
+           AS cumulative_points
+FROM scorecard s"""
+
+ROSTER_RECONCILIATION = "WITH RECURSIVE " + DAILY_COUNTS_CTE + """
+SELECT s.bank_name, s.manager_name, s.account, s.points,
+       EXISTS (SELECT 1 FROM roster r WHERE r.account = s.account AND r.bank_name IS DISTINCT FROM s.bank_name)
+           AS account_on_roster
+FROM sums s
+WHERE NOT EXISTS (SELECT 1 FROM roster r WHERE r.account = s.account AND r.bank_name = s.bank_name)"""
+
+DATA_QUALITY_REPORT = f"""
+SELECT 'tasks_repeated' AS "check", (SELECT count(*) FROM tasks) - (SELECT count(*) FROM (SELECT DISTINCT * FROM tasks)) AS rows
+UNION ALL SELECT 'tasks_bank_sentinel', count(*) FROM tasks WHERE bank_id = -9999
+UNION ALL SELECT 'tasks_unknown_qrcode', count(*) FROM tasks t
+    WHERE qrcode IS NOT NULL AND NOT EXISTS (SELECT 1 FROM qr_codes q WHERE q.id = t.qrcode)
+UNION ALL SELECT 'tasks_unknown_applicant', count(*) FROM tasks t
+    WHERE customer_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM applicants a WHERE a.id = t.customer_id)
+UNION ALL SELECT 'tasks_unknown_product', count(*) FROM tasks t
+    WHERE bank_pro_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM products p WHERE p.id = t.bank_pro_id)
+UNION ALL SELECT 'tasks_unknown_bank', count(*) FROM tasks t
+    WHERE bank_id IS NOT NULL AND bank_id <> -9999 AND NOT EXISTS (SELECT 1 FROM banks b WHERE b.id = t.bank_id)
+UNION ALL SELECT 'filings_repeated', (SELECT count(*) FROM filings) - (SELECT count(*) FROM (SELECT DISTINCT * FROM filings))
+UNION ALL SELECT 'filings_creator_sentinel', count(*) FROM filings WHERE c_user = '-1'
+UNION ALL SELECT 'filings_bad_bank_text', count(*) FROM filings
+    WHERE bank_id IS NOT NULL AND TRY_CAST(regexp_replace(trim(bank_id), '\\.0$', '') AS BIGINT) IS NULL
+UNION ALL SELECT 'filings_junk_address', count(*) FROM filings WHERE real_address IN ('null', 'undefined', '')
+UNION ALL SELECT 'applicants_bad_encoding', count(*) FROM applicants
+    WHERE (id_card IS NOT NULL AND {_decode("id_card")} IS NULL) OR (mobile IS NOT NULL AND {_decode("mobile")} IS NULL)
+UNION ALL SELECT 'answers_orphan', count(*) FROM answers a
+    WHERE NOT EXISTS (SELECT 1 FROM tasks t WHERE t.research_apply_id = a.research_id)
+UNION ALL SELECT 'photos_orphan', count(*) FROM photos p
+    WHERE NOT EXISTS (SELECT 1 FROM tasks t WHERE t.research_apply_id = p.research_id)
+UNION ALL SELECT 'managers_unknown_bank', count(*) FROM managers m
+    WHERE bank_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM banks b WHERE b.id = m.bank_id)"""
+
 # Report name -> reference statement.
 REFERENCE_SQL = {
     "admitted_tasks": ADMITTED_TASKS,
@@ -356,4 +671,27 @@ REFERENCE_SQL = {
     "manager_totals": MANAGER_TOTALS,
     "manager_leaderboard": MANAGER_LEADERBOARD,
     "bank_leaderboard": BANK_LEADERBOARD,
+    "manager_directory": MANAGER_DIRECTORY,
+    "qr_code_directory": QR_CODE_DIRECTORY,
+    "survey_products": SURVEY_PRODUCTS,
+    "applicant_identity_decode": APPLICANT_IDENTITY_DECODE,
+    "finished_surveys": FINISHED_SURVEYS,
+    "application_audit": APPLICATION_AUDIT,
+    "survey_audit": SURVEY_AUDIT,
+    "filing_audit": FILING_AUDIT,
+    "valid_filing_detail": VALID_FILING_DETAIL,
+    "cooldown_rule_comparison": COOLDOWN_RULE_COMPARISON,
+    "repeat_applicants_across_banks": REPEAT_APPLICANTS_ACROSS_BANKS,
+    "address_use_counts": ADDRESS_USE_COUNTS,
+    "overused_addresses": OVERUSED_ADDRESSES,
+    "shared_phones": SHARED_PHONES,
+    "survey_gate_summary": SURVEY_GATE_SUMMARY,
+    "manager_filing_rejection_rates": MANAGER_FILING_REJECTION_RATES,
+    "nth_application_per_code_month": NTH_APPLICATION_PER_CODE_MONTH,
+    "qr_month_qualification": QR_MONTH_QUALIFICATION,
+    "bank_daily_points": BANK_DAILY_POINTS,
+    "final_campaign_standings": FINAL_CAMPAIGN_STANDINGS,
+    "manager_cumulative_points": MANAGER_CUMULATIVE_POINTS,
+    "roster_reconciliation": ROSTER_RECONCILIATION,
+    "data_quality_report": DATA_QUALITY_REPORT,
 }
