@@ -189,3 +189,19 @@ def cooldown_cascade(
     for keys in key_sets:
         out = cooldown_keep(out, keys, time, ties, id_col, gap, max_times_per_key)
     return out
+
+
+def busiest_key_times(df: DataFrame, key_sets: Sequence[Sequence[str]], time: Column) -> int:
+    """The largest number of distinct times of one key, over several key sets (one small
+    job). Callers compare it with a bound to decide whether any key needs the frontier
+    path; a cascade's later passes see subsets, so checking the input covers them."""
+    rows = df.select(*{k for keys in key_sets for k in keys}, time.cast("bigint").alias("_tk"))
+    maxima = []
+    for keys in key_sets:
+        per_key = rows.where(_keys_present(keys)).groupBy(*keys).agg(F.count_distinct("_tk").alias("_n"))
+        maxima.append(per_key.agg(F.max("_n").alias("_m")))
+    out = maxima[0]
+    for m in maxima[1:]:
+        out = out.unionByName(m)
+    busiest = out.agg(F.max("_m")).first()[0]
+    return int(busiest or 0)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from campaignlens.config import DEFAULT, CampaignConfig
 from campaignlens.functions import columns as C
-from campaignlens.sources.tables import CampaignTables, distinct_by_id
+from campaignlens.sources.tables import CampaignTables, distinct_by_id, distinct_rows
 
 
 def active_banks(tables: CampaignTables, config: CampaignConfig = DEFAULT) -> DataFrame:
@@ -214,11 +214,21 @@ def admitted_rows(
     )
 
 
+# Task columns the admitted rows read.
+ADMITTED_TASK_COLUMNS = [
+    "id", "bank_id", "user_id", "a_user_id", "customer_id", "customer_name", "qrcode", "bank_pro_id",
+    "loan_apply_id", "loan_apply_time", "m_state", "rec_amount", "research_apply_id", "research_apply_time",
+    "research_over_time", "research_status",
+]
+
+
 def _admitted_base(tables: CampaignTables, config: CampaignConfig) -> DataFrame:
     """Admitted tasks with every column the application and survey reports read.
 
-    Filters and the broadcast bank join run before the de-duplication by id, so the
-    shuffle that removes repeated rows carries only admitted village-bank rows."""
+    Filters and the broadcast bank join run before the de-duplication, so the shuffle
+    that removes repeated rows carries only admitted village-bank rows. Repeats are
+    removed with ``distinct`` on the projected rows: every report branch then shares
+    one exchange (grouping keys are never pruned per branch)."""
 
     def build():
         tasks = tables.tasks.where(admitted_task_filter(config)).join(
@@ -227,7 +237,7 @@ def _admitted_base(tables: CampaignTables, config: CampaignConfig) -> DataFrame:
         completion = survey_completion(tables, config).select(
             "research_apply_id", F.col("rate").alias("completion")
         )
-        return admitted_rows(distinct_by_id(tasks), tables, config, completion)
+        return admitted_rows(distinct_rows(tasks.select(*ADMITTED_TASK_COLUMNS)), tables, config, completion)
 
     return tables.remember(("admitted_base", config.rules_key), build)
 
@@ -280,7 +290,7 @@ def campaign_filings(tables: CampaignTables, config: CampaignConfig = DEFAULT) -
     one row per filing id."""
     return tables.remember(
         ("campaign_filings", config.rules_key),
-        lambda: distinct_by_id(campaign_filing_rows(tables.filings, config), "filing_id"),
+        lambda: distinct_rows(campaign_filing_rows(tables.filings, config)),
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from campaignlens.config import DEFAULT, CampaignConfig
 from campaignlens.functions import columns as C
-from campaignlens.operators.cooldown import cooldown_cascade, cooldown_flags
+from campaignlens.operators.cooldown import busiest_key_times, cooldown_cascade, cooldown_flags
 from campaignlens.plans.base import _admitted_base, active_banks, manager_names, survey_completion
 from campaignlens.sources.tables import CampaignTables, distinct_by_id
 
@@ -35,6 +35,17 @@ def survey_seconds() -> Column:
     return C.whole_seconds_between("research_apply_time", "research_over_time")
 
 
+def _times_bound(tables: CampaignTables, config: CampaignConfig) -> int | None:
+    """The fold bound for the survey cooldown, or None when no key comes near it (checked
+    once per table set, so the common case plans no extra work)."""
+
+    def check():
+        busiest = busiest_key_times(survey_rows(tables, config), [PHONE_KEY, ID_KEY], _finish_seconds())
+        return MAX_TIMES_PER_KEY if busiest > MAX_TIMES_PER_KEY else None
+
+    return tables.remember(("survey_times_bound", config.rules_key), check)
+
+
 def survey_rows(tables: CampaignTables, config: CampaignConfig = DEFAULT) -> DataFrame:
     """Admitted tasks whose survey started from the campaign start (manager may be null)."""
     return _admitted_base(tables, config).where(F.col("research_apply_time") >= F.lit(config.campaign_start))
@@ -45,11 +56,11 @@ def survey_gap_rows(tables: CampaignTables, config: CampaignConfig = DEFAULT) ->
         gap = config.cooldown_days * DAY_SECONDS
         flagged = cooldown_flags(
             survey_rows(tables, config), PHONE_KEY, _finish_seconds(), [], "task_id", gap, DAY_SECONDS,
-            "phone_keep", "phone_gap_days", MAX_TIMES_PER_KEY,
+            "phone_keep", "phone_gap_days", _times_bound(tables, config),
         )
         return cooldown_flags(
             flagged, ID_KEY, _finish_seconds(), [], "task_id", gap, DAY_SECONDS, "id_keep", "id_gap_days",
-            MAX_TIMES_PER_KEY,
+            _times_bound(tables, config),
         )
 
     return tables.remember(("survey_gaps", config.rules_key), build)
@@ -67,7 +78,7 @@ def survey_survivors(tables: CampaignTables, config: CampaignConfig = DEFAULT) -
     def build():
         kept = cooldown_cascade(
             survey_rows(tables, config), [PHONE_KEY, ID_KEY], _finish_seconds(), [], "task_id",
-            config.cooldown_days * DAY_SECONDS, MAX_TIMES_PER_KEY,
+            config.cooldown_days * DAY_SECONDS, _times_bound(tables, config),
         )
         seconds = survey_seconds()
         return kept.withColumns(

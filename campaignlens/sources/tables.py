@@ -57,3 +57,13 @@ class CampaignTables:
 def distinct_by_id(df: DataFrame, id_col: str = "id") -> DataFrame:
     """One row per id; rows that share an id are exact copies, so any one is kept."""
     return df.dropDuplicates([id_col])
+
+
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """Remove repeated rows of a projection that includes the row id.
+
+    Equivalent to :func:`distinct_by_id` for tables whose rows sharing an id are
+    copies, and better when the result feeds several branches of one plan: the
+    grouping keys cannot be pruned differently per branch, so every branch reads one
+    shared exchange instead of scanning and de-duplicating the source again."""
+    return df.distinct()
