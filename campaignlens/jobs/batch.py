@@ -217,6 +217,8 @@ def export_with_display_headers(
     commit it, and return the stored rows as read back."""
     spark = df.sparkSession
     headers = display.REPORT_HEADERS.get(report, {})
-    sinks.publish(spark, out_root, {report: df}, as_of=as_of, fmt=fmt, headers={report: headers})
+    version = sinks.publish(spark, out_root, {report: df}, as_of=as_of, fmt=fmt, headers={report: headers})
     stored = sinks.read_published(spark, out_root, report, fmt)
+    if stored is None:
+        return sinks.read_version(spark, out_root, report, as_of, version, fmt)
     return stored.where(F.col("as_of") == F.lit(as_of or dt.date(1970, 1, 1))).drop("as_of")

@@ -19,6 +19,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType, TimestampType
@@ -56,9 +57,15 @@ def write_version(
     write (an upsert touching several days); otherwise every row is stamped ``as_of``.
     """
     out = with_display_headers(df, headers) if headers else df
-    stamp = F.col(as_of_col) if as_of_col else F.lit(as_of or EPOCH_DAY)
-    out = out.withColumn("as_of", stamp.cast("date")).withColumn("version", F.lit(version))
-    writer = out.write.mode("append").partitionBy("as_of", "version").format(fmt)
+    if as_of_col:
+        out = out.withColumn("as_of", F.col(as_of_col).cast("date")).withColumn("version", F.lit(version))
+        writer = out.write.mode("append").partitionBy("as_of", "version").format(fmt)
+        target = f"{root}/{report}"
+    else:
+        # One date: write the version folder itself, so an empty result still leaves a
+        # file carrying the schema.
+        writer = out.write.mode("errorifexists").format(fmt)
+        target = f"{root}/{report}/as_of={(as_of or EPOCH_DAY).isoformat()}/version={version}"
     if fmt == "csv":
         # Names are matched as text, so surrounding spaces must survive the round trip.
         writer = (
@@ -67,25 +74,32 @@ def write_version(
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
         )
-    writer.save(f"{root}/{report}")
+    writer.save(target)
 
 
 def read_version(
     spark: SparkSession, root: str, report: str, as_of: dt.date | None, version: str, fmt: str = "parquet"
 ) -> DataFrame:
     """The rows of one written version (committed or not) of one date."""
-    return (
-        _read_report(spark, root, report, fmt)
-        .where((F.col("as_of") == F.lit(as_of or EPOCH_DAY)) & (F.col("version") == version))
-        .drop("as_of", "version")
+    stored = _read_report(spark, root, report, fmt)
+    if stored is None:
+        raise FileNotFoundError(f"no written version of {report} under {root}")
+    return stored.where((F.col("as_of") == F.lit(as_of or EPOCH_DAY)) & (F.col("version") == version)).drop(
+        "as_of", "version"
     )
 
 
-def _read_report(spark: SparkSession, root: str, report: str, fmt: str = "parquet") -> DataFrame:
+def _read_report(spark: SparkSession, root: str, report: str, fmt: str = "parquet") -> DataFrame | None:
+    """Every written version of a report, or None when it has no data files yet."""
     reader = spark.read.format(fmt)
     if fmt == "csv":
         reader = reader.option("header", True)
-    stored = reader.option("basePath", f"{root}/{report}").load(f"{root}/{report}")
+    try:
+        stored = reader.option("basePath", f"{root}/{report}").load(f"{root}/{report}")
+    except AnalysisException as exc:
+        if "UNABLE_TO_INFER_SCHEMA" in str(exc) or "PATH_NOT_FOUND" in str(exc):
+            return None
+        raise
     return stored.withColumn("as_of", F.col("as_of").cast("date")).withColumn("version", F.col("version").cast("string"))
 
 
@@ -136,10 +150,13 @@ def latest_commits(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def read_published(spark: SparkSession, root: str, report: str, fmt: str = "parquet") -> DataFrame:
-    """The committed rows of one report, every ``as_of``, with an ``as_of`` column."""
+def read_published(spark: SparkSession, root: str, report: str, fmt: str = "parquet") -> DataFrame | None:
+    """The committed rows of one report, every ``as_of``, with an ``as_of`` column
+    (None when the report has no data files at all)."""
     latest = latest_commits(spark, root).where(F.array_contains(F.split("reports", ","), report))
     stored = _read_report(spark, root, report, fmt)
+    if stored is None:
+        return None
     return stored.join(F.broadcast(latest.select("as_of", "version")), ["as_of", "version"], "left_semi").drop("version")
 
 
@@ -147,7 +164,10 @@ def read_all_committed(spark: SparkSession, root: str, report: str, fmt: str = "
     """Every committed version of a report (an append-only log such as a history
     table), with ``as_of``; uncommitted versions are left out."""
     done = commits(spark, root).where(F.array_contains(F.split("reports", ","), report)).select("as_of", "version")
-    return _read_report(spark, root, report, fmt).join(done.distinct(), ["as_of", "version"], "left_semi").drop("version")
+    stored = _read_report(spark, root, report, fmt)
+    if stored is None:
+        return None
+    return stored.join(done.distinct(), ["as_of", "version"], "left_semi").drop("version")
 
 
 def has_commits(spark: SparkSession, root: str, report: str) -> bool:
@@ -159,13 +179,12 @@ def has_commits(spark: SparkSession, root: str, report: str) -> bool:
 def stored_counts(spark: SparkSession, root: str, reports: list[str]) -> DataFrame:
     """Rows stored per (as_of, report) in the committed versions; a committed report with
     no rows counts 0."""
-    frames = [
-        read_published(spark, root, r).groupBy("as_of").agg(F.count(F.lit(1)).alias("rows")).withColumn("report", F.lit(r))
-        for r in reports
-    ]
-    counts = frames[0]
-    for f in frames[1:]:
-        counts = counts.unionByName(f)
+    counts = spark.createDataFrame([], "as_of date, rows bigint, report string")
+    for r in reports:
+        stored = read_published(spark, root, r)
+        if stored is not None:
+            per_date = stored.groupBy("as_of").agg(F.count(F.lit(1)).alias("rows")).withColumn("report", F.lit(r))
+            counts = counts.unionByName(per_date)
     present = (
         latest_commits(spark, root)
         .select("as_of", F.explode(F.split("reports", ",")).alias("report"))

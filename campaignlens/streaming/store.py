@@ -30,9 +30,10 @@ def null_safe_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> Column
 
 def stored(spark: SparkSession, root: str, name: str, schema) -> DataFrame:
     """The current rows of a stored table (empty with ``schema`` before the first commit)."""
-    if not sinks.has_commits(spark, root, name):
+    stored_rows = sinks.read_published(spark, root, name) if sinks.has_commits(spark, root, name) else None
+    if stored_rows is None:
         return spark.createDataFrame([], schema)
-    return sinks.read_published(spark, root, name).drop("as_of")
+    return stored_rows.drop("as_of")
 
 
 def upsert(
@@ -77,6 +78,7 @@ def append_log(spark: SparkSession, root: str, name: str, rows: DataFrame, tag:
 
 def read_log(spark: SparkSession, root: str, name: str, schema) -> DataFrame:
     """All committed rows of a log table (empty with ``schema`` before the first commit)."""
-    if not sinks.has_commits(spark, root, name):
+    logged = sinks.read_all_committed(spark, root, name) if sinks.has_commits(spark, root, name) else None
+    if logged is None:
         return spark.createDataFrame([], schema)
-    return sinks.read_all_committed(spark, root, name).drop("as_of")
+    return logged.drop("as_of")
