@@ -61,9 +61,9 @@ def audit_job(tables: CampaignTables, out_root: str, config: CampaignConfig = DE
         for report, build in audits.AUDITS.items():
             sinks.write_version(build(tables, config), out_root, report, config.window_end, version)
             written = sinks.read_version(spark, out_root, report, config.window_end, version)
-            ok = audits.all_rules_pass(audits.AUDIT_RULES[report])
-            sinks.write_version(written.where(ok), out_root, f"{report}_valid", config.window_end, version)
-            sinks.write_version(written.where(~ok), out_root, f"{report}_invalid", config.window_end, version)
+            valid, invalid = audits.split_valid(written, audits.AUDIT_RULES[report])
+            sinks.write_version(valid, out_root, f"{report}_valid", config.window_end, version)
+            sinks.write_version(invalid, out_root, f"{report}_invalid", config.window_end, version)
             names += [report, f"{report}_valid", f"{report}_invalid"]
     sinks.commit(spark, out_root, config.window_end, version, names)
     counts = sinks.stored_counts(spark, out_root, names).where(F.col("as_of") == F.lit(config.window_end))

@@ -54,7 +54,7 @@ def _with_time(df: DataFrame, time: Column) -> DataFrame:
 def _fold_facts(per_time: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:
     """Anchor facts per (key, time) by folding each key's sorted distinct times."""
     per_key = per_time.groupBy(*keys).agg(
-        F.array_sort(F.collect_list(F.struct(F.col("_tk").alias("t"), F.col("_first.id").alias("id")))).alias("_ts")
+        F.array_sort(F.collect_list(F.struct(F.col("_tk").alias("t"), F.col("_first_id").alias("id")))).alias("_ts")
     )
     anchors = F.expr(
         "aggregate(_ts, cast(array() as array<bigint>), (acc, x) -> "
@@ -101,7 +101,7 @@ def _frontier_facts(per_time: DataFrame, keys: Sequence[str], gap: int) -> DataF
     return per_time.join(anchors, list(keys)).select(
         *keys,
         "_tk",
-        F.col("_first.id").alias("_first_id"),
+        "_first_id",
         ((F.col("_tk") != NULL_TIME) & F.array_contains("_anchors", F.col("_tk"))).alias("_is_anchor"),
         F.expr("array_max(filter(_anchors, a -> a < _tk))").alias("_prev_anchor"),
         F.expr("array_max(filter(_anchors, a -> a <= _tk))").alias("_anchor_le"),
@@ -115,8 +115,13 @@ def _anchor_groups(
     """One row per (key, distinct time) with the first row id of its ties and its anchor
     facts. Keys with more than ``max_times_per_key`` distinct times (when given) take
     the frontier path instead of the fold, so the fold's arrays stay bounded."""
-    first = F.min(F.struct(nulls_last_struct(ties).alias("o"), F.col(id_col).alias("id")))
-    per_time = rows.where(_keys_present(keys)).groupBy(*keys, "_tk").agg(first.alias("_first"))
+    per_time = rows.where(_keys_present(keys)).groupBy(*keys, "_tk")
+    if ties:
+        first = F.min(F.struct(nulls_last_struct(ties).alias("o"), F.col(id_col).alias("id")))
+        per_time = per_time.agg(first.alias("_first")).select(*keys, "_tk", F.col("_first.id").alias("_first_id"))
+    else:
+        # Ties broken by id alone: a plain minimum, which hash-aggregates.
+        per_time = per_time.agg(F.min(id_col).alias("_first_id"))
     if max_times_per_key is None:
         return _fold_facts(per_time, keys, gap)
     per_time = per_time.checkpoint()

@@ -46,6 +46,23 @@ def new_version() -> str:
 EPOCH_DAY = dt.date(1970, 1, 1)  # stamp of outputs that are not tied to a date
 
 
+# Display order of reports: sorted just before they are written (a range-partitioned
+# sort; every sorted report has one row per manager-day, roster member or bank).
+REPORT_ORDER = {
+    "weekly_scorecard": ["day", "bank_name", "manager_name"],
+    "monthly_scorecard": ["day", "bank_name", "manager_name"],
+    "manager_totals": ["bank_name", "manager_name"],
+    "manager_leaderboard": ["bank_name", "rank_in_bank"],
+    "bank_leaderboard": ["rank", "bank_name"],
+}
+
+
+def sort_report(df: DataFrame, report: str) -> DataFrame:
+    """Order a report for display (scorecards by day, leaderboards by bank)."""
+    order = [c for c in REPORT_ORDER.get(report, []) if c in df.columns]
+    return df.orderBy(*[F.col(c).asc_nulls_last() for c in order]) if order else df
+
+
 def write_version(
     df: DataFrame, root: str, report: str, as_of: dt.date | None, version: str, fmt: str = "parquet",
     headers: dict[str, str] | None = None, as_of_col: str | None = None,
@@ -56,7 +73,8 @@ def write_version(
     ``as_of_col`` names a date column that spreads the rows over several dates in one
     write (an upsert touching several days); otherwise every row is stamped ``as_of``.
     """
-    out = with_display_headers(df, headers) if headers else df
+    out = sort_report(df, report)
+    out = with_display_headers(out, headers) if headers else out
     if as_of_col:
         out = out.withColumn("as_of", F.col(as_of_col).cast("date")).withColumn("version", F.lit(version))
         writer = out.write.mode("append").partitionBy("as_of", "version").format(fmt)
