@@ -40,7 +40,15 @@ def _times_bound(tables: CampaignTables, config: CampaignConfig) -> int | None:
     once per table set, so the common case plans no extra work)."""
 
     def check():
-        busiest = busiest_key_times(survey_rows(tables, config), [PHONE_KEY, ID_KEY], _finish_seconds())
+        # A superset of the cooldown's rows (no admission, bank or applicant filters and
+        # no completion join) can only overstate the busiest key, so the check stays
+        # conservative while costing one join.
+        started = tables.tasks.where(
+            (F.col("research_apply_time") >= F.lit(config.campaign_start)) & F.col("research_over_time").isNotNull()
+        ).select("customer_id", "bank_id", "research_over_time")
+        identity = tables.applicants.select(F.col("id").alias("customer_id"), "mobile", "id_card")
+        rows = started.join(identity, "customer_id")
+        busiest = busiest_key_times(rows, [PHONE_KEY, ID_KEY], _finish_seconds())
         return MAX_TIMES_PER_KEY if busiest > MAX_TIMES_PER_KEY else None
 
     return tables.remember(("survey_times_bound", config.rules_key), check)
