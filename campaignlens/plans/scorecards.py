@@ -12,10 +12,16 @@ from pyspark.sql import functions as F
 
 from campaignlens.config import DEFAULT, CampaignConfig
 from campaignlens.functions import columns as C
-from campaignlens.plans.applications import channel_milestones, daily_applications, referral_milestones
-from campaignlens.plans.base import active_banks, manager_names
-from campaignlens.plans.filings import daily_filings
-from campaignlens.plans.surveys import daily_surveys
+from campaignlens.plans.applications import (
+    application_rows,
+    channel_milestones,
+    daily_applications,
+    referral_milestones,
+    surviving_applications,
+)
+from campaignlens.plans.base import active_banks, campaign_filings, manager_names
+from campaignlens.plans.filings import daily_filings, valid_filings
+from campaignlens.plans.surveys import daily_surveys, passing_surveys, survey_rows
 from campaignlens.sources.tables import CampaignTables
 
 METRICS = ["filings", "applications", "surveys"]
@@ -137,3 +143,41 @@ def manager_weekly_points(tables: CampaignTables, config: CampaignConfig = DEFAU
         .withColumn("previous_points", F.coalesce(F.col("previous_points"), F.lit(0.0)))
         .withColumn("change", F.col("points") - F.col("previous_points"))
     )
+
+
+FUNNEL = [
+    "filings_raw", "filings_valid", "applications_raw", "applications_valid", "surveys_raw", "surveys_valid",
+]
+
+
+def manager_activity_funnel(tables: CampaignTables, config: CampaignConfig = DEFAULT) -> DataFrame:
+    """Per manager and day since the campaign start: activity as recorded beside
+    activity that survives the rules, for each kind of work, to show where each rule
+    removes points. Raw rows are the rules' own inputs (filings with a phone by their
+    creator, admitted applications by credited manager, campaign surveys by handling
+    manager); all counts come from one union and one grouped sum."""
+    start = F.lit(config.campaign_start)
+
+    def part(df: DataFrame, manager: str, day, metric: str) -> DataFrame:
+        return df.where(F.col(manager).isNotNull()).select(
+            F.col(manager).alias("manager_id"), day.alias("day"), F.lit(metric).alias("_metric")
+        )
+
+    raw_filings = campaign_filings(tables, config).where("has_raw_phone")
+    parts = [
+        part(raw_filings, "creator_id", F.col("c_day"), "filings_raw"),
+        part(valid_filings(tables, config), "creator_id", F.col("c_day"), "filings_valid"),
+        part(application_rows(tables, config).where(F.col("apply_date") >= start), "credited_manager",
+             F.col("apply_date"), "applications_raw"),
+        part(surviving_applications(tables, config), "credited_manager", F.col("apply_date"), "applications_valid"),
+        part(survey_rows(tables, config), "a_user_id", F.to_date("research_over_time"), "surveys_raw"),
+        part(passing_surveys(tables, config), "a_user_id", F.to_date("research_over_time"), "surveys_valid"),
+    ]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    return (
+        union.where(F.col("day").isNotNull())
+        .groupBy("manager_id", "day")
+        .agg(*[F.count_if(F.col("_metric") == m).alias(m) for m in FUNNEL])
+    )

@@ -196,6 +196,10 @@ def manager_weekly_points(spark: SparkSession, root: str) -> DataFrame:
     return scorecards.manager_weekly_points(_t(spark, root))
 
 
+def manager_activity_funnel(spark: SparkSession, root: str) -> DataFrame:
+    return scorecards.manager_activity_funnel(_t(spark, root))
+
+
 # Detail lists and QR months.
 def valid_filing_detail(spark: SparkSession, root: str) -> DataFrame:
     return details.valid_filing_detail(_t(spark, root))

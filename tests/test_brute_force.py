@@ -109,3 +109,24 @@ def test_approx_survey_quantiles_within_one_percent_of_rank(spark, data_dir):
             target = q * n
             ranks = [i + 1 for i, v in enumerate(values) if v == value]
             assert ranks and min(abs(rk - target) for rk in ranks) <= slack + 1
+
+
+def test_activity_funnel_agrees_with_daily_counts(spark, data_dir):
+    from campaignlens.plans import applications, filings, scorecards
+
+    tables = CampaignTables(spark, f"{data_dir}/odd")
+    funnel = {(r.manager_id, r.day): r for r in scorecards.manager_activity_funnel(tables).collect()}
+    for r in funnel.values():
+        assert r.filings_raw >= r.filings_valid
+        assert r.applications_raw >= r.applications_valid
+        assert r.surveys_raw >= r.surveys_valid
+    daily = {
+        "filings_valid": filings.daily_filings(tables),
+        "applications_valid": applications.daily_applications(tables),
+        "surveys_valid": surveys.daily_surveys(tables),
+    }
+    for column, df in daily.items():
+        metric = [c for c in df.columns if c not in ("manager_id", "day")][0]
+        want = {(r.manager_id, r.day): r[metric] for r in df.collect()}
+        got = {k: getattr(v, column) for k, v in funnel.items() if getattr(v, column)}
+        assert got == want, column
