@@ -396,7 +396,7 @@ WHERE t.m_state = 5 AND t.loan_apply_time >= TIMESTAMP '2019-09-20'"""
 APPLICANT_IDENTITY_DECODE = f"""
 SELECT id, bank_id, name, {_decode("id_card")} AS id_card_text, {_decode("mobile")} AS mobile_text FROM applicants"""
 
-FINISHED_CTE = COMPLETION_CTE + "," + ACTIVE_BANKS_CTE + f""",
+FINISHED_BODY = ACTIVE_BANKS_CTE + f""",
 finished AS (
     SELECT t.id AS task_id, t.research_apply_id, b.bank_name, t.customer_name, a.id_card, a.mobile, t.loan_apply_id,
            p.name AS product_name, mm.user_name AS marketing_manager, hm.user_name AS handling_manager,
@@ -414,6 +414,8 @@ finished AS (
     WHERE t.research_status IN (4, 5) AND CAST(date_trunc('second', t.research_over_time) AS DATE) {WINDOW}
 )"""
 
+FINISHED_CTE = COMPLETION_CTE + "," + FINISHED_BODY
+
 FINISHED_SURVEYS = "WITH " + FINISHED_CTE + "\nSELECT * FROM finished"
 
 APPLICATION_AUDIT = (
@@ -651,6 +653,88 @@ UNION ALL SELECT 'photos_orphan', count(*) FROM photos p
 UNION ALL SELECT 'managers_unknown_bank', count(*) FROM managers m
     WHERE bank_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM banks b WHERE b.id = m.bank_id)"""
 
+VALID_SURVEY_DETAIL = "WITH RECURSIVE " + SURVEY_CASCADE_CTE + "," + FINISHED_BODY + f""",
+described AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY loan_apply_id ORDER BY task_id) AS rn
+        FROM finished WHERE loan_apply_id IS NOT NULL)
+    WHERE rn = 1
+)
+SELECT p.task_id, d.bank_name, d.customer_name, {_decode("d.id_card")} AS id_card, {_decode("d.mobile")} AS mobile,
+       p.loan_apply_id, d.product_name, d.marketing_manager, d.handling_manager, p.completion,
+       date_diff('second', p.research_apply_time, p.research_over_time) / 60.0 AS minutes,
+       p.research_over_time AS finished_at, {_status("p.research_status")} AS status
+FROM passing p LEFT JOIN described d ON d.loan_apply_id = p.loan_apply_id
+WHERE CAST(p.research_over_time AS DATE) {WINDOW}"""
+
+VALID_APPLICATION_DETAIL = "WITH RECURSIVE " + ACTIVE_BANKS_CTE + """,
+task_rows AS (SELECT DISTINCT * FROM tasks),
+detail_base AS (
+    SELECT t.id AS task_id, t.bank_id, b.bank_name,
+           CASE WHEN t.qrcode IS NOT NULL THEN q.user_id ELSE t.user_id END AS credited_manager,
+           t.a_user_id, t.customer_name, a.mobile, a.id_card, t.qrcode, q.name AS qr_name, q.label, t.bank_pro_id,
+           t.m_state, t.rec_amount, date_trunc('second', t.loan_apply_time) AS apply_time,
+           CAST(date_trunc('second', t.loan_apply_time) AS DATE) AS apply_date
+    FROM task_rows t
+    JOIN active b ON b.bank_id = t.bank_id
+    LEFT JOIN qr_codes q ON q.id = t.qrcode
+    LEFT JOIN applicants a ON a.id = t.customer_id
+    WHERE t.m_state = 5 AND t.loan_apply_time >= TIMESTAMP '2019-09-01'
+),
+detail_input AS (SELECT * FROM detail_base WHERE credited_manager IS NOT NULL),""" + _cooldown_walk(
+    "dt_phone", "detail_input", ("mobile", "bank_id"), "apply_date", APP_ORDER, 100, 1
+) + """,
+dt_pass1 AS (SELECT i.* FROM detail_input i JOIN dt_phone w ON w.task_id = i.task_id WHERE w.keep),""" + _cooldown_walk(
+    "dt_id", "dt_pass1", ("id_card", "bank_id"), "apply_date", APP_ORDER, 100, 1
+) + f""",
+kept AS (
+    SELECT p.* FROM dt_pass1 p JOIN dt_id w ON w.task_id = p.task_id
+    WHERE w.keep AND p.apply_date >= DATE '2019-09-20'
+)
+SELECT k.task_id, k.bank_name, k.customer_name, {_decode("k.id_card")} AS id_card, {_decode("k.mobile")} AS mobile,
+       mm.user_name AS marketing_manager, hm.user_name AS handling_manager,
+       CASE WHEN k.qrcode IS NOT NULL THEN '二维码' ELSE 'APP' END AS source_channel, k.qr_name,
+       {_label("k.label")} AS qr_label, p.name AS product_name, k.apply_date, k.m_state, k.rec_amount, k.qrcode,
+       year(k.apply_date) AS year, month(k.apply_date) AS month
+FROM kept k
+LEFT JOIN products p ON p.id = k.bank_pro_id
+LEFT JOIN managers mm ON mm.id = k.credited_manager
+LEFT JOIN managers hm ON hm.id = k.a_user_id
+WHERE k.apply_date {WINDOW}"""
+
+MONTHLY_SCORECARD = "WITH RECURSIVE " + _daily_counts_cte("2019-12-01", "2019-12-31") + """,
+ms_ranked AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY credited_manager, qrcode, year(apply_date), month(apply_date)
+        ORDER BY apply_date, apply_time, task_id) AS ms_rn
+    FROM surviving WHERE label IN (4, 5) AND CAST(qr_created AS DATE) >= DATE '2019-09-20'
+),
+ch AS (SELECT credited_manager AS manager_id, apply_date AS day, count(DISTINCT qrcode) AS n
+       FROM ms_ranked WHERE label = 4 AND ms_rn = 2 GROUP BY ALL),
+rf AS (SELECT credited_manager AS manager_id, apply_date AS day, count(DISTINCT qrcode) AS n
+       FROM ms_ranked WHERE label = 5 AND ms_rn = 3 GROUP BY ALL),
+monthly AS (
+    SELECT s.*,
+           CASE WHEN s.applications > 0 OR s.surveys > 0 THEN coalesce(c.n, 0) ELSE 0 END AS channels,
+           CASE WHEN s.applications > 0 OR s.surveys > 0 THEN coalesce(r.n, 0) ELSE 0 END AS referrals
+    FROM scorecard s
+    LEFT JOIN ch c ON c.manager_id = s.manager_id AND c.day = s.day
+    LEFT JOIN rf r ON r.manager_id = s.manager_id AND r.day = s.day
+)
+SELECT day, manager_id, bank_id, bank_name, account, manager_name,
+       CAST(filings + 3 * applications + 4 * surveys + 2.5 * channels + 2.5 * referrals AS DOUBLE) AS points,
+       filings, channels, referrals, applications, surveys
+FROM monthly"""
+
+MANAGER_WEEKLY_POINTS = "WITH RECURSIVE " + _daily_counts_cte("2019-09-20", "2019-12-29") + """,
+weekly AS (
+    SELECT manager_id, CAST(date_trunc('week', day) AS DATE) AS week_start, sum(points) AS points
+    FROM scorecard GROUP BY ALL
+)
+SELECT w.manager_id, w.week_start, w.points, coalesce(p.points, 0) AS previous_points,
+       w.points - coalesce(p.points, 0) AS change
+FROM weekly w LEFT JOIN weekly p ON p.manager_id = w.manager_id AND p.week_start = w.week_start - 7"""
+
 # Report name -> reference statement.
 REFERENCE_SQL = {
     "admitted_tasks": ADMITTED_TASKS,
@@ -694,4 +778,8 @@ REFERENCE_SQL = {
     "manager_cumulative_points": MANAGER_CUMULATIVE_POINTS,
     "roster_reconciliation": ROSTER_RECONCILIATION,
     "data_quality_report": DATA_QUALITY_REPORT,
+    "valid_survey_detail": VALID_SURVEY_DETAIL,
+    "valid_application_detail": VALID_APPLICATION_DETAIL,
+    "monthly_scorecard": MONTHLY_SCORECARD,
+    "manager_weekly_points": MANAGER_WEEKLY_POINTS,
 }
