@@ -735,6 +735,71 @@ SELECT w.manager_id, w.week_start, w.points, coalesce(p.points, 0) AS previous_p
        w.points - coalesce(p.points, 0) AS change
 FROM weekly w LEFT JOIN weekly p ON p.manager_id = w.manager_id AND p.week_start = w.week_start - 7"""
 
+TASKS_INGEST = """
+SELECT id, CASE WHEN bank_id = -9999 THEN NULL ELSE bank_id END AS bank_id, dot_id, user_id, a_user_id, customer_id,
+       customer_name, qrcode, pro_id, bank_pro_id, loan_apply_id, date_trunc('second', loan_apply_time) AS loan_apply_time,
+       m_state, rec_amount, research_apply_id, date_trunc('second', research_apply_time) AS research_apply_time,
+       date_trunc('second', research_over_time) AS research_over_time, research_status, version_id
+FROM (SELECT DISTINCT * FROM tasks)"""
+
+FILINGS_INGEST = """
+SELECT id, name, TRY_CAST(regexp_replace(trim(bank_id), '\\.0$', '') AS BIGINT) AS bank_id, c_user,
+       CASE WHEN c_user = '-1' THEN NULL ELSE TRY_CAST(regexp_replace(trim(c_user), '\\.0$', '') AS BIGINT) END
+           AS creator_id,
+       TRY_CAST(regexp_replace(trim(customer_owner_id), '\\.0$', '') AS BIGINT) AS owner_id,
+       date_trunc('second', c_date) AS c_time, CAST(date_trunc('second', c_date) AS DATE) AS c_day,
+       coalesce(extentive52, mobile_phone) AS phone, id_card, extentive45 AS season, data_source AS source,
+       longitude, latitude, real_address AS address
+FROM (SELECT DISTINCT * FROM filings)"""
+
+ROSTER_INGEST = """
+SELECT TRY_CAST(trim(bank_id) AS BIGINT) AS bank_id, bank_name, TRY_CAST(trim(manager_id) AS BIGINT) AS manager_id,
+       manager_name, account
+FROM (SELECT DISTINCT * FROM roster)"""
+
+DECODED_FILING_PHONES = "WITH " + CAMPAIGN_FILINGS_CTE + f"""
+SELECT filing_id, phone AS phone_stored, {_decode_mixed("phone")} AS phone_text FROM campaign"""
+
+BURST_EPISODES = "WITH " + CAMPAIGN_FILINGS_CTE + """,
+firsts AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY phone ORDER BY c_time, filing_id) AS phone_rank FROM campaign)
+    WHERE phone_rank = 1 AND creator IS NOT NULL
+),
+marked AS (
+    SELECT *, CASE WHEN prev_gap IS NULL OR prev_gap > 180 THEN 1 ELSE 0 END AS is_start FROM (
+        SELECT *, date_diff('second', lag(c_time) OVER (PARTITION BY creator ORDER BY c_time, filing_id), c_time)
+                      AS prev_gap
+        FROM firsts)
+),
+runs AS (
+    SELECT *, sum(is_start) OVER (PARTITION BY creator ORDER BY c_time, filing_id ROWS UNBOUNDED PRECEDING) AS run
+    FROM marked
+)
+SELECT max(CASE WHEN is_start = 1 THEN filing_id END) AS first_filing_id, creator, min(c_time) AS start_time,
+       max(c_time) AS end_time, count(*) AS filings
+FROM runs GROUP BY creator, run HAVING count(*) >= 2"""
+
+QR_CODE_MONTH_FUNNEL = "WITH RECURSIVE " + APPLICATION_CASCADE_CTE + """,
+funnel_input AS (SELECT * FROM app_input WHERE qrcode IS NOT NULL AND apply_date >= DATE '2019-09-20'),
+counts AS (
+    SELECT i.qrcode, year(i.apply_date) AS y, month(i.apply_date) AS m, count(*) AS admitted,
+           count(s.task_id) AS surviving
+    FROM funnel_input i LEFT JOIN surviving s ON s.task_id = i.task_id GROUP BY ALL
+),
+ms_ranked AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY credited_manager, qrcode, year(apply_date), month(apply_date)
+        ORDER BY apply_date, apply_time, task_id) AS ms_rn
+    FROM surviving WHERE label IN (4, 5) AND CAST(qr_created AS DATE) >= DATE '2019-09-20'
+),
+hits AS (
+    SELECT qrcode, year(apply_date) AS y, month(apply_date) AS m, apply_date AS milestone_day FROM ms_ranked
+    WHERE (label = 4 AND ms_rn = 2) OR (label = 5 AND ms_rn = 3)
+)
+SELECT c.qrcode, c.y AS year, c.m AS month, c.admitted, c.surviving, h.milestone_day
+FROM counts c LEFT JOIN hits h ON h.qrcode = c.qrcode AND h.y = c.y AND h.m = c.m"""
+
 # Report name -> reference statement.
 REFERENCE_SQL = {
     "admitted_tasks": ADMITTED_TASKS,
@@ -782,4 +847,10 @@ REFERENCE_SQL = {
     "valid_application_detail": VALID_APPLICATION_DETAIL,
     "monthly_scorecard": MONTHLY_SCORECARD,
     "manager_weekly_points": MANAGER_WEEKLY_POINTS,
+    "tasks_ingest": TASKS_INGEST,
+    "filings_ingest": FILINGS_INGEST,
+    "roster_ingest": ROSTER_INGEST,
+    "decoded_filing_phones": DECODED_FILING_PHONES,
+    "burst_episodes": BURST_EPISODES,
+    "qr_code_month_funnel": QR_CODE_MONTH_FUNNEL,
 }
