@@ -178,6 +178,47 @@ def campaign_weeks(first_monday: dt.date = dt.date(2019, 9, 16), last_sunday: dt
     return weeks
 
 
+def window_ends_of(day: str, windows: list[tuple[dt.date, dt.date]]):
+    """Generator column: the end of every listed window that contains ``day``."""
+    ends = F.array(*[F.when(F.col(day).between(F.lit(start), F.lit(end)), F.lit(end)) for start, end in windows])
+    return F.explode(F.filter(ends, lambda e: e.isNotNull()))
+
+
+def _all_window_outputs(
+    tables: CampaignTables, config: CampaignConfig, windows: list[tuple[dt.date, dt.date]], out_root: str, run: str
+) -> None:
+    """The weekly outputs of several windows in one pass: rule outputs are computed once,
+    every row is tagged with the windows containing its day, each report is written once
+    partitioned by window end, and all windows are committed together."""
+    spark = tables.spark
+    version = sinks.new_version()
+    ends = [end for _, end in windows]
+    tagged_card = scorecards.daily_scorecard(tables, config).select("*", window_ends_of("day", windows).alias("window_end"))
+    sinks.write_version(tagged_card, out_root, "weekly_scorecard", None, version, as_of_col="window_end", drop_as_of_col=True)
+    card = sinks.read_version_dates(spark, out_root, "weekly_scorecard", version).withColumnRenamed("as_of", "window_end")
+    in_any = None
+    for start, end in windows:
+        c = F.col("_day").between(F.lit(start), F.lit(end))
+        in_any = c if in_any is None else in_any | c
+    outputs = {
+        "manager_totals": leaderboards.manager_totals(tables, config, card, ends),
+        "manager_leaderboard": leaderboards.manager_leaderboard(tables, config, card, ends),
+        "bank_leaderboard": leaderboards.bank_leaderboard(tables, config, card, ends),
+        "valid_filing_detail": details.filing_detail_rows(tables, config)
+        .withColumn("window_end", window_ends_of("c_day", windows))
+        .drop("c_day"),
+        "valid_survey_detail": details.survey_detail_rows(tables, config)
+        .withColumn("window_end", window_ends_of("finish_day", windows))
+        .drop("finish_day"),
+        "valid_application_detail": details.valid_base_applications(tables, config).withColumn(
+            "window_end", window_ends_of("apply_date", windows)
+        ),
+    }
+    for name, df in outputs.items():
+        sinks.write_version(df, out_root, name, None, version, as_of_col="window_end", drop_as_of_col=True)
+    sinks.commit(spark, out_root, ends, version, WEEKLY_REPORTS, run)
+
+
 def campaign_reports_refresh(
     tables: CampaignTables,
     out_root: str,
@@ -188,8 +229,9 @@ def campaign_reports_refresh(
     """Recompute the weekly outputs of every listed window from the whole current tables
     (so late rows reach every window they affect, look-back rules included).
 
-    Each window is committed on its own, tagged with ``run``; restarting the same run
-    skips the windows it already committed and redoes the rest.
+    All windows not yet committed under ``run`` are computed in one pass and committed
+    together; restarting the same run skips the windows it already committed and redoes
+    the rest, and outputs of windows not listed stay as they were.
     """
     spark = tables.spark
     windows = windows or campaign_weeks()
@@ -197,11 +239,10 @@ def campaign_reports_refresh(
         r.as_of
         for r in sinks.commits(spark, out_root).where(F.col("run") == run).select("as_of").distinct().collect()
     }
-    with persisted(shared_rules(tables, config) + [details.valid_base_applications(tables, config)]):
-        for start, end in windows:
-            if end in done:
-                continue
-            _weekly_outputs(tables, config.with_window(start, end), out_root, run)
+    pending = [(start, end) for start, end in windows if end not in done]
+    if pending:
+        with persisted(shared_rules(tables, config) + [details.valid_base_applications(tables, config)]):
+            _all_window_outputs(tables, config, pending, out_root, run)
     ends = [end for _, end in windows]
     return (
         sinks.stored_counts(spark, out_root, WEEKLY_REPORTS)

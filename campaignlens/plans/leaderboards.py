@@ -33,26 +33,37 @@ def roster_ingest(tables: CampaignTables, config: CampaignConfig = DEFAULT) -> D
     )
 
 
-def scorecard_sums(scorecard: DataFrame) -> DataFrame:
-    return scorecard.groupBy("bank_name", "manager_name", "account").agg(
+def scorecard_sums(scorecard: DataFrame, by: list[str] | None = None) -> DataFrame:
+    return scorecard.groupBy(*(by or []), "bank_name", "manager_name", "account").agg(
         F.sum("points").alias("points"), *[F.sum(m).alias(m) for m in METRICS]
     )
 
 
 def manager_totals(
-    tables: CampaignTables, config: CampaignConfig = DEFAULT, scorecard: DataFrame | None = None
+    tables: CampaignTables,
+    config: CampaignConfig = DEFAULT,
+    scorecard: DataFrame | None = None,
+    window_ends: list | None = None,
 ) -> DataFrame:
     """Window totals per roster row, matched to scorecard sums by account and bank name;
-    roster rows without a match get zeros."""
+    roster rows without a match get zeros.
+
+    With ``window_ends``, ``scorecard`` carries a ``window_end`` column and the totals
+    are computed for every listed window at once (each roster row once per window)."""
     card = weekly_scorecard(tables, config) if scorecard is None else scorecard
-    sums = scorecard_sums(card).select(
-        F.col("bank_name").alias("_bank"), F.col("account").alias("_account"), "points", *METRICS
+    by = ["window_end"] if window_ends is not None else []
+    sums = scorecard_sums(card, by).select(
+        *by, F.col("bank_name").alias("_bank"), F.col("account").alias("_account"), "points", *METRICS
     )
     roster = roster_ingest(tables, config).select("bank_name", "manager_name", "account")
-    joined = roster.join(
-        sums, (roster.account == sums._account) & (roster.bank_name == sums._bank), "left"
-    )
+    if window_ends is not None:
+        roster = roster.withColumn("window_end", F.explode(F.array(*[F.lit(e) for e in window_ends])))
+    cond = (roster.account == sums._account) & (roster.bank_name == sums._bank)
+    if window_ends is not None:
+        cond = cond & (roster.window_end == sums.window_end)
+    joined = roster.join(sums, cond, "left")
     return joined.select(
+        *[roster[c] for c in by],
         "bank_name",
         "manager_name",
         "account",
@@ -62,13 +73,18 @@ def manager_totals(
 
 
 def manager_leaderboard(
-    tables: CampaignTables, config: CampaignConfig = DEFAULT, scorecard: DataFrame | None = None
+    tables: CampaignTables,
+    config: CampaignConfig = DEFAULT,
+    scorecard: DataFrame | None = None,
+    window_ends: list | None = None,
 ) -> DataFrame:
     """Roster totals with competition ranks (1, 1, 3) overall and within the bank."""
-    totals = manager_totals(tables, config, scorecard)
-    overall = Window.orderBy(F.desc("points"))
-    in_bank = Window.partitionBy("bank_name").orderBy(F.desc("points"))
+    totals = manager_totals(tables, config, scorecard, window_ends)
+    by = ["window_end"] if window_ends is not None else []
+    overall = Window.partitionBy(*by).orderBy(F.desc("points"))
+    in_bank = Window.partitionBy(*by, "bank_name").orderBy(F.desc("points"))
     return totals.select(
+        *by,
         "bank_name",
         "manager_name",
         "account",
@@ -80,21 +96,26 @@ def manager_leaderboard(
 
 
 def bank_leaderboard(
-    tables: CampaignTables, config: CampaignConfig = DEFAULT, scorecard: DataFrame | None = None
+    tables: CampaignTables,
+    config: CampaignConfig = DEFAULT,
+    scorecard: DataFrame | None = None,
+    window_ends: list | None = None,
 ) -> DataFrame:
     """Banks ranked by mean points per roster row, inactive members included."""
-    totals = manager_totals(tables, config, scorecard).where(F.col("bank_name").isNotNull())
-    per_bank = totals.groupBy("bank_name").agg(
+    totals = manager_totals(tables, config, scorecard, window_ends).where(F.col("bank_name").isNotNull())
+    by = ["window_end"] if window_ends is not None else []
+    per_bank = totals.groupBy(*by, "bank_name").agg(
         F.sum("points").alias("points"),
         F.count(F.lit(1)).alias("managers"),
         *[F.sum(m).alias(m) for m in METRICS],
     )
     per_bank = per_bank.withColumn("mean_points", F.col("points") / F.col("managers"))
     return per_bank.select(
+        *by,
         "bank_name",
         "points",
         "mean_points",
-        F.rank().over(Window.orderBy(F.desc("mean_points"))).alias("rank"),
+        F.rank().over(Window.partitionBy(*by).orderBy(F.desc("mean_points"))).alias("rank"),
         "managers",
         *METRICS,
     )

@@ -44,8 +44,9 @@ def _attach_managers(df: DataFrame, tables: CampaignTables, config: CampaignConf
     return df.join(managers, "manager_id").join(active_banks(tables, config), "bank_id")
 
 
-def weekly_scorecard(tables: CampaignTables, config: CampaignConfig = DEFAULT) -> DataFrame:
-    """Daily points per manager in the window: filings 1, applications 3, surveys 4."""
+def daily_scorecard(tables: CampaignTables, config: CampaignConfig = DEFAULT) -> DataFrame:
+    """Points per manager and day for every day with activity (no window): filings 1,
+    applications 3, surveys 4, for managers of active village banks."""
 
     def build():
         parts = {
@@ -53,7 +54,6 @@ def weekly_scorecard(tables: CampaignTables, config: CampaignConfig = DEFAULT) -
             "applications": daily_applications(tables, config),
             "surveys": daily_surveys(tables, config),
         }
-        parts = {k: v.where(C.in_window("day", config)) for k, v in parts.items()}
         sums = _aligned(parts, METRICS).groupBy("manager_id", "day").agg(*[F.sum(m).alias(m) for m in METRICS])
         points = C.weighted_score(
             {"filings": config.filing_points, "applications": config.application_points, "surveys": config.survey_points}
@@ -63,7 +63,12 @@ def weekly_scorecard(tables: CampaignTables, config: CampaignConfig = DEFAULT) -
             points.alias("points"), *METRICS,
         )
 
-    return tables.remember(("weekly_scorecard", config), build)
+    return tables.remember(("daily_scorecard", config.rules_key), build)
+
+
+def weekly_scorecard(tables: CampaignTables, config: CampaignConfig = DEFAULT) -> DataFrame:
+    """Daily points per manager in the window: filings 1, applications 3, surveys 4."""
+    return daily_scorecard(tables, config).where(C.in_window("day", config))
 
 
 def monthly_scorecard(tables: CampaignTables, config: CampaignConfig = DEFAULT) -> DataFrame:

@@ -65,18 +65,21 @@ def sort_report(df: DataFrame, report: str) -> DataFrame:
 
 def write_version(
     df: DataFrame, root: str, report: str, as_of: dt.date | None, version: str, fmt: str = "parquet",
-    headers: dict[str, str] | None = None, as_of_col: str | None = None,
+    headers: dict[str, str] | None = None, as_of_col: str | None = None, drop_as_of_col: bool = False,
 ) -> None:
     """Append one report as a new version (not yet visible) under
     ``<root>/<report>/as_of=<date>/version=<version>/``.
 
     ``as_of_col`` names a date column that spreads the rows over several dates in one
-    write (an upsert touching several days); otherwise every row is stamped ``as_of``.
+    write (an upsert touching several days, or several report windows); otherwise every
+    row is stamped ``as_of``. ``drop_as_of_col`` leaves that column out of the rows.
     """
-    out = sort_report(df, report)
+    out = df if as_of_col else sort_report(df, report)
     out = with_display_headers(out, headers) if headers else out
     if as_of_col:
         out = out.withColumn("as_of", F.col(as_of_col).cast("date")).withColumn("version", F.lit(version))
+        if drop_as_of_col:
+            out = out.drop(as_of_col)
         writer = out.write.mode("append").partitionBy("as_of", "version").format(fmt)
         target = f"{root}/{report}"
     else:
@@ -107,6 +110,14 @@ def read_version(
     )
 
 
+def read_version_dates(spark: SparkSession, root: str, report: str, version: str, fmt: str = "parquet") -> DataFrame:
+    """The rows of one written version over all its dates, with ``as_of``."""
+    stored = _read_report(spark, root, report, fmt)
+    if stored is None:
+        raise FileNotFoundError(f"no written version of {report} under {root}")
+    return stored.where(F.col("version") == version).drop("version")
+
+
 def _read_report(spark: SparkSession, root: str, report: str, fmt: str = "parquet") -> DataFrame | None:
     """Every written version of a report, or None when it has no data files yet."""
     reader = spark.read.format(fmt)
