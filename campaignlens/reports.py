@@ -308,7 +308,10 @@ def leaderboard_bundle_write(spark: SparkSession, root: str) -> DataFrame:
 
 
 def campaign_reports_refresh(spark: SparkSession, root: str) -> DataFrame:
-    return batch.campaign_reports_refresh(_t(spark, root), _out(spark, "campaign_reports_refresh"), run=root)
+    """A new refresh run over every campaign week (a restart of a stopped run passes the
+    same ``run`` to :func:`campaignlens.jobs.batch.campaign_reports_refresh`)."""
+    run = f"refresh-{uuid.uuid4().hex}"
+    return batch.campaign_reports_refresh(_t(spark, root), _out(spark, "campaign_reports_refresh"), run=run)
 
 
 def export_with_display_headers(spark: SparkSession, root: str) -> DataFrame:
