@@ -76,23 +76,22 @@ def monthly_scorecard(tables: CampaignTables, config: CampaignConfig = DEFAULT)
     channel and referral milestone on days the manager also has applications or surveys."""
 
     def build():
-        all_metrics = METRICS + MILESTONES + ["_scored"]
+        all_metrics = METRICS + MILESTONES
         parts = {
             "filings": daily_filings(tables, config),
             "applications": daily_applications(tables, config),
             "surveys": daily_surveys(tables, config),
             "channels": channel_milestones(tables, config),
             "referrals": referral_milestones(tables, config),
-            "_scored": daily_applications(tables, config).select("manager_id", "day", F.lit(1).alias("_scored")).unionByName(
-                daily_surveys(tables, config).select("manager_id", "day", F.lit(1).alias("_scored"))
-            ),
         }
         parts = {k: v.where(C.in_window("day", config)) for k, v in parts.items()}
         sums = _aligned(parts, all_metrics).groupBy("manager_id", "day").agg(
             *[F.sum(m).alias(m) for m in all_metrics]
         )
-        present = (F.col("filings") + F.col("applications") + F.col("surveys") > 0) | (F.col("_scored") > 0)
-        scored = F.col("_scored") > 0
+        # Daily counts are at least one wherever a pair is present, so the sums tell
+        # which pairs have filings, applications or surveys.
+        present = F.col("filings") + F.col("applications") + F.col("surveys") > 0
+        scored = F.col("applications") + F.col("surveys") > 0
         sums = sums.where(present).withColumns(
             {m: F.when(scored, F.col(m)).otherwise(F.lit(0).cast("bigint")) for m in MILESTONES}
         )
