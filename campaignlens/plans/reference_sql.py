@@ -577,7 +577,7 @@ SELECT credited_manager AS manager_id, qrcode, year(apply_date) AS year, month(a
        loan_apply_id, apply_date
 FROM ranked WHERE rn = 2"""
 
-QR_MONTH_QUALIFICATION = "WITH RECURSIVE " + APPLICATION_CASCADE_CTE + "," + ACTIVE_BANKS_CTE + f""",
+QUALIFICATION_CTE = f""",
 valid AS (
     SELECT qrcode, year(apply_date) AS year, month(apply_date) AS month,
            count(DISTINCT loan_apply_id) AS valid_applications
@@ -596,11 +596,18 @@ raw AS (
 months AS (
     SELECT bank_name, manager_name, account, qrcode, qr_name, label, year, month, count(*) AS applications
     FROM raw GROUP BY ALL
+),
+qualification AS (
+    SELECT mo.bank_name, mo.manager_name, mo.account, mo.qrcode, mo.qr_name, {_label("mo.label")} AS qr_label,
+           mo.year, mo.month, mo.applications, coalesce(v.valid_applications, 0) AS valid_applications,
+           coalesce(v.valid_applications, 0) >= CASE WHEN mo.label = 4 THEN 2 ELSE 3 END AS qualified
+    FROM months mo LEFT JOIN valid v ON v.qrcode = mo.qrcode AND v.year = mo.year AND v.month = mo.month
+)"""
+
+QR_MONTH_QUALIFICATION = (
+    "WITH RECURSIVE " + APPLICATION_CASCADE_CTE + "," + ACTIVE_BANKS_CTE + QUALIFICATION_CTE
+    + "\nSELECT * FROM qualification"
 )
-SELECT mo.bank_name, mo.manager_name, mo.account, mo.qrcode, mo.qr_name, {_label("mo.label")} AS qr_label,
-       mo.year, mo.month, mo.applications, coalesce(v.valid_applications, 0) AS valid_applications,
-       coalesce(v.valid_applications, 0) >= CASE WHEN mo.label = 4 THEN 2 ELSE 3 END AS qualified
-FROM months mo LEFT JOIN valid v ON v.qrcode = mo.qrcode AND v.year = mo.year AND v.month = mo.month"""
 
 BANK_DAILY_POINTS = "WITH RECURSIVE " + DAILY_COUNTS_CTE + """
 SELECT bank_id, bank_name, day, sum(points) AS points, sum(filings) AS filings, sum(applications) AS applications,
@@ -667,8 +674,7 @@ SELECT p.task_id, d.bank_name, d.customer_name, {_decode("d.id_card")} AS id_car
 FROM passing p LEFT JOIN described d ON d.loan_apply_id = p.loan_apply_id
 WHERE CAST(p.research_over_time AS DATE) {WINDOW}"""
 
-VALID_APPLICATION_DETAIL = "WITH RECURSIVE " + ACTIVE_BANKS_CTE + """,
-task_rows AS (SELECT DISTINCT * FROM tasks),
+DETAIL_CHAIN_CTE = """
 detail_base AS (
     SELECT t.id AS task_id, t.bank_id, b.bank_name,
            CASE WHEN t.qrcode IS NOT NULL THEN q.user_id ELSE t.user_id END AS credited_manager,
@@ -690,17 +696,25 @@ dt_pass1 AS (SELECT i.* FROM detail_input i JOIN dt_phone w ON w.task_id = i.tas
 kept AS (
     SELECT p.* FROM dt_pass1 p JOIN dt_id w ON w.task_id = p.task_id
     WHERE w.keep AND p.apply_date >= DATE '2019-09-20'
-)
+)"""
+
+DETAIL_APPLICATION_COLUMNS = f"""
 SELECT k.task_id, k.bank_name, k.customer_name, {_decode("k.id_card")} AS id_card, {_decode("k.mobile")} AS mobile,
        mm.user_name AS marketing_manager, hm.user_name AS handling_manager,
        CASE WHEN k.qrcode IS NOT NULL THEN '二维码' ELSE 'APP' END AS source_channel, k.qr_name,
        {_label("k.label")} AS qr_label, p.name AS product_name, k.apply_date, k.m_state, k.rec_amount, k.qrcode,
-       year(k.apply_date) AS year, month(k.apply_date) AS month
+       year(k.apply_date) AS year, month(k.apply_date) AS month"""
+
+DETAIL_APPLICATION_FROM = """
 FROM kept k
 LEFT JOIN products p ON p.id = k.bank_pro_id
 LEFT JOIN managers mm ON mm.id = k.credited_manager
-LEFT JOIN managers hm ON hm.id = k.a_user_id
-WHERE k.apply_date {WINDOW}"""
+LEFT JOIN managers hm ON hm.id = k.a_user_id"""
+
+VALID_APPLICATION_DETAIL = (
+    "WITH RECURSIVE " + ACTIVE_BANKS_CTE + ",\ntask_rows AS (SELECT DISTINCT * FROM tasks)," + DETAIL_CHAIN_CTE
+    + "\n" + DETAIL_APPLICATION_COLUMNS + DETAIL_APPLICATION_FROM + f"\nWHERE k.apply_date {WINDOW}"
+)
 
 MONTHLY_SCORECARD = "WITH RECURSIVE " + _daily_counts_cte("2019-12-01", "2019-12-31") + """,
 ms_ranked AS (
@@ -800,6 +814,18 @@ hits AS (
 SELECT c.qrcode, c.y AS year, c.m AS month, c.admitted, c.surviving, h.milestone_day
 FROM counts c LEFT JOIN hits h ON h.qrcode = c.qrcode AND h.y = c.y AND h.m = c.m"""
 
+QR_MONTH_APPLICATIONS = (
+    "WITH RECURSIVE " + APPLICATION_CASCADE_CTE + "," + ACTIVE_BANKS_CTE + QUALIFICATION_CTE + "," + DETAIL_CHAIN_CTE
+    + ",\napps AS (\n" + DETAIL_APPLICATION_COLUMNS + DETAIL_APPLICATION_FROM + """
+)
+SELECT q.qrcode, q.year, q.month, q.qualified, a.task_id, a.bank_name, a.customer_name, a.id_card, a.mobile,
+       a.marketing_manager, a.handling_manager, a.source_channel, a.qr_label, a.qr_name, a.product_name,
+       a.apply_date, a.m_state, a.rec_amount
+FROM qualification q LEFT JOIN apps a
+  ON a.bank_name = q.bank_name AND a.qrcode = q.qrcode AND a.qr_name = q.qr_name AND a.qr_label = q.qr_label
+ AND a.year = q.year AND a.month = q.month"""
+)
+
 # Report name -> reference statement.
 REFERENCE_SQL = {
     "admitted_tasks": ADMITTED_TASKS,
@@ -853,4 +879,5 @@ REFERENCE_SQL = {
     "decoded_filing_phones": DECODED_FILING_PHONES,
     "burst_episodes": BURST_EPISODES,
     "qr_code_month_funnel": QR_CODE_MONTH_FUNNEL,
+    "qr_month_applications": QR_MONTH_APPLICATIONS,
 }
