@@ -130,3 +130,23 @@ def test_activity_funnel_agrees_with_daily_counts(spark, data_dir):
         want = {(r.manager_id, r.day): r[metric] for r in df.collect()}
         got = {k: getattr(v, column) for k, v in funnel.items() if getattr(v, column)}
         assert got == want, column
+
+
+def test_rule_rejection_summary_recounts_the_audits(spark, data_dir):
+    from campaignlens.plans import audits
+
+    tables = CampaignTables(spark, f"{data_dir}/odd")
+    want = {}
+    for report, build in audits.AUDITS.items():
+        rules = audits.AUDIT_RULES[report]
+        for row in build(tables, DEFAULT).collect():
+            invalid = not all(row[r] is True for r in rules)
+            for rule in rules:
+                key = (report, row.bank_name, rule)
+                rows, failing, inv = want.get(key, (0, 0, 0))
+                want[key] = (rows + 1, failing + (row[rule] is not True), inv + invalid)
+    got = {
+        (r.report, r.bank_name, r.rule): (r.rows, r.failing, r.invalid)
+        for r in audits.rule_rejection_summary(tables).collect()
+    }
+    assert got == want and want
