@@ -131,11 +131,6 @@ def survey_gate_summary(tables: CampaignTables, config: CampaignConfig = DEFAULT
     )
 
 
-FINISHED_COLUMNS = [
-    "task_id", "research_apply_id", "bank_name", "customer_name", "id_card", "mobile", "loan_apply_id",
-    "product_name", "marketing_manager", "handling_manager", "completion", "minutes", "finished_at", "status",
-]
-
 
 def finished_surveys(tables: CampaignTables, config: CampaignConfig = DEFAULT) -> DataFrame:
     """Surveys completed or rejected in the window at active village banks, with product,
