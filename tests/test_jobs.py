@@ -85,3 +85,16 @@ def test_export_round_trips_display_headers(spark, tables):
     parquet = batch.export_with_display_headers(audit, "filing_audit", out, fmt="parquet")
     rejected = parquet.where(F.col(display.FILING_HEADERS["season_ok"])).count()
     assert rejected == audit.where(~F.col("season_ok")).count()
+
+
+def test_csv_export_keeps_spaces_and_symbols(spark):
+    out = tempfile.mkdtemp(prefix="export-text-")
+    # Made-up names for the test: padded with ASCII and full-width spaces, with symbols.
+    rows = [(" 村镇银行 ", "  王五", "acc 1 ", 1.5), ("银行（测试）%/", "李四　", None, 0.0)]
+    df = spark.createDataFrame(rows, "bank_name string, manager_name string, account string, points double")
+    stored = batch.export_with_display_headers(df, "manager_totals", out, fmt="csv")
+    headers = display.REPORT_HEADERS["manager_totals"]
+    got = sorted(
+        (r[headers["bank_name"]], r[headers["manager_name"]], r[headers["account"]]) for r in stored.collect()
+    )
+    assert got == sorted((b, m, a) for b, m, a, _ in rows)
