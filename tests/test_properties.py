@@ -76,3 +76,23 @@ def test_bursts_equal_direct_walk(spark, rows):
     out = burst_flags(df, ["c"], "s", "id", 180)
     got = {r.id: (r.prev_gap_seconds, r.burst_ok) for r in out.collect()}
     assert got == walk_bursts(rows, 180)
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    rows=st.lists(st.tuples(keys, st.one_of(st.none(), st.integers(0, 5))), min_size=1, max_size=40),
+    n=st.integers(1, 4),
+)
+def test_first_and_nth_rows_equal_sorting(spark, rows, n):
+    from campaignlens.operators.firsts import first_ids, nth_in_group
+
+    data = [(i, k, t) for i, (k, t) in enumerate(rows, start=1)]
+    df = spark.createDataFrame(data, "id long, k string, t long").repartition(3)
+    groups = {}
+    for i, k, t in data:
+        groups.setdefault(k, []).append((t is None, t if t is not None else 0, i))
+    for members in groups.values():
+        members.sort()
+    assert {r.id for r in first_ids(df, ["k"], ["t"], "id").collect()} == {m[0][2] for m in groups.values()}
+    nth = {r.id for r in nth_in_group(df, ["k"], ["t", "id"], n).collect()}
+    assert nth == {m[n - 1][2] for m in groups.values() if len(m) >= n}
