@@ -2,11 +2,14 @@
 
 Records are linked when they share a value (a phone, a national id). Instead of
 emitting every pair of records that share a value, each value is a hub node of a
-bipartite graph, so the edges are one per (record, value). Labels then propagate by
-minimum: each value takes the smallest label of its records, each record the
-smallest label of its values, until nothing changes. Both steps are grouped minimums
-(partially aggregated before the shuffle, so a value shared by millions of records is
-reduced map-side); each round's labels are checkpointed to cut the lineage.
+bipartite graph, so the edges are one per (record, value).
+
+Every round offers each record, and the record that its label names, the smallest label
+found at the record's values; then every label is replaced by its label's own label
+(pointer jumping), which doubles the distance a label travels, so a long chain needs few
+rounds. All reductions are grouped minimums, partially aggregated before the shuffle, and
+the minimum per value is checkpointed before it is joined back, so adaptive execution can
+split the join when one value is shared by very many records.
 """
 
 from __future__ import annotations
@@ -16,33 +19,41 @@ from pyspark.sql import functions as F
 
 
 def connected_components(
-    nodes: DataFrame, edges: DataFrame, node_col: str = "node", value_col: str = "value", max_rounds: int = 100
+    nodes: DataFrame | None, edges: DataFrame, node_col: str = "node", value_col: str = "value"
 ) -> DataFrame:
     """Label every node with the smallest node id of its component.
 
     ``nodes`` has ``node_col``; ``edges`` has ``node_col`` and ``value_col`` (non-null).
-    Returns ``node_col``, ``component``. Needs ``spark.checkpoint.dir`` to be set.
+    Without ``nodes``, only nodes that have an edge are returned. Runs until no label
+    changes, however long the chains are. Returns ``node_col``, ``component``. Needs
+    ``spark.checkpoint.dir`` to be set.
     """
-    edges = edges.select(node_col, value_col).distinct().checkpoint()
-    labels = nodes.select(node_col, F.col(node_col).alias("component")).checkpoint()
-    for _ in range(max_rounds):
-        by_value = (
-            edges.join(labels, node_col)
-            .groupBy(value_col)
-            .agg(F.min("component").alias("_vlabel"))
+    edges = edges.select(F.col(node_col).alias("node"), F.col(value_col).alias("value")).distinct().checkpoint()
+    labels = edges.groupBy("node").agg(F.min("node").alias("component")).checkpoint()
+    changed = True
+    while changed:
+        linked = edges.join(labels, "node")
+        by_value = linked.groupBy("value").agg(F.min("component").alias("offer")).checkpoint()
+        offers = (
+            linked.join(by_value, "value")
+            .where(F.col("offer") < F.col("component"))
+            .select(F.explode(F.array("node", "component")).alias("node"), "offer")
+            .groupBy("node")
+            .agg(F.min("offer").alias("offer"))
         )
-        by_node = edges.join(by_value, value_col).groupBy(node_col).agg(F.min("_vlabel").alias("_nlabel"))
-        updated = (
-            labels.join(by_node, node_col, "left")
-            .select(
-                node_col,
-                F.least(F.col("component"), F.coalesce(F.col("_nlabel"), F.col("component"))).alias("component"),
-                (F.col("_nlabel") < F.col("component")).alias("_changed"),
-            )
+        # least() ignores nulls, so a node without an offer keeps its label.
+        hooked = (
+            labels.join(offers, "node", "left")
+            .select("node", F.col("component").alias("before"), F.least("component", "offer").alias("component"))
             .checkpoint()
         )
-        changed = updated.where("_changed").limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
+        changed = not hooked.where(F.col("component") != F.col("before")).isEmpty()
+        if changed:
+            parents = hooked.select(F.col("node").alias("component"), F.col("component").alias("parent"))
+            labels = hooked.join(parents, "component").select("node", F.col("parent").alias("component")).checkpoint()
+    labels = labels.select(F.col("node").alias(node_col), "component")
+    if nodes is None:
+        return labels
+    return nodes.select(node_col).join(labels, node_col, "left").select(
+        node_col, F.coalesce("component", node_col).alias("component")
+    )
