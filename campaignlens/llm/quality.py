@@ -55,14 +55,20 @@ class Logistic:
 
     @classmethod
     def fit(cls, x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> Logistic:
-        mean, scale = x.mean(axis=0), x.std(axis=0) + 1e-3
-        z = np.column_stack(((x - mean) / scale, np.ones(len(x))))
-        weight, penalty = np.zeros(z.shape[1]), np.full(z.shape[1], ridge)
+        """Fit in slices of rows, so that no second copy of ``x`` is ever in memory."""
+        mean, scale = x.mean(axis=0, dtype=float), x.std(axis=0, dtype=float) + 1e-3
+        size = x.shape[1] + 1
+        weight, penalty = np.zeros(size), np.full(size, ridge)
         penalty[-1] = 1e-6
         for _ in range(15):
-            p = 1 / (1 + np.exp(-np.clip(z @ weight, -30, 30)))
-            slope = z.T @ (p - y) + penalty * weight
-            step = np.linalg.solve((z * (p * (1 - p) + 1e-6)[:, None]).T @ z + np.diag(penalty), slope)
+            slope, curve = penalty * weight, np.diag(penalty)
+            for at in range(0, len(x), 2048):
+                part = x[at : at + 2048]
+                z = np.column_stack(((part - mean) / scale, np.ones(len(part))))
+                p = 1 / (1 + np.exp(-np.clip(z @ weight, -30, 30)))
+                slope += z.T @ (p - y[at : at + 2048])
+                curve += (z * (p * (1 - p) + 1e-6)[:, None]).T @ z
+            step = np.linalg.solve(curve, slope)
             weight -= step
             if np.abs(step).max() < 1e-6:
                 break
@@ -167,13 +173,17 @@ def classify_quality(
     spark = docs.sparkSession
     ids = spark.createDataFrame([(i,) for i in quality], "doc_id long")
     found = rows.join(F.broadcast(ids), "doc_id", "left_semi").select(rows.columns)
-    found = found.mapInArrow(sample, "doc_id long, text binary, page binary").toArrow().sort_by([("doc_id", "ascending")])
-    known = np.array([quality[i] if quality[i] is not None else -1 for i in found["doc_id"].to_pylist()])
-    matrices = [np.stack([np.frombuffer(b, np.float32) for b in found[c].to_pylist()]).astype(float) for c in ("text", "page")] if len(known) else []
+    matrices = [np.zeros((len(quality), size), np.float32) for size in (len(text_features(b"")), META_BUCKETS + 2)]
+    known = np.full(len(quality), -2)
+    places = {doc_id: at for at, doc_id in enumerate(quality)}
+    for doc_id, *views in found.mapInArrow(sample, "doc_id long, text binary, page binary").toLocalIterator():
+        known[places[doc_id]] = -1 if quality[doc_id] is None else quality[doc_id]
+        for matrix, view in zip(matrices, views):
+            matrix[places[doc_id]] = np.frombuffer(view, np.float32)
     if not {0, 1} <= set(known.tolist()):
         one = F.lit(1.0)
         return rows.select("doc_id", one.alias("text_score"), one.alias("page_score"), one.alias("score"), F.lit(True).alias("kept"))
-    model = co_train([m[known >= 0] for m in matrices], known[known >= 0].astype(float), [m[known < 0] for m in matrices], rounds)
+    model = co_train([m[known >= 0] for m in matrices], known[known >= 0].astype(float), [m[known == -1] for m in matrices], rounds)
     shared = spark.sparkContext.broadcast(model)
 
     def score(batches):
