@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campaignlens.llm import bpe, exact_dedup, mixing, near_dedup, quality, storage, token_store
+from campaignlens.llm import bpe, exact_dedup, line_dedup, mixing, near_dedup, personal_data, quality, storage, token_store, topk_search
 
 
 def tokenizer_path() -> str:
@@ -54,3 +54,18 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """Quality of every document by both views of the co-trained classifier, and whether it stays."""
     docs, labels = (spark.read.parquet(f"{root}/{table}.parquet") for table in ("documents", "labels"))
     return quality.classify_quality(docs, labels)
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five best inner products of every fiftieth embedding with all others."""
+    return topk_search.top_k(spark.read.parquet(f"{root}/embeddings.parquet"), F.col("vec_id") % 50 == 0)
+
+
+def site_boilerplate(spark: SparkSession, root: str) -> DataFrame:
+    """Text of all web pages without the lines that their site repeats."""
+    return line_dedup.drop_site_boilerplate(spark.read.parquet(f"{root}/pages.parquet"))
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data found in every document: counts per kind and all spans."""
+    return personal_data.find_personal_data(spark.read.parquet(f"{root}/documents.parquet"))
