@@ -15,7 +15,7 @@ from collections.abc import Iterable
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campaignlens.config import DEFAULT, CampaignConfig
@@ -74,6 +74,22 @@ def audit_job(tables: CampaignTables, out_root: str, config: CampaignConfig = DE
     )
 
 
+def split_report(
+    tables: CampaignTables, out_root: str, report: str, rows: DataFrame, holds: Column, parts: tuple[str, str],
+    config: CampaignConfig = DEFAULT,
+) -> DataFrame:
+    """Write a report whole and split by ``holds`` (under the names of ``parts``) as one
+    bundle stamped with the window end; return its rows as stored."""
+    version = sinks.new_version()
+    sinks.write_version(rows, out_root, report, config.window_end, version)
+    written = sinks.read_version(tables.spark, out_root, report, config.window_end, version)
+    holds = F.coalesce(holds, F.lit(False))
+    for part, condition in zip(parts, (holds, ~holds)):
+        sinks.write_version(written.where(condition), out_root, f"{report}_{part}", config.window_end, version)
+    sinks.commit(tables.spark, out_root, config.window_end, version, [report, *(f"{report}_{p}" for p in parts)])
+    return written
+
+
 def _weekly_outputs(tables: CampaignTables, config: CampaignConfig, out_root: str, run: str = "") -> list[str]:
     spark = tables.spark
     version = sinks.new_version()
@@ -196,10 +212,6 @@ def _all_window_outputs(
     tagged_card = scorecards.daily_scorecard(tables, config).select("*", window_ends_of("day", windows).alias("window_end"))
     sinks.write_version(tagged_card, out_root, "weekly_scorecard", None, version, as_of_col="window_end", drop_as_of_col=True)
     card = sinks.read_version_dates(spark, out_root, "weekly_scorecard", version).withColumnRenamed("as_of", "window_end")
-    in_any = None
-    for start, end in windows:
-        c = F.col("_day").between(F.lit(start), F.lit(end))
-        in_any = c if in_any is None else in_any | c
     outputs = {
         "manager_totals": leaderboards.manager_totals(tables, config, card, ends),
         "manager_leaderboard": leaderboards.manager_leaderboard(tables, config, card, ends),
@@ -207,9 +219,11 @@ def _all_window_outputs(
         "valid_filing_detail": details.filing_detail_rows(tables, config)
         .withColumn("window_end", window_ends_of("c_day", windows))
         .drop("c_day"),
-        "valid_survey_detail": details.survey_detail_rows(tables, config)
-        .withColumn("window_end", window_ends_of("finish_day", windows))
-        .drop("finish_day"),
+        "valid_survey_detail": details.survey_detail_rows(
+            tables,
+            config.with_window(min(start for start, _ in windows).isoformat(), max(ends).isoformat()),
+            window_end=lambda day: window_ends_of(day, windows),
+        ).drop("finish_day"),
         "valid_application_detail": details.valid_base_applications(tables, config).withColumn(
             "window_end", window_ends_of("apply_date", windows)
         ),

@@ -12,10 +12,10 @@ Plan (three shuffles, all JVM-side, no Python):
    distinct times on the map side.
 2. ``groupBy(key)`` collects the sorted distinct times and folds them with
    ``aggregate`` into the anchor list. The array is bounded by the distinct times of
-   one key: at date grain by the number of days in the data. Where a key can hold
-   very many distinct times (second grain), ``max_times_per_key`` bounds the arrays:
-   keys above it get their anchors by frontier rounds instead (a grouped minimum per
-   round, as many rounds as anchors, at most the data's span over the gap plus one).
+   one key: at date grain by the number of days in the data. At second grain nothing
+   bounds it, so with ``in_rounds`` no times are collected at all: each round finds the
+   next anchor of every key with a grouped minimum, and there are at most as many rounds
+   as the data's span holds gaps, plus one.
 3. The verdicts come back to the rows either by a semi-join on the row id (filter
    mode: unique key, no skew) or by a join on ``(key, time)`` (flag mode, which also
    needs the day gap; skew is bounded by the rows of one key on one time).
@@ -73,7 +73,7 @@ def _fold_facts(per_time: DataFrame, keys: Sequence[str], gap: int) -> DataFrame
 
 
 def _frontier_facts(per_time: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:
-    """Anchor facts per (key, time) for keys with very many distinct times.
+    """Anchor facts per (key, time), however many distinct times a key has.
 
     Each round takes, per key, the smallest time at least ``gap`` after the key's last
     anchor: a join with one row per key and a grouped minimum (partially aggregated),
@@ -98,11 +98,14 @@ def _frontier_facts(per_time: DataFrame, keys: Sequence[str], gap: int) -> DataF
     for f in found[1:]:
         union = union.unionByName(f)
     anchors = union.groupBy(*keys).agg(F.array_sort(F.collect_list("_a")).alias("_anchors"))
-    return per_time.join(anchors, list(keys)).select(
+    return per_time.join(anchors, list(keys), "left").select(
         *keys,
         "_tk",
         "_first_id",
-        ((F.col("_tk") != NULL_TIME) & F.array_contains("_anchors", F.col("_tk"))).alias("_is_anchor"),
+        # A null time is a first row only where the key has no other time.
+        F.when(F.col("_tk") == NULL_TIME, F.col("_anchors").isNull())
+        .otherwise(F.array_contains("_anchors", F.col("_tk")))
+        .alias("_is_anchor"),
         F.expr("array_max(filter(_anchors, a -> a < _tk))").alias("_prev_anchor"),
         F.expr("array_max(filter(_anchors, a -> a <= _tk))").alias("_anchor_le"),
     )
@@ -110,11 +113,10 @@ def _frontier_facts(per_time: DataFrame, keys: Sequence[str], gap: int) -> DataF
 
 def _anchor_groups(
     rows: DataFrame, keys: Sequence[str], ties: Sequence[str], id_col: str, gap: int,
-    max_times_per_key: int | None = None,
+    in_rounds: bool = False,
 ) -> DataFrame:
     """One row per (key, distinct time) with the first row id of its ties and its anchor
-    facts. Keys with more than ``max_times_per_key`` distinct times (when given) take
-    the frontier path instead of the fold, so the fold's arrays stay bounded."""
+    facts."""
     per_time = rows.where(_keys_present(keys)).groupBy(*keys, "_tk")
     if ties:
         first = F.min(F.struct(nulls_last_struct(ties).alias("o"), F.col(id_col).alias("id")))
@@ -122,16 +124,7 @@ def _anchor_groups(
     else:
         # Ties broken by id alone: a plain minimum, which hash-aggregates.
         per_time = per_time.agg(F.min(id_col).alias("_first_id"))
-    if max_times_per_key is None:
-        return _fold_facts(per_time, keys, gap)
-    per_time = per_time.checkpoint()
-    sizes = per_time.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    sized = per_time.join(sizes, list(keys))
-    small = _fold_facts(sized.where(F.col("_n") <= max_times_per_key).drop("_n"), keys, gap)
-    hot = sized.where(F.col("_n") > max_times_per_key).drop("_n")
-    if hot.isEmpty():
-        return small
-    return small.unionByName(_frontier_facts(hot, keys, gap))
+    return _frontier_facts(per_time.checkpoint(), keys, gap) if in_rounds else _fold_facts(per_time, keys, gap)
 
 
 def cooldown_flags(
@@ -144,7 +137,7 @@ def cooldown_flags(
     units_per_day: int,
     keep_col: str,
     gap_col: str,
-    max_times_per_key: int | None = None,
+    in_rounds: bool = False,
 ) -> DataFrame:
     """Add the cooldown verdict and the whole-day gap from the anchor in force.
 
@@ -154,7 +147,7 @@ def cooldown_flags(
     the key's first row; its gap is null, as is the gap of the key's first row.
     """
     rows = _with_time(df, time)
-    groups = _anchor_groups(rows, keys, ties, id_col, gap, max_times_per_key)
+    groups = _anchor_groups(rows, keys, ties, id_col, gap, in_rounds)
     joined = rows.join(groups, on=[*keys, "_tk"], how="left")
     is_first_of_time = F.col(id_col) == F.col("_first_id")
     anchor = F.when(is_first_of_time, F.col("_prev_anchor")).otherwise(F.col("_anchor_le"))
@@ -168,12 +161,12 @@ def cooldown_flags(
 
 def cooldown_keep(
     df: DataFrame, keys: Sequence[str], time: Column, ties: Sequence[str], id_col: str, gap: int,
-    max_times_per_key: int | None = None,
+    in_rounds: bool = False,
 ) -> DataFrame:
     """Only the rows the cooldown keeps; rows with a null key column leave."""
     rows = _with_time(df, time)
     kept_ids = (
-        _anchor_groups(rows, keys, ties, id_col, gap, max_times_per_key)
+        _anchor_groups(rows, keys, ties, id_col, gap, in_rounds)
         .where("_is_anchor")
         .select(F.col("_first_id").alias(id_col))
     )
@@ -187,26 +180,11 @@ def cooldown_cascade(
     ties: Sequence[str],
     id_col: str,
     gap: int,
-    max_times_per_key: int | None = None,
+    in_rounds: bool = False,
 ) -> DataFrame:
     """Apply the cooldown per key set in turn, each pass on the previous pass's survivors."""
     out = df
     for keys in key_sets:
-        out = cooldown_keep(out, keys, time, ties, id_col, gap, max_times_per_key)
+        out = cooldown_keep(out, keys, time, ties, id_col, gap, in_rounds)
     return out
 
-
-def busiest_key_times(df: DataFrame, key_sets: Sequence[Sequence[str]], time: Column) -> int:
-    """The largest number of distinct times of one key, over several key sets (one small
-    job). Callers compare it with a bound to decide whether any key needs the frontier
-    path; a cascade's later passes see subsets, so checking the input covers them."""
-    rows = df.select(*{k for keys in key_sets for k in keys}, time.cast("bigint").alias("_tk"))
-    maxima = []
-    for keys in key_sets:
-        per_key = rows.where(_keys_present(keys)).groupBy(*keys).agg(F.count_distinct("_tk").alias("_n"))
-        maxima.append(per_key.agg(F.max("_n").alias("_m")))
-    out = maxima[0]
-    for m in maxima[1:]:
-        out = out.unionByName(m)
-    busiest = out.agg(F.max("_m")).first()[0]
-    return int(busiest or 0)

@@ -72,6 +72,24 @@ def manager_totals(
     )
 
 
+def with_rank(df: DataFrame, by: list[str], value: str, name: str) -> DataFrame:
+    """Add the competition rank (1, 1, 3) of ``value``, highest first, among rows equal in ``by``.
+
+    Rows are counted per distinct value first; only those few counts are put in order, so no
+    task sorts the rows themselves."""
+    counts = df.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_rows"))
+    above = Window.partitionBy(*by).orderBy(F.desc(value)).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = counts.select(
+        *[F.col(c).alias(f"_{c}") for c in by],
+        F.col(value).alias("_value"),
+        (F.coalesce(F.sum("_rows").over(above), F.lit(0)) + 1).cast("int").alias(name),
+    )
+    same = F.col(value).eqNullSafe(F.col("_value"))
+    for c in by:
+        same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
+    return df.join(ranks, same).drop("_value", *[f"_{c}" for c in by])
+
+
 def manager_leaderboard(
     tables: CampaignTables,
     config: CampaignConfig = DEFAULT,
@@ -81,16 +99,16 @@ def manager_leaderboard(
     """Roster totals with competition ranks (1, 1, 3) overall and within the bank."""
     totals = manager_totals(tables, config, scorecard, window_ends)
     by = ["window_end"] if window_ends is not None else []
-    overall = Window.partitionBy(*by).orderBy(F.desc("points"))
-    in_bank = Window.partitionBy(*by, "bank_name").orderBy(F.desc("points"))
+    totals = with_rank(totals, by, "points", "overall_rank")
+    totals = with_rank(totals, [*by, "bank_name"], "points", "rank_in_bank")
     return totals.select(
         *by,
         "bank_name",
         "manager_name",
         "account",
         "points",
-        F.rank().over(overall).alias("overall_rank"),
-        F.rank().over(in_bank).alias("rank_in_bank"),
+        "overall_rank",
+        "rank_in_bank",
         *METRICS,
     )
 

@@ -65,32 +65,14 @@ def data_quality_report(tables: CampaignTables, config: CampaignConfig = DEFAULT
 
 
 def approx_distinct_applicants_by_bank_month(
-    tables: CampaignTables, config: CampaignConfig = DEFAULT, rsd: float = 0.005, exact_below: int = 10_000
+    tables: CampaignTables, config: CampaignConfig = DEFAULT, lg_registers: int = 14
 ) -> DataFrame:
-    """Distinct applicants per bank and month of admitted applications, approximate where
-    it is cheap to be and exact where a sketch could miss.
+    """Approximate distinct applicants per bank and month of admitted applications.
 
-    Every group gets a mergeable HyperLogLog++ estimate (relative standard deviation
-    ``rsd``, partially aggregated per map task). Small counts are where a sketch's
-    register collisions show as whole-number errors, so groups estimated below
-    ``exact_below`` are recounted exactly from their own rows (bounded work); above it
-    the estimate's error is far inside 5%."""
-    rows = admitted_tasks(tables, config).select(
-        "bank_id", F.year("apply_date").alias("year"), F.month("apply_date").alias("month"), "customer_id"
-    )
-    keys = ["bank_id", "year", "month"]
-    estimates = rows.groupBy(*keys).agg(F.approx_count_distinct("customer_id", rsd).alias("_estimate"))
-    small = estimates.where(F.col("_estimate") < exact_below).select(*keys)
-    exact = (
-        rows.join(small, keys, "left_semi")
-        .where(F.col("customer_id").isNotNull())
-        .groupBy(*keys)
-        .agg(F.count_distinct("customer_id").alias("_exact"))
-    )
-    return estimates.join(exact, keys, "left").select(
-        *keys,
-        F.when(F.col("_estimate") < exact_below, F.coalesce(F.col("_exact"), F.lit(0)))
-        .otherwise(F.col("_estimate"))
-        .cast("double")
-        .alias("applicants"),
+    Every group is one mergeable HyperLogLog sketch, partially aggregated per map task. The
+    sketch keeps small groups as a list of hashes, so its estimate is exact for them, and
+    has a standard error of about 0.8% with 2**14 registers."""
+    rows = admitted_tasks(tables, config)
+    return rows.groupBy("bank_id", F.year("apply_date").alias("year"), F.month("apply_date").alias("month")).agg(
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_registers)), F.lit(0)).cast("double").alias("applicants")
     )

@@ -9,19 +9,18 @@ survey that fails a gate still used up its cooldown slot.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campaignlens.config import DEFAULT, CampaignConfig
 from campaignlens.functions import columns as C
-from campaignlens.operators.cooldown import busiest_key_times, cooldown_cascade, cooldown_flags
+from campaignlens.operators.cooldown import cooldown_cascade, cooldown_flags
 from campaignlens.plans.base import _admitted_base, active_banks, manager_names, survey_completion
 from campaignlens.sources.tables import CampaignTables, distinct_by_id
 
 DAY_SECONDS = 86_400
-# Distinct finish seconds of one person at one bank above which the cooldown takes the
-# frontier path instead of folding the key's times in one array.
-MAX_TIMES_PER_KEY = 100_000
 PHONE_KEY = ("mobile", "bank_id")
 ID_KEY = ("id_card", "bank_id")
 
@@ -35,25 +34,6 @@ def survey_seconds() -> Column:
     return C.whole_seconds_between("research_apply_time", "research_over_time")
 
 
-def _times_bound(tables: CampaignTables, config: CampaignConfig) -> int | None:
-    """The fold bound for the survey cooldown, or None when no key comes near it (checked
-    once per table set, so the common case plans no extra work)."""
-
-    def check():
-        # A superset of the cooldown's rows (no admission, bank or applicant filters and
-        # no completion join) can only overstate the busiest key, so the check stays
-        # conservative while costing one join.
-        started = tables.tasks.where(
-            (F.col("research_apply_time") >= F.lit(config.campaign_start)) & F.col("research_over_time").isNotNull()
-        ).select("customer_id", "bank_id", "research_over_time")
-        identity = tables.applicants.select(F.col("id").alias("customer_id"), "mobile", "id_card")
-        rows = started.join(identity, "customer_id")
-        busiest = busiest_key_times(rows, [PHONE_KEY, ID_KEY], _finish_seconds())
-        return MAX_TIMES_PER_KEY if busiest > MAX_TIMES_PER_KEY else None
-
-    return tables.remember(("survey_times_bound", config.rules_key), check)
-
-
 def survey_rows(tables: CampaignTables, config: CampaignConfig = DEFAULT) -> DataFrame:
     """Admitted tasks whose survey started from the campaign start (manager may be null)."""
     return _admitted_base(tables, config).where(F.col("research_apply_time") >= F.lit(config.campaign_start))
@@ -64,11 +44,11 @@ def survey_gap_rows(tables: CampaignTables, config: CampaignConfig = DEFAULT) ->
         gap = config.cooldown_days * DAY_SECONDS
         flagged = cooldown_flags(
             survey_rows(tables, config), PHONE_KEY, _finish_seconds(), [], "task_id", gap, DAY_SECONDS,
-            "phone_keep", "phone_gap_days", _times_bound(tables, config),
+            "phone_keep", "phone_gap_days", in_rounds=True,
         )
         return cooldown_flags(
             flagged, ID_KEY, _finish_seconds(), [], "task_id", gap, DAY_SECONDS, "id_keep", "id_gap_days",
-            _times_bound(tables, config),
+            in_rounds=True,
         )
 
     return tables.remember(("survey_gaps", config.rules_key), build)
@@ -86,7 +66,7 @@ def survey_survivors(tables: CampaignTables, config: CampaignConfig = DEFAULT) -
     def build():
         kept = cooldown_cascade(
             survey_rows(tables, config), [PHONE_KEY, ID_KEY], _finish_seconds(), [], "task_id",
-            config.cooldown_days * DAY_SECONDS, _times_bound(tables, config),
+            config.cooldown_days * DAY_SECONDS, in_rounds=True,
         )
         seconds = survey_seconds()
         return kept.withColumns(
@@ -139,6 +119,9 @@ def finished_surveys(tables: CampaignTables, config: CampaignConfig = DEFAULT) -
     finished = C.cut_to_seconds("research_over_time")
     tasks = tables.tasks.where(
         F.col("research_status").isin(*config.finished_statuses)
+        # The plain range reaches the scan; the day decides.
+        & (F.col("research_over_time") >= F.lit(config.window_start))
+        & (F.col("research_over_time") < F.lit(config.window_end + dt.timedelta(days=1)))
         & F.to_date(finished).between(F.lit(config.window_start), F.lit(config.window_end))
     ).join(active_banks(tables, config), "bank_id")
     applicants = tables.applicants.select(F.col("id").alias("customer_id"), "id_card", "mobile")

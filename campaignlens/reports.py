@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from campaignlens.config import DEFAULT
 from campaignlens.jobs import batch
@@ -55,6 +56,21 @@ def _stream_source(root: str, table: str) -> str:
     return f"{root}/{table}.parque[t]"
 
 
+def _audit(spark: SparkSession, root: str, report: str) -> DataFrame:
+    """Write an audit list with its valid and invalid rows apart, and return the whole list."""
+    tables, passes = _t(spark, root), audits.all_rules_pass(audits.AUDIT_RULES[report])
+    rows = audits.AUDITS[report](tables)
+    return batch.split_report(tables, _out(spark, "audits"), report, rows, passes, ("valid", "invalid"))
+
+
+def _qr_months(spark: SparkSession, root: str, report: str) -> DataFrame:
+    """Write a QR-month report with qualified and unqualified months apart, and return it whole."""
+    tables = _t(spark, root)
+    rows = getattr(details, report)(tables)
+    parts = ("qualified", "unqualified")
+    return batch.split_report(tables, _out(spark, "qr_months"), report, rows, F.col("qualified"), parts)
+
+
 # Base populations and lookups.
 def admitted_tasks(spark: SparkSession, root: str) -> DataFrame:
     return base.admitted_tasks(_t(spark, root))
@@ -111,15 +127,15 @@ def cooldown_rule_comparison(spark: SparkSession, root: str) -> DataFrame:
 
 # Audit lists.
 def application_audit(spark: SparkSession, root: str) -> DataFrame:
-    return audits.application_audit(_t(spark, root))
+    return _audit(spark, root, "application_audit")
 
 
 def survey_audit(spark: SparkSession, root: str) -> DataFrame:
-    return audits.survey_audit(_t(spark, root))
+    return _audit(spark, root, "survey_audit")
 
 
 def filing_audit(spark: SparkSession, root: str) -> DataFrame:
-    return audits.filing_audit(_t(spark, root))
+    return _audit(spark, root, "filing_audit")
 
 
 def rule_rejection_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -218,11 +234,11 @@ def valid_application_detail(spark: SparkSession, root: str) -> DataFrame:
 
 
 def qr_month_qualification(spark: SparkSession, root: str) -> DataFrame:
-    return details.qr_month_qualification(_t(spark, root))
+    return _qr_months(spark, root, "qr_month_qualification")
 
 
 def qr_month_applications(spark: SparkSession, root: str) -> DataFrame:
-    return details.qr_month_applications(_t(spark, root))
+    return _qr_months(spark, root, "qr_month_applications")
 
 
 def qr_code_month_funnel(spark: SparkSession, root: str) -> DataFrame:
@@ -307,10 +323,10 @@ def leaderboard_bundle_write(spark: SparkSession, root: str) -> DataFrame:
     return batch.leaderboard_bundle_write(_t(spark, root), _out(spark, "leaderboard_bundle"))
 
 
-def campaign_reports_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """A new refresh run over every campaign week (a restart of a stopped run passes the
-    same ``run`` to :func:`campaignlens.jobs.batch.campaign_reports_refresh`)."""
-    run = f"refresh-{uuid.uuid4().hex}"
+def campaign_reports_refresh(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
+    """A refresh over every campaign week. Give the name of a stopped ``run`` to redo only
+    the weeks it had not finished; without one, a new run begins."""
+    run = run or f"refresh-{uuid.uuid4().hex}"
     return batch.campaign_reports_refresh(_t(spark, root), _out(spark, "campaign_reports_refresh"), run=run)
 
 

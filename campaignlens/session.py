@@ -35,7 +35,9 @@ def shared_work_dir(spark: SparkSession) -> str:
     Jobs that cut lineage or keep state write below this folder, so the data survives
     the loss of any executor. It must be set by whoever runs the job.
     """
-    path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    # The setting itself, where there is one: Spark's own subfolder differs in every session,
+    # and a restarted job must find what it had stored.
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
     return path.rstrip("/")

@@ -3,9 +3,10 @@
 A report folder is never overwritten in place. Every write lands in a fresh
 ``<root>/<report>/as_of=<date>/version=<id>/`` folder and becomes visible only when a
 commit record naming all reports of the write is appended to ``<root>/_commits``.
-Readers take, per ``as_of``, the latest committed version. So:
+Readers take, per report and ``as_of``, the latest committed version. So:
 
-* a rerun for one date replaces that date only; other dates stay as they were;
+* a rerun for one date replaces that date only; other dates, and other reports of the
+  same date, stay as they were;
 * a job stopped midway leaves either the previous complete bundle or the new one,
   never a mix (uncommitted versions are invisible);
 * nothing is deleted: old versions stay on disk until a retention job removes them.
@@ -27,6 +28,18 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType, Tim
 from campaignlens.sources.display import with_display_headers
 
 COMMITS = "_commits"
+# Delimited text that reads back as written: surrounding spaces, quotes, backslashes and
+# line breaks survive, and a null (\N) differs from an empty text.
+CSV_OPTIONS = {
+    "header": "true",
+    "encoding": "UTF-8",
+    "multiLine": "true",
+    "quote": '"',
+    "escape": '"',
+    "nullValue": "\\N",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 COMMIT_SCHEMA = StructType(
     [
         StructField("as_of", DateType(), True),
@@ -88,13 +101,7 @@ def write_version(
         writer = out.write.mode("errorifexists").format(fmt)
         target = f"{root}/{report}/as_of={(as_of or EPOCH_DAY).isoformat()}/version={version}"
     if fmt == "csv":
-        # Names are matched as text, so surrounding spaces must survive the round trip.
-        writer = (
-            writer.option("header", True)
-            .option("encoding", "UTF-8")
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-        )
+        writer = writer.options(**CSV_OPTIONS, emptyValue='""')
     writer.save(target)
 
 
@@ -122,7 +129,7 @@ def _read_report(spark: SparkSession, root: str, report: str, fmt: str = "parque
     """Every written version of a report, or None when it has no data files yet."""
     reader = spark.read.format(fmt)
     if fmt == "csv":
-        reader = reader.option("header", True)
+        reader = reader.options(**CSV_OPTIONS, emptyValue="")
     try:
         stored = reader.option("basePath", f"{root}/{report}").load(f"{root}/{report}")
     except AnalysisException as exc:
@@ -164,25 +171,28 @@ def commits(spark: SparkSession, root: str) -> DataFrame:
     """All commit records under ``root`` (empty when nothing was committed yet)."""
     try:
         return spark.read.schema(COMMIT_SCHEMA).json(f"{root}/{COMMITS}")
-    except Exception:  # no commit folder yet
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):  # any other failure must not look like an empty store
+            raise
         return spark.createDataFrame([], COMMIT_SCHEMA)
 
 
 def latest_commits(spark: SparkSession, root: str) -> DataFrame:
-    """Per ``as_of``, the latest committed version."""
-    w = Window.partitionBy("as_of").orderBy(F.desc("committed_at"), F.desc("version"))
+    """Per ``as_of`` and report, the latest committed version."""
+    w = Window.partitionBy("as_of", "report").orderBy(F.desc("committed_at"), F.desc("version"))
     return (
         commits(spark, root)
+        .withColumn("report", F.explode(F.split("reports", ",")))
         .withColumn("_rn", F.row_number().over(w))
         .where("_rn = 1")
-        .select("as_of", "version", "reports", "run")
+        .select("as_of", "report", "version", "run")
     )
 
 
 def read_published(spark: SparkSession, root: str, report: str, fmt: str = "parquet") -> DataFrame | None:
     """The committed rows of one report, every ``as_of``, with an ``as_of`` column
     (None when the report has no data files at all)."""
-    latest = latest_commits(spark, root).where(F.array_contains(F.split("reports", ","), report))
+    latest = latest_commits(spark, root).where(F.col("report") == report)
     stored = _read_report(spark, root, report, fmt)
     if stored is None:
         return None
@@ -216,7 +226,7 @@ def stored_counts(spark: SparkSession, root: str, reports: list[str]) -> DataFra
             counts = counts.unionByName(per_date)
     present = (
         latest_commits(spark, root)
-        .select("as_of", F.explode(F.split("reports", ",")).alias("report"))
+        .select("as_of", "report")
         .where(F.col("report").isin(*reports))
     )
     return present.join(counts, ["as_of", "report"], "left").select(

@@ -182,18 +182,18 @@ def test_parse_id_text(spark):
     assert [r.x for r in df.select(C.parse_id_text("v").alias("x")).collect()] == [12, 12, None, None, None, None]
 
 
-@pytest.mark.parametrize("bound", [1, 2, 3, None])
-def test_frontier_path_equals_fold(spark, bound):
-    # Two keys: one with many times (takes the frontier path when the bound is small),
-    # one short key, plus ties and a null time.
+@pytest.mark.parametrize("in_rounds", [True, False])
+def test_rounds_equal_fold(spark, in_rounds):
+    # A key with many times, a short one and one with null times only; ties and a null time.
     days = [0, 0, 30, 99, 100, 150, 199, 200, 260, 300, 301, 450, None]
     many = day_rows(spark, days, "hot")
     few = day_rows(spark, [5, 200], "cold").withColumn("id", F.col("id") + 100)
-    df = many.unionByName(few)
+    untimed = day_rows(spark, [None, None], "untimed").withColumn("id", F.col("id") + 200)
+    df = many.unionByName(few).unionByName(untimed)
     t = F.unix_date("day")
-    flagged = cooldown_flags(df, ["k"], t, [], "id", 100, 1, "keep", "gap", max_times_per_key=bound)
+    flagged = cooldown_flags(df, ["k"], t, [], "id", 100, 1, "keep", "gap", in_rounds=in_rounds)
     got = {r.id: (r.keep, r.gap) for r in flagged.collect()}
     assert got == flags(spark, df)
-    kept = {r.id for r in cooldown_keep(df, ["k"], t, [], "id", 100, max_times_per_key=bound).collect()}
+    kept = {r.id for r in cooldown_keep(df, ["k"], t, [], "id", 100, in_rounds=in_rounds).collect()}
     assert kept == {i for i, (k, _) in got.items() if k}
-    assert kept == {1, 5, 8, 10, 12, 101, 102}
+    assert kept == {1, 5, 8, 10, 12, 101, 102, 201}
