@@ -37,8 +37,8 @@ class WordIds(dict):
 class WordwiseEncoder:
     """Encode whole texts through an encoder of short texts, with a memory of words."""
 
-    def __init__(self, encode: Callable[[str], Sequence[int]]):
-        self.bare, self.spaced = WordIds(encode), WordIds(encode, " ")
+    def __init__(self, encode: Callable[[str], Sequence[int]], limit: int = 400_000):
+        self.bare, self.spaced = WordIds(encode, limit=limit), WordIds(encode, " ", limit)
 
     def __call__(self, text: str) -> list[int]:
         ids: list[int] = []

@@ -44,7 +44,7 @@ class _Model:
     def __init__(self, lanes: int):
         guess = np.linspace(0.02, 0.9, 16)  # chance that a prediction of confidence 0 to 15 is right
         self.right = [np.tile(guess, lanes) for _ in range(2)]
-        self.seen = [np.zeros(lanes * SLOTS, np.int64) for _ in range(2)]  # id * 16 + confidence
+        self.seen = [np.zeros(lanes * SLOTS, np.int32) for _ in range(2)]  # id * 16 + confidence
         self.weight = [np.full(lanes, w) for w in (0.4, 0.3, 0.3)]
         self.last, self.before = np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)
         self.lane = np.arange(lanes)
@@ -60,7 +60,7 @@ class _Model:
         last, lane = self.last[:n], self.lane[:n]
         contexts = (last * 40503 >> 4, (last * 40503 + self.before[:n] * 60493) >> 3)
         self.slot = [lane * SLOTS + (c & (SLOTS - 1)) for c in contexts]
-        entry = [seen[slot] for seen, slot in zip(self.seen, self.slot)]
+        entry = [seen[slot].astype(np.int64) for seen, slot in zip(self.seen, self.slot)]
         self.ids = [e >> 4 for e in entry]
         self.trust = [e & 15 for e in entry]
         self.state = [lane * 16 + t for t in self.trust]
@@ -93,12 +93,11 @@ def encode_blocks(blocks: list[np.ndarray]) -> list[bytes]:
     order = sorted(range(len(blocks)), key=lambda i: -len(blocks[i]))
     lengths = np.array([len(blocks[i]) for i in order])
     lanes, steps = len(blocks), int(lengths[0]) if blocks else 0
-    ids = np.zeros((steps, lanes), np.int64)
+    ids = np.zeros((steps, lanes), np.int32)
     for lane, i in enumerate(order):
+        if blocks[i].min() < 0 or blocks[i].max() > MAX_ID:
+            raise ValueError(f"ids must be from 0 to {MAX_ID}")
         ids[: len(blocks[i]), lane] = blocks[i]
-    if ids.size and (ids.min() < 0 or ids.max() > MAX_ID):
-        raise ValueError(f"ids must be from 0 to {MAX_ID}")
-    classes = np.searchsorted(CLASS_FIRST, ids, side="right") - 1
     model = _Model(lanes)
     low, span = np.zeros(lanes, U), np.full(lanes, (1 << 48) - 1, U)
     # A choice emits at most one 16-bit digit; three choices an id and four digits at the end.
@@ -126,7 +125,8 @@ def encode_blocks(blocks: list[np.ndarray]) -> list[bytes]:
 
     for step in range(steps):
         n = int(np.searchsorted(-lengths, -step, side="left"))  # lanes with an id left
-        own, kind = ids[step, :n], classes[step, :n]
+        own = ids[step, :n].astype(np.int64)
+        kind = np.searchsorted(CLASS_FIRST, own, side="right") - 1
         two, one = model.predict(n)
         is_two = own == model.ids[1]
         is_one = ~is_two & (own == model.ids[0])
@@ -154,13 +154,13 @@ def decode_blocks(coded: list[bytes], lengths: list[int]) -> list[np.ndarray]:
     order = sorted(range(len(coded)), key=lambda i: -lengths[i])
     sizes = np.array([lengths[i] for i in order])
     lanes, steps = len(coded), int(sizes[0]) if coded else 0
-    digits = np.zeros((lanes, max(map(len, coded), default=0) // 2 + 4), U)
+    digits = np.zeros((lanes, max(map(len, coded), default=0) // 2 + 4), np.uint16)
     for lane, i in enumerate(order):
         digits[lane, : len(coded[i]) // 2] = np.frombuffer(coded[i], "<u2")
     model = _Model(lanes)
     span, used = np.full(lanes, (1 << 48) - 1, U), np.full(lanes, 3)
-    code = digits[:, 0] << U(32) | digits[:, 1] << U(16) | digits[:, 2]
-    ids = np.zeros((steps, lanes), np.int64)
+    code = digits[:, 0].astype(U) << U(32) | digits[:, 1].astype(U) << U(16) | digits[:, 2]
+    ids = np.zeros((steps, lanes), np.int32)
 
     def narrow(n, unit, start, size):
         code[:n] -= unit * start
@@ -196,7 +196,7 @@ def decode_blocks(coded: list[bytes], lengths: list[int]) -> list[np.ndarray]:
         kind = np.where(other, kind, np.searchsorted(CLASS_FIRST, own, side="right") - 1)
         ids[step, :n] = own
         model.update(n, own, kind)
-    decoded: list[np.ndarray] = [np.empty(0, np.int64)] * lanes
+    decoded: list[np.ndarray] = [np.empty(0, np.int32)] * lanes
     for lane, i in enumerate(order):
         decoded[i] = ids[: lengths[i], lane]
     return decoded

@@ -22,11 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campaignlens.llm.bpe import read_tokenizer
-from campaignlens.llm.pieces import WordwiseEncoder
+from campaignlens.llm.pieces import PIECE, WordIds, WordwiseEncoder
 from campaignlens.llm.range_coder import BLOCK_IDS, decode_blocks, encode_blocks
 from campaignlens.llm.storage import materialize
 
-LANES = 2048  # blocks coded side by side
+LANES = 1024  # blocks coded side by side
 ROW = pa.schema(
     {
         "shard": pa.int64(), "block": pa.int64(), "n_ids": pa.int64(), "first": pa.int64(), "doc_ids": pa.list_(pa.int64()),
@@ -46,7 +46,8 @@ def library_encoder(content: str):
     tokenizer.no_truncation()
     tokenizer.no_padding()
     special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-    wordwise = WordwiseEncoder(lambda text: tokenizer.encode(text, add_special_tokens=False).ids)
+    parts = WordIds(lambda piece: tokenizer.encode(piece, add_special_tokens=False).ids, limit=200_000)
+    wordwise = WordwiseEncoder(lambda text: [i for piece in PIECE.findall(text) for i in parts[piece]], limit=200_000)
 
     def encode(text: str) -> list[int]:
         if any(token in text for token in special):
@@ -73,7 +74,7 @@ class _Stream:
 
     def rows(self, last: bool = False) -> pa.RecordBatch:
         """All full blocks and, at the end, the rest."""
-        stream = np.concatenate(self.ids) if self.ids else np.empty(0, np.int64)
+        stream = np.concatenate(self.ids) if self.ids else np.empty(0, np.int32)
         end = len(stream) if last else len(stream) // BLOCK_IDS * BLOCK_IDS
         blocks = [stream[at : min(at + BLOCK_IDS, end)] for at in range(0, end, BLOCK_IDS)]
         rows, docs, k = [], self.docs, 0
@@ -112,7 +113,7 @@ def write_tokens(
         encode, stream = library_encoder(content.value), _Stream(TaskContext.get().partitionId())
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                stream.add(doc_id, np.array([*encode(text.as_py() or ""), end_id], np.int64))
+                stream.add(doc_id, np.array([*encode(text.as_py() or ""), end_id], np.int32))
                 if stream.waiting >= LANES * BLOCK_IDS:
                     yield stream.rows()
         yield stream.rows(last=True)
@@ -148,12 +149,12 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                 [
                     pa.array([row["shard"]] * count), pa.array(range(row["first"], row["first"] + count), pa.int64()),
                     pa.array(row["doc_ids"], pa.int64()), pa.array(row["block"] * BLOCK_IDS + starts),
-                    pa.array([ids[a:b] for a, b in zip(starts, ends)], pa.list_(pa.int64())),
+                    pa.array([ids[a:b] for a, b in zip(starts, ends)], pa.list_(pa.int32())),
                 ],
                 ["shard", "number", "doc_id", "at", "ids"],
             )
 
-    return spark.read.parquet(path).mapInArrow(run, "shard long, number long, doc_id long, at long, ids array<long>")
+    return spark.read.parquet(path).mapInArrow(run, "shard long, number long, doc_id long, at long, ids array<int>")
 
 
 def document_checksums(spark: SparkSession, path: str) -> DataFrame:
