@@ -42,9 +42,15 @@ def nth_in_group(df: DataFrame, keys: Sequence[str], order: Sequence[str], n: in
 
 def group_counts(df: DataFrame, keys: Sequence[str], out: str, counted: "F.Column | None" = None) -> DataFrame:
     """Add the number of rows sharing ``keys``; rows outside ``counted`` (and rows with a
-    null key) are not counted and get a null count."""
+    null key) are not counted and get a null count.
+
+    The counts come back through a null-safe join: Spark shuffles both of its sides anew, so
+    adaptive execution can split the partition of a group that holds very many rows."""
     source = df if counted is None else df.where(counted)
     for k in keys:
         source = source.where(F.col(k).isNotNull())
-    counts = source.groupBy(*keys).agg(F.count(F.lit(1)).alias(out))
-    return df.join(counts, on=list(keys), how="left")
+    counts = source.groupBy(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)]).agg(F.count(F.lit(1)).alias(out))
+    same = F.lit(True)
+    for i, k in enumerate(keys):
+        same = same & F.col(k).eqNullSafe(F.col(f"_k{i}"))
+    return df.join(counts, same, "left").select(*df.columns, out)

@@ -151,6 +151,15 @@ def survey_completion(tables: CampaignTables, config: CampaignConfig = DEFAULT)
     return tables.remember(("survey_completion", config.rules_key), build)
 
 
+def with_completion(rows: DataFrame, completion: DataFrame) -> DataFrame:
+    """Add ``completion`` of each row's survey. Very many tasks have no survey; they are spread
+    by task id, where a single null key would send all of them to one task."""
+    rates = completion.select(F.col("research_apply_id").alias("_survey"), "completion")
+    survey = F.col("research_apply_id")
+    matches = (F.coalesce(survey, F.col("id")) == F.col("_survey")) & survey.isNotNull()
+    return rows.join(rates, matches, "left").drop("_survey")
+
+
 def admitted_task_filter(config: CampaignConfig):
     """Admitted applications since the history start, not at the -9999 bank."""
     return (
@@ -180,7 +189,7 @@ def admitted_rows(
     rows = tasks.where(admitted_task_filter(config)).join(banks, "bank_id").join(applicants, "customer_id")
     rows = rows.join(qr, "qrcode", "left")
     if completion is not None:
-        rows = rows.join(completion, "research_apply_id", "left")
+        rows = with_completion(rows, completion)
     else:
         rows = rows.withColumn("completion", F.lit(None).cast("double"))
     apply_time = C.cut_to_seconds("loan_apply_time")

@@ -151,9 +151,13 @@ def burst_episodes(tables: CampaignTables, config: CampaignConfig = DEFAULT) ->
     rows = _seconds(rows).withColumn(
         "_start", F.coalesce(F.col("prev_gap_seconds") > config.burst_seconds, F.lit(True))
     )
-    labelled = run_ids(rows, ["creator"], "_ts", "filing_id", "_start", "first_filing_id")
+    # Filings of one second belong to one run, so the runs are built from distinct seconds.
+    seconds = rows.groupBy("creator", "_ts", "c_time").agg(
+        F.min("filing_id").alias("filing_id"), F.bool_or("_start").alias("_start"), F.count(F.lit(1)).alias("_n")
+    )
+    labelled = run_ids(seconds, ["creator"], "_ts", "filing_id", "_start", "first_filing_id")
     return labelled.groupBy("first_filing_id", "creator").agg(
-        F.min("c_time").alias("start_time"), F.max("c_time").alias("end_time"), F.count(F.lit(1)).alias("filings")
+        F.min("c_time").alias("start_time"), F.max("c_time").alias("end_time"), F.sum("_n").alias("filings")
     )
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from campaignlens.config import DEFAULT, CampaignConfig
 from campaignlens.functions import columns as C
 from campaignlens.operators.cooldown import cooldown_cascade, cooldown_flags
-from campaignlens.plans.base import _admitted_base, active_banks, manager_names, survey_completion
+from campaignlens.plans.base import _admitted_base, active_banks, manager_names, survey_completion, with_completion
 from campaignlens.sources.tables import CampaignTables, distinct_by_id
 
 DAY_SECONDS = 86_400
@@ -133,12 +133,11 @@ def finished_surveys(tables: CampaignTables, config: CampaignConfig = DEFAULT) -
     over = C.cut_to_seconds("research_over_time")
     seconds = C.whole_seconds_between(C.cut_to_seconds("research_apply_time"), over)
     return (
-        distinct_by_id(tasks)
+        with_completion(distinct_by_id(tasks), completion)
         .join(applicants, "customer_id", "left")
         .join(products, "bank_pro_id", "left")
         .join(marketing, "user_id", "left")
         .join(handling, "a_user_id", "left")
-        .join(completion, "research_apply_id", "left")
         .select(
             F.col("id").alias("task_id"),
             "research_apply_id",
