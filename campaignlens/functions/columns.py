@@ -76,6 +76,16 @@ def decode_mixed(text: str | Column, plain_prefix: str = "1") -> Column:
     return F.when(c.startswith(plain_prefix), c).otherwise(decode_base64_text(c))
 
 
+def mobile_number(phone: str | Column) -> Column:
+    """The mobile number behind a stored phone text, however it is spelled: Base64-encoded,
+    with full-width digits, white space or a leading +86. Null when no such number remains."""
+    c = col(phone)
+    text = F.when(c.startswith("1"), c).otherwise(F.coalesce(decode_base64_text(c), c))
+    text = F.translate(text, "０１２３４５６７８９", "0123456789")
+    text = F.regexp_replace(F.regexp_replace(text, r"\p{IsWhite_Space}", ""), r"\A\+86", "")
+    return F.when(text.rlike(r"\A1[0-9]{10}\z"), text)
+
+
 def code_text(code: str | Column, mapping: Mapping[int, str]) -> Column:
     """Display text of an integer code; unknown codes as their digits, null stays null."""
     c = col(code)

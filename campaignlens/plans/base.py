@@ -86,9 +86,9 @@ def qr_code_directory(tables: CampaignTables, config: CampaignConfig = DEFAULT)
     )
 
 
-def survey_completion(tables: CampaignTables, config: CampaignConfig = DEFAULT) -> DataFrame:
-    """Per survey started in the campaign, the share of its visible required questions
-    answered by text or photo.
+def required_questions(tables: CampaignTables, config: CampaignConfig = DEFAULT) -> DataFrame:
+    """The visible required questions of every survey started in the campaign, with ``ans``:
+    1 where the question was answered by text or photo, else 0.
 
     A question is required for a task when it belongs to the task's questionnaire
     version, is enabled in an enabled group, is a required entry question of statement
@@ -137,8 +137,19 @@ def survey_completion(tables: CampaignTables, config: CampaignConfig = DEFAULT)
             .agg(F.max("req").alias("req"), F.max("ans").alias("ans"))
             .where(F.col("req") == 1)
         )
+        return per_question.select("research_apply_id", "xy_id", "ans")
+
+    return tables.remember(("required_questions", config.rules_key), build)
+
+
+def survey_completion(tables: CampaignTables, config: CampaignConfig = DEFAULT) -> DataFrame:
+    """Per survey started in the campaign, the share of its visible required questions
+    answered by text or photo."""
+
+    def build():
         return (
-            per_question.groupBy("research_apply_id")
+            required_questions(tables, config)
+            .groupBy("research_apply_id")
             .agg(F.count(F.lit(1)).alias("required"), F.sum("ans").cast("bigint").alias("answered"))
             .select(
                 "research_apply_id",

@@ -8,13 +8,13 @@ midnight. A report window is applied only at the very end.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from campaignlens.config import DEFAULT, CampaignConfig
 from campaignlens.functions import columns as C
 from campaignlens.operators.firsts import first_ids, flag_first, group_counts, keep_first
-from campaignlens.operators.neighbors import burst_filter, burst_flags, run_ids
+from campaignlens.operators.neighbors import DAY_SECONDS, burst_filter, burst_flags, neighbor_times, run_ids
 from campaignlens.plans.base import campaign_filings
 from campaignlens.sources.tables import CampaignTables
 
@@ -187,3 +187,67 @@ def manager_filing_rejection_rates(tables: CampaignTables, config: CampaignConfi
         )
         .withColumn("invalid_share", 1.0 - F.col("valid") / F.col("filings"))
     )
+
+
+def revoked_filings(tables: CampaignTables, config: CampaignConfig = DEFAULT) -> DataFrame:
+    """Filings that counted when their week (Monday to Sunday) was scored but count no longer.
+
+    Two rules look ahead: later filings of the same creator can push an address over the cap,
+    or follow within the burst limit. Both are evaluated twice, over the rows up to the end of
+    the filing's week and over all rows; ``uses_then`` and ``uses_now`` are the address uses."""
+    rows = campaign_filings(tables, config).where("has_raw_phone").withColumn(
+        "week_end", F.date_add("c_day", 6 - F.weekday("c_day"))
+    )
+    address = Window.partitionBy("_creator", "_address")  # holds one row per week
+    uses = (
+        rows.where(F.col("creator").isNotNull() & C.countable_address("address"))
+        .groupBy(F.col("creator").alias("_creator"), F.col("address").alias("_address"), F.col("week_end").alias("_week"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .select(
+            "_creator", "_address", "_week",
+            F.sum("_n").over(address.orderBy("_week")).alias("uses_then"),
+            F.sum("_n").over(address).alias("uses_now"),
+        )
+    )
+    firsts = keep_first(rows, ["phone"], PHONE_ORDER, "filing_id").where(F.col("creator").isNotNull())
+    near = neighbor_times(_seconds(firsts), ["creator"], "_ts", "filing_id")
+    after_week = (F.unix_date("week_end") + 1).cast("bigint") * DAY_SECONDS
+    follows = F.coalesce(F.col("_next_time") - F.col("_ts") <= config.burst_seconds, F.lit(False))
+    near = near.where(
+        C.season_ok("season")
+        & F.col("creator_id").isNotNull()
+        & F.coalesce(F.col("_ts") - F.col("_prev_time") > config.burst_seconds, F.lit(True))
+        & (~follows | (F.col("_next_time") >= after_week))
+    ).withColumn("_follows", follows)
+    same = (
+        F.col("creator").eqNullSafe(F.col("_creator"))
+        & F.col("address").eqNullSafe(F.col("_address"))
+        & F.col("week_end").eqNullSafe(F.col("_week"))
+    )
+    return (
+        near.join(uses, same)
+        .where(
+            (F.col("uses_then") <= config.max_address_uses)
+            & ((F.col("uses_now") > config.max_address_uses) | F.col("_follows"))
+        )
+        .select("filing_id", F.col("creator_id").alias("manager_id"), F.col("c_day").alias("day"), "week_end", "uses_then", "uses_now")
+    )
+
+
+def disguised_repeat_filings(tables: CampaignTables, config: CampaignConfig = DEFAULT) -> DataFrame:
+    """Filings credited as the first of their phone although the same number was filed before
+    in another spelling (encoded, prefixed, spaced or full-width), with that number's first
+    filing. Texts that are no mobile number (11 digits starting with 1) take no part."""
+    cf = campaign_filings(tables, config).where(F.col("phone").isNotNull())
+    spellings = cf.groupBy("phone").agg(F.min(F.struct("c_time", "filing_id", "creator")).alias("own"))
+    numbers = spellings.select(C.mobile_number("phone").alias("number"), "own").where(F.col("number").isNotNull())
+    first = numbers.groupBy("number").agg(F.min("own").alias("first"))
+    return (
+        numbers.join(first, "number")
+        .where(F.col("own.filing_id") != F.col("first.filing_id"))
+        .select(
+            F.col("own.filing_id").alias("filing_id"), "number", F.col("own.creator").alias("creator"),
+            F.col("own.c_time").alias("c_time"), F.col("first.filing_id").alias("first_filing_id"),
+            F.col("first.creator").alias("first_creator"),
+        )
+    )

@@ -827,7 +827,53 @@ FROM qualification q LEFT JOIN apps a
 )
 
 # Report name -> reference statement.
+POINTS_LEDGER = (
+    MONTHLY_SCORECARD[: MONTHLY_SCORECARD.rindex(")\nSELECT day") + 1]
+    + """,
+ledger AS (
+    SELECT 'filing' AS kind, filing_id AS item_id, creator_id AS manager_id, c_day AS day, 1.0 AS points FROM valid_filings
+    UNION ALL SELECT 'application', task_id, credited_manager, apply_date, 3.0 FROM surviving
+    UNION ALL SELECT 'survey', task_id, a_user_id, CAST(research_over_time AS DATE), 4.0 FROM passing
+    UNION ALL SELECT 'channel', qrcode, credited_manager, apply_date, 2.5 FROM ms_ranked WHERE label = 4 AND ms_rn = 2
+    UNION ALL SELECT 'referral', qrcode, credited_manager, apply_date, 2.5 FROM ms_ranked WHERE label = 5 AND ms_rn = 3
+)
+SELECT l.kind, l.item_id, l.manager_id, m.bank_id, l.day, CAST(l.points AS DOUBLE) AS points
+FROM ledger l JOIN monthly m ON m.manager_id = l.manager_id AND m.day = l.day
+WHERE l.kind NOT IN ('channel', 'referral') OR m.applications + m.surveys > 0"""
+)
+
+# Every week is scored anew from the filings known at its end.
+REVOKED_FILINGS = "WITH " + VALID_FILINGS_CTE + f""",
+dated AS (SELECT *, c_day + CAST(7 - isodow(c_day) AS INTEGER) AS week_end FROM ranked),
+then_counted AS (
+    SELECT f.*, (SELECT count(*) FROM scored s
+                 WHERE s.creator = f.creator AND s.address = f.address AND s.c_day <= f.week_end) AS uses_then
+    FROM dated f
+    WHERE phone_rank = 1 AND creator_id IS NOT NULL AND {SEASON_OK} AND address NOT IN ('null', 'undefined')
+      AND NOT EXISTS (
+          SELECT 1 FROM firsts g
+          WHERE g.creator = f.creator AND g.filing_id <> f.filing_id AND g.c_day <= f.week_end
+            AND abs(date_diff('second', f.c_time, g.c_time)) <= 180)
+)
+SELECT filing_id, creator_id AS manager_id, c_day AS day, week_end, uses_then, uses AS uses_now
+FROM then_counted WHERE uses_then <= 8 AND filing_id NOT IN (SELECT filing_id FROM valid_filings)"""
+
+QUESTION_ANSWER_RATES = "WITH " + COMPLETION_CTE + """,
+asked AS (
+    SELECT r.xy_id, c.answered / c.required AS rate,
+           EXISTS (SELECT 1 FROM answers a WHERE a.research_id = r.research_apply_id AND a.r_id = r.xy_id)
+           OR EXISTS (SELECT 1 FROM photos p WHERE p.research_id = r.research_apply_id AND p.question_id = r.xy_id) AS hit
+    FROM required r JOIN completion c ON c.research_apply_id = r.research_apply_id
+)
+SELECT a.xy_id, q.version_id, q.g_id AS group_id, count(*) AS required, count(*) FILTER (WHERE hit) AS answered,
+       count(*) FILTER (WHERE hit) / count(*) AS answer_rate,
+       count(*) FILTER (WHERE NOT hit AND NOT rate > 0.95) AS missed_below_gate
+FROM asked a JOIN questions q ON q.xy_id = a.xy_id GROUP BY ALL"""
+
 REFERENCE_SQL = {
+    "points_ledger": POINTS_LEDGER,
+    "revoked_filings": REVOKED_FILINGS,
+    "question_answer_rates": QUESTION_ANSWER_RATES,
     "admitted_tasks": ADMITTED_TASKS,
     "survey_completion": SURVEY_COMPLETION,
     "campaign_filings": CAMPAIGN_FILINGS,

@@ -7,7 +7,7 @@ table and are kept only when their own bank is an active village bank.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from campaignlens.config import DEFAULT, CampaignConfig
@@ -16,6 +16,7 @@ from campaignlens.plans.applications import (
     application_rows,
     channel_milestones,
     daily_applications,
+    nth_application_per_code_month,
     referral_milestones,
     surviving_applications,
 )
@@ -112,6 +113,41 @@ def monthly_scorecard(tables: CampaignTables, config: CampaignConfig = DEFAULT)
     return tables.remember(("monthly_scorecard", config), build)
 
 
+def points_ledger(tables: CampaignTables, config: CampaignConfig = DEFAULT) -> DataFrame:
+    """Every item that earns points in the window (a calendar month), one row each, so that a
+    manager's rows of a day add up to the monthly scorecard."""
+
+    def items(df: DataFrame, kind: str, item: str, manager: str, day: str | Column, points: float) -> DataFrame:
+        return df.where(F.col(manager).isNotNull()).select(
+            F.lit(kind).alias("kind"), F.col(item).alias("item_id"), F.col(manager).alias("manager_id"),
+            (F.col(day) if isinstance(day, str) else day).alias("day"), F.lit(float(points)).alias("points"),
+        ).where(C.in_window("day", config))
+
+    filed = items(valid_filings(tables, config), "filing", "filing_id", "creator_id", "c_day", config.filing_points)
+    applied = items(
+        surviving_applications(tables, config), "application", "task_id", "credited_manager", "apply_date",
+        config.application_points,
+    )
+    surveyed = items(
+        passing_surveys(tables, config), "survey", "task_id", "a_user_id", F.to_date("research_over_time"),
+        config.survey_points,
+    )
+    reached = [
+        items(
+            nth_application_per_code_month(tables, config, m.nth, [m.label]), kind, "qrcode", "manager_id",
+            "apply_date", m.weight,
+        )
+        for kind, m in (("channel", config.channel), ("referral", config.referral))
+    ]
+    # A milestone earns points only on a day that also has applications or surveys.
+    scored = applied.unionByName(surveyed)
+    reached = reached[0].unionByName(reached[1]).join(
+        scored.select("manager_id", "day").distinct(), ["manager_id", "day"], "left_semi"
+    )
+    rows = filed.unionByName(scored).unionByName(reached)
+    return _attach_managers(rows, tables, config).select("kind", "item_id", "manager_id", "bank_id", "day", "points")
+
+
 def bank_daily_points(tables: CampaignTables, config: CampaignConfig = DEFAULT) -> DataFrame:
     """Daily points and counts per active village bank, summed over its managers."""
     return (

@@ -11,13 +11,20 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from campaignlens.config import DEFAULT, CampaignConfig
 from campaignlens.functions import columns as C
 from campaignlens.operators.cooldown import cooldown_cascade, cooldown_flags
-from campaignlens.plans.base import _admitted_base, active_banks, manager_names, survey_completion, with_completion
+from campaignlens.plans.base import (
+    _admitted_base,
+    active_banks,
+    manager_names,
+    required_questions,
+    survey_completion,
+    with_completion,
+)
 from campaignlens.sources.tables import CampaignTables, distinct_by_id
 
 DAY_SECONDS = 86_400
@@ -111,6 +118,24 @@ def survey_gate_summary(tables: CampaignTables, config: CampaignConfig = DEFAULT
     )
 
 
+def question_answer_rates(tables: CampaignTables, config: CampaignConfig = DEFAULT) -> DataFrame:
+    """Per question, how many surveys required it, how many answered it, and how many left it
+    unanswered and miss the completion gate: the questions that pull surveys below the gate."""
+    survey = Window.partitionBy("research_apply_id")  # holds the questions of one questionnaire
+    rows = required_questions(tables, config).withColumn(
+        "_passes", F.sum("ans").over(survey) / F.count(F.lit(1)).over(survey) > config.min_completion
+    )
+    counts = rows.groupBy("xy_id").agg(
+        F.count(F.lit(1)).alias("required"),
+        F.sum("ans").cast("bigint").alias("answered"),
+        F.count_if((F.col("ans") == 0) & ~F.col("_passes")).alias("missed_below_gate"),
+    )
+    questions = tables.dimension("questions").select("xy_id", "version_id", F.col("g_id").alias("group_id"))
+    return counts.join(questions, "xy_id").select(
+        "xy_id", "version_id", "group_id", "required", "answered",
+        (F.col("answered") / F.col("required")).alias("answer_rate"), "missed_below_gate",
+    )
+
 
 def finished_surveys(tables: CampaignTables, config: CampaignConfig = DEFAULT) -> DataFrame:
     """Surveys completed or rejected in the window at active village banks, with product,

@@ -180,6 +180,10 @@ def monthly_scorecard(spark: SparkSession, root: str) -> DataFrame:
     return scorecards.monthly_scorecard(_t(spark, root), DEFAULT.for_month(2019, 12))
 
 
+def points_ledger(spark: SparkSession, root: str) -> DataFrame:
+    return scorecards.points_ledger(_t(spark, root), DEFAULT.for_month(2019, 12))
+
+
 def manager_totals(spark: SparkSession, root: str) -> DataFrame:
     return leaderboards.manager_totals(_t(spark, root))
 
@@ -262,6 +266,18 @@ def burst_episodes(spark: SparkSession, root: str) -> DataFrame:
     return filings.burst_episodes(_t(spark, root))
 
 
+def revoked_filings(spark: SparkSession, root: str) -> DataFrame:
+    return filings.revoked_filings(_t(spark, root))
+
+
+def disguised_repeat_filings(spark: SparkSession, root: str) -> DataFrame:
+    return filings.disguised_repeat_filings(_t(spark, root))
+
+
+def question_answer_rates(spark: SparkSession, root: str) -> DataFrame:
+    return surveys.question_answer_rates(_t(spark, root))
+
+
 def survey_gate_summary(spark: SparkSession, root: str) -> DataFrame:
     return surveys.survey_gate_summary(_t(spark, root))
 

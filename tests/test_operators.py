@@ -1,5 +1,6 @@
 """Hand-worked cases for the sequence operators and column rules, each with odd rows."""
 
+import base64
 import datetime as dt
 
 import pytest
@@ -9,6 +10,9 @@ from campaignlens.functions import columns as C
 from campaignlens.operators.cooldown import cooldown_cascade, cooldown_flags, cooldown_keep
 from campaignlens.operators.firsts import first_ids, flag_first, group_counts, nth_in_group
 from campaignlens.operators.neighbors import burst_filter, burst_flags, run_ids
+from campaignlens.plans.base import campaign_filings
+from campaignlens.plans.filings import disguised_repeat_filings
+from campaignlens.sources.tables import CampaignTables
 
 D0 = dt.date(2019, 9, 1)
 
@@ -197,3 +201,29 @@ def test_rounds_equal_fold(spark, in_rounds):
     kept = {r.id for r in cooldown_keep(df, ["k"], t, [], "id", 100, in_rounds=in_rounds).collect()}
     assert kept == {i for i, (k, _) in got.items() if k}
     assert kept == {1, 5, 8, 10, 12, 101, 102, 201}
+
+
+def test_mobile_number_of_any_spelling(spark):
+    # Numbers made up for the test.
+    encoded = base64.b64encode("+86 138 0000 0001".encode()).decode()
+    spelled = ["13800000001", "138 0000　0001", "+8613800000001", "１３８００００００01", encoded]
+    other = ["", "1380000000", "138000000012", "+86+8613800000001", "x13800000001", "MTM4", None]
+    rows = spark.createDataFrame([(p,) for p in spelled + other], "phone string")
+    got = [r[0] for r in rows.coalesce(1).select(C.mobile_number("phone")).collect()]
+    assert got == ["13800000001"] * len(spelled) + [None] * len(other)
+
+
+def test_a_number_filed_in_several_spellings_has_one_first_filing(spark, data_dir):
+    tables = CampaignTables(spark, f"{data_dir}/sf0.01")
+    rows = campaign_filings(tables).where("phone is not null").select(
+        "filing_id", "phone", "creator", "c_time", C.mobile_number("phone").alias("number")
+    ).where("number is not null").collect()
+    rows.sort(key=lambda r: (r.c_time, r.filing_id))
+    first, phones, expected = {}, set(), set()
+    for r in rows:
+        holder = first.setdefault(r.number, r)
+        if r.phone not in phones and holder is not r:
+            expected.add((r.filing_id, r.number, r.creator, r.c_time, holder.filing_id, holder.creator))
+        phones.add(r.phone)
+    got = disguised_repeat_filings(tables).collect()
+    assert len(got) == len(expected) > 0 and set(map(tuple, got)) == expected
