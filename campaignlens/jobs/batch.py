@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
@@ -74,6 +75,37 @@ def audit_job(tables: CampaignTables, out_root: str, config: CampaignConfig = DE
     )
 
 
+def audit_display_export(tables: CampaignTables, out_root: str, config: CampaignConfig = DEFAULT) -> DataFrame:
+    """Write the three audit lists, each as all, valid and invalid rows, as reviewers read them:
+    delimited text with display headers and every verdict in words.
+
+    Returns, from the files read back, how many rows of each output carry each verdict word:
+    report, part, header, verdict, rows."""
+    version = sinks.new_version()
+    outputs = []
+    with persisted([_admitted_base(tables, config), filings.audited_filings(tables, config)]):
+        for report, build in audits.AUDITS.items():
+            with persisted([build(tables, config)]) as [rows]:
+                valid, invalid = audits.split_valid(rows, audits.AUDIT_RULES[report])
+                for part, df in (("all", rows), ("valid", valid), ("invalid", invalid)):
+                    name = f"{report}_{part}"
+                    headers = display.REPORT_HEADERS[report]
+                    sinks.write_version(df, out_root, name, config.window_end, version, "csv", headers)
+                    outputs.append((report, part, name))
+    sinks.commit(tables.spark, out_root, config.window_end, version, [name for _, _, name in outputs])
+    counts = []
+    for report, part, name in outputs:
+        stored = sinks.read_version(tables.spark, out_root, name, config.window_end, version, "csv")
+        headers = [display.REPORT_HEADERS[report][rule] for rule in audits.AUDIT_RULES[report]]
+        verdicts = F.array(*[F.struct(F.lit(h).alias("header"), F.col(f"`{h}`").alias("verdict")) for h in headers])
+        counts.append(
+            stored.select(F.lit(report).alias("report"), F.lit(part).alias("part"), F.inline(verdicts))
+            .groupBy("report", "part", "header", "verdict")
+            .agg(F.count(F.lit(1)).alias("rows"))
+        )
+    return reduce(DataFrame.unionByName, counts)
+
+
 def split_report(
     tables: CampaignTables, out_root: str, report: str, rows: DataFrame, holds: Column, parts: tuple[str, str],
     config: CampaignConfig = DEFAULT,

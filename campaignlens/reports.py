@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campaignlens.config import DEFAULT
-from campaignlens.jobs import batch
+from campaignlens.jobs import batch, period
 from campaignlens.plans import (
     applications,
     audits,
@@ -327,6 +327,15 @@ def audit_job(spark: SparkSession, root: str) -> DataFrame:
     return batch.audit_job(_t(spark, root), _out(spark, "audit_job"))
 
 
+def audit_display_export(spark: SparkSession, root: str) -> DataFrame:
+    return batch.audit_display_export(_t(spark, root), _out(spark, "audit_display_export"))
+
+
+def chosen_period_run(spark: SparkSession, root: str) -> DataFrame:
+    """Audit and weekly scoring of November 2019, given as command-line arguments."""
+    return period.main([root, _out(spark, "period"), "2019-11-01", "2019-11-30", "weekly"], spark)
+
+
 def weekly_scoring_job(spark: SparkSession, root: str) -> DataFrame:
     return batch.weekly_scoring_job(_t(spark, root), _out(spark, "weekly_scoring_job"))
 

@@ -7,7 +7,7 @@ their natural order with the header printed for it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Application lists (audit and detail).
@@ -50,8 +50,7 @@ SURVEY_HEADERS = {
     "completion_ok": "调查完成度是否大于95%",
 }
 
-# Filing lists (audit and detail). The season column of the audit is exported in the
-# sense of its header, "rejected for the season answer", i.e. the negation of season_ok.
+# Filing lists (audit and detail).
 FILING_HEADERS = {
     "bank_name": "银行名称",
     "manager_name": "客户经理",
@@ -67,7 +66,18 @@ FILING_HEADERS = {
     "address_ok": "地址是否有效",
     "address_uses": "地址重复次数",
 }
-NEGATED_ON_EXPORT = {"season_ok"}
+
+# Words printed for a rule's verdict: true, false, null. The header of the season column
+# asks whether the filing is rejected for its season answer, so its words are reversed.
+VERDICT_WORDS = {
+    "cooldown_ok": ("保留", "剔除", None),
+    "duration_ok": ("是", "否", None),
+    "completion_ok": ("是", "否", None),
+    "is_first": ("是", "否", None),
+    "address_ok": ("是", "否", None),
+    "burst_ok": ("是", "否", "不满足第一次建档已剔除"),
+    "season_ok": ("否", "是", None),
+}
 
 # Daily scorecards.
 SCORECARD_HEADERS = {
@@ -152,10 +162,18 @@ REPORT_HEADERS = {
 }
 
 
+def verdict_words(column: str) -> Column:
+    """A rule's verdict as reviewers read it."""
+    passed, failed, missing = VERDICT_WORDS[column]
+    return F.when(F.col(column), passed).when(~F.col(column), failed).otherwise(F.lit(missing).cast("string"))
+
+
 def with_display_headers(df: DataFrame, headers: dict[str, str]) -> DataFrame:
-    """Rename columns to their display headers (columns without one keep their name)."""
-    cols = []
-    for c in df.columns:
-        value = ~F.col(c) if c in NEGATED_ON_EXPORT and c in headers else F.col(c)
-        cols.append(value.alias(headers.get(c, c)))
-    return df.select(*cols)
+    """Rename columns to their display headers and write rule verdicts as words (columns
+    without a header keep name and value)."""
+    return df.select(
+        *[
+            (verdict_words(c) if c in headers and c in VERDICT_WORDS else F.col(c)).alias(headers.get(c, c))
+            for c in df.columns
+        ]
+    )

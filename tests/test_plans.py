@@ -12,7 +12,8 @@ FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "Broadcas
 
 # Jobs and streams write outputs; their plans are checked through the reports they write.
 WRITERS = {"tasks_ingest", "filings_ingest", "roster_ingest", "audit_job", "weekly_scoring_job", "monthly_scoring_job",
-           "leaderboard_bundle_write", "campaign_reports_refresh", "export_with_display_headers"}
+           "leaderboard_bundle_write", "campaign_reports_refresh", "export_with_display_headers",
+           "audit_display_export", "chosen_period_run"}
 
 REPORTS = sorted(
     name for name, fn in inspect.getmembers(reports, inspect.isfunction)
