@@ -17,7 +17,7 @@ Plan (three shuffles, all JVM-side, no Python):
    next anchor of every key with a grouped minimum, and there are at most as many rounds
    as the data's span holds gaps, plus one.
 3. The verdicts come back to the rows either by a semi-join on the row id (filter
-   mode: unique key, no skew) or by a join on ``(key, time)`` (flag mode, which also
+   mode: unique key, no skew; a cascade joins back once, after its last pass) or by a join on ``(key, time)`` (flag mode, which also
    needs the day gap; skew is bounded by the rows of one key on one time).
 """
 
@@ -113,14 +113,14 @@ def _frontier_facts(per_time: DataFrame, keys: Sequence[str], gap: int) -> DataF
 
 def _anchor_groups(
     rows: DataFrame, keys: Sequence[str], ties: Sequence[str], id_col: str, gap: int,
-    in_rounds: bool = False,
+    in_rounds: bool = False, carried: Sequence[str] = (),
 ) -> DataFrame:
     """One row per (key, distinct time) with the first row id of its ties and its anchor
-    facts."""
+    facts. With ``carried``, ``_first_id`` is a struct of those columns of the first row."""
     per_time = rows.where(_keys_present(keys)).groupBy(*keys, "_tk")
-    if ties:
-        first = F.min(F.struct(nulls_last_struct(ties).alias("o"), F.col(id_col).alias("id")))
-        per_time = per_time.agg(first.alias("_first")).select(*keys, "_tk", F.col("_first.id").alias("_first_id"))
+    if ties or carried:
+        first = F.struct(nulls_last_struct([*ties, id_col]).alias("o"), (F.struct(*carried) if carried else F.col(id_col)).alias("id"))
+        per_time = per_time.agg(F.min(first).alias("_first")).select(*keys, "_tk", F.col("_first.id").alias("_first_id"))
     else:
         # Ties broken by id alone: a plain minimum, which hash-aggregates.
         per_time = per_time.agg(F.min(id_col).alias("_first_id"))
@@ -164,13 +164,7 @@ def cooldown_keep(
     in_rounds: bool = False,
 ) -> DataFrame:
     """Only the rows the cooldown keeps; rows with a null key column leave."""
-    rows = _with_time(df, time)
-    kept_ids = (
-        _anchor_groups(rows, keys, ties, id_col, gap, in_rounds)
-        .where("_is_anchor")
-        .select(F.col("_first_id").alias(id_col))
-    )
-    return df.join(kept_ids, on=id_col, how="left_semi")
+    return cooldown_cascade(df, [keys], time, ties, id_col, gap, in_rounds)
 
 
 def cooldown_cascade(
@@ -182,9 +176,13 @@ def cooldown_cascade(
     gap: int,
     in_rounds: bool = False,
 ) -> DataFrame:
-    """Apply the cooldown per key set in turn, each pass on the previous pass's survivors."""
-    out = df
-    for keys in key_sets:
-        out = cooldown_keep(out, keys, time, ties, id_col, gap, in_rounds)
-    return out
+    """Apply the cooldown per key set in turn, each pass on the previous pass's survivors.
 
+    The survivors of a pass carry the few columns that the next one needs, so ``df`` itself is
+    read once for all passes and once more for the rows that stay."""
+    carried = list(dict.fromkeys([id_col, *ties, *(k for keys in key_sets for k in keys), "_t", "_tk"]))
+    kept = _with_time(df, time).select(*carried)
+    for keys in key_sets:
+        groups = _anchor_groups(kept, keys, ties, id_col, gap, in_rounds, carried)
+        kept = groups.where("_is_anchor").select("_first_id.*")
+    return df.join(kept.select(id_col), on=id_col, how="left_semi")
