@@ -1,67 +1,44 @@
-"""Neighbour gaps along a key's timeline, split into time buckets.
+"""Neighbour gaps and runs along a key's timeline.
 
-``lag``/``lead`` over ``Window.partitionBy(key)`` would sort a whole key in one task,
-and one creator may own a third of all filings. Here the rows are first reduced to the
-distinct seconds of each key. The window runs over those per ``(key, bucket)`` (a bucket is
-a span of time, one day by default, so it holds at most 86,400 of them) and only the seconds
-at a bucket's edge look across it, through a small per-bucket summary whose own window is
-bounded by the number of buckets of a key. The neighbours are then joined back to the rows.
+``lag``/``lead`` over ``Window.partitionBy(key)`` would sort all rows of a key in one task,
+and one creator may own a third of all filings. Neighbours are therefore found among the
+distinct seconds of each key, reduced before the shuffle: their number is bounded by the time
+span of the data, however many rows there are. They are then joined back to the rows. Runs are
+labelled per ``(key, bucket)``, a bucket being a span of time, with a carry between buckets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DAY_SECONDS = 86_400
 
 
-def neighbor_times(
-    df: DataFrame, keys: Sequence[str], time: str, id_col: str, bucket_seconds: int = DAY_SECONDS
-) -> DataFrame:
+def neighbor_times(df: DataFrame, keys: Sequence[str], time: str, id_col: str) -> DataFrame:
     """Add ``_prev_time`` and ``_next_time``: the ``time`` (bigint seconds) of the previous
     and next row of the same key in ``(time, id)`` order, nulls last; null at the ends."""
-    moments = df.groupBy(*keys, F.col(time).alias("_t")).agg(
+    names = [f"_k{i}" for i in range(len(keys))]
+    moments = df.groupBy(*[F.col(k).alias(n) for k, n in zip(keys, names)], F.col(time).alias("_t")).agg(
         F.min(id_col).alias("_first_id"), F.max(id_col).alias("_last_id")
     )
-    moments = moments.withColumn("_bucket", F.floor(F.col("_t") / F.lit(bucket_seconds)))
-    w_in = Window.partitionBy(*keys, "_bucket").orderBy(F.col("_t").asc_nulls_last())
-    inner = moments.select("*", F.lag("_t").over(w_in).alias("_prev_in"), F.lead("_t").over(w_in).alias("_next_in"))
-    w_b = Window.partitionBy(*keys).orderBy(F.col("_bucket").asc_nulls_last())
-    edges = moments.groupBy(*keys, "_bucket").agg(F.min("_t").alias("_head"), F.max("_t").alias("_tail"))
-    edges = edges.select(
-        *[F.col(k).alias(f"_e{i}") for i, k in enumerate(keys)],
-        F.col("_bucket").alias("_eb"),
-        F.lag("_tail").over(w_b).alias("_before"),
-        F.lead("_head").over(w_b).alias("_after"),
-    )
-    same = _all_equal([(F.col(k), F.col(f"_e{i}")) for i, k in enumerate(keys)] + [(F.col("_bucket"), F.col("_eb"))])
-    facts = inner.join(edges, same, "left").select(
-        *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
-        "_t", "_first_id", "_last_id",
-        F.coalesce("_prev_in", "_before").alias("_prev"),
-        F.coalesce("_next_in", "_after").alias("_next"),
-    )
-    same = _all_equal([(F.col(k), F.col(f"_k{i}")) for i, k in enumerate(keys)] + [(F.col(time), F.col("_t"))])
+    w = Window.partitionBy(*names).orderBy(F.col("_t").asc_nulls_last())
+    moments = moments.select("*", F.lag("_t").over(w).alias("_prev"), F.lead("_t").over(w).alias("_next"))
+    # Spark shuffles both sides of a null-safe join anew, so adaptive execution can split a
+    # partition that one second fills.
+    same = F.col(time).eqNullSafe(F.col("_t"))
+    for k, n in zip(keys, names):
+        same = same & F.col(k).eqNullSafe(F.col(n))
     # Rows of one second are each other's neighbours, apart from the first and the last of them.
-    return df.join(facts, same, "left").select(
+    return df.join(moments, same, "left").select(
         *df.columns,
         F.when(F.col(id_col) == F.col("_first_id"), F.col("_prev")).otherwise(F.col(time)).alias("_prev_time"),
         F.when(F.col(id_col) == F.col("_last_id"), F.col("_next")).otherwise(F.col(time)).alias("_next_time"),
     )
 
 
-def _all_equal(pairs: list[tuple[Column, Column]]) -> Column:
-    """Null-safe equality of every pair. Spark shuffles both sides of such a join anew, which
-    lets adaptive execution split a partition that one key fills."""
-    same = F.lit(True)
-    for left, right in pairs:
-        same = same & left.eqNullSafe(right)
-    return same
-
-
 def burst_flags(
     df: DataFrame,
     keys: Sequence[str],

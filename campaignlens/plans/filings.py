@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from campaignlens.config import DEFAULT, CampaignConfig
 from campaignlens.functions import columns as C
 from campaignlens.operators.firsts import first_ids, flag_first, group_counts, keep_first
-from campaignlens.operators.neighbors import DAY_SECONDS, burst_filter, burst_flags, neighbor_times, run_ids
+from campaignlens.operators.neighbors import DAY_SECONDS, burst_flags, neighbor_times, run_ids
 from campaignlens.plans.base import campaign_filings
 from campaignlens.sources.tables import CampaignTables
 
@@ -63,8 +63,12 @@ def valid_filings(tables: CampaignTables, config: CampaignConfig = DEFAULT) -> D
     def build():
         rows = with_address_uses(campaign_filings(tables, config).where("has_raw_phone"))
         firsts = keep_first(rows, ["phone"], PHONE_ORDER, "filing_id").where(F.col("creator").isNotNull())
-        calm = burst_filter(_seconds(firsts), ["creator"], "_ts", "filing_id", config.burst_seconds).drop("_ts")
-        return calm.where(C.season_ok("season") & (F.col("uses") <= config.max_address_uses))
+        timed = _seconds(firsts)
+        flagged = burst_flags(timed, ["creator"], "_ts", "filing_id", config.burst_seconds, "_calm", "_gap")
+        # One condition, so that no part of it moves below the burst rule's join: both sides of
+        # that join then read one shuffle of the filings instead of scanning them twice.
+        counts = F.when(F.col("_calm"), C.season_ok("season") & (F.col("uses") <= config.max_address_uses))
+        return flagged.where(counts).select(*firsts.columns)
 
     return tables.remember(("valid_filings", config.rules_key), build)
 
@@ -73,9 +77,11 @@ def daily_filings(tables: CampaignTables, config: CampaignConfig = DEFAULT) -> D
     """Valid filings per creator and day."""
     return (
         valid_filings(tables, config)
-        .where(F.col("creator_id").isNotNull())
         .groupBy(F.col("creator_id").alias("manager_id"), F.col("c_day").alias("day"))
-        .agg(F.count(F.lit(1)).alias("filings"))
+        # Unreadable creator ids count nothing; a filter on them would reach the scan of one
+        # branch of the rules and keep it from sharing the other's shuffle.
+        .agg(F.count("creator_id").alias("filings"))
+        .where(F.col("filings") > 0)
     )
 
 
