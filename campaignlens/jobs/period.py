@@ -1,6 +1,6 @@
 """The audit and the scoring of any period, started from the command line:
 
-    spark-submit campaignlens/jobs/period.py <tables> <outputs> 2019-11-01 2019-11-30 weekly
+    spark-submit --py-files campaignlens.zip campaignlens/jobs/period.py <tables> <outputs> 2019-11-01 2019-11-30 weekly
 
 ``<tables>`` is the folder of the raw tables, ``<outputs>`` a folder for the reports.
 """
