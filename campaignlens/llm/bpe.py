@@ -29,7 +29,7 @@ from campaignlens.llm.pieces import PIECE, WordIds, WordwiseEncoder
 NEVER = 1 << 60  # the rank of a pair that no merge joins
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The letter that stands for each byte in the vocabulary file.
 
     Printable bytes stand for themselves, the others for the letters from 256 on.
@@ -44,7 +44,7 @@ class MergeList:
 
     def __init__(self, tokenizer_json: str):
         model = json.loads(tokenizer_json)
-        letters = _byte_letters()
+        letters = byte_letters()
         vocabulary = model["model"]["vocab"]
         self.pieces = {i: bytes(letters[c] for c in token) for token, i in vocabulary.items()}
         self.special = {t["content"]: t["id"] for t in model["added_tokens"]}

@@ -21,11 +21,11 @@ RUN_OF_SPACES = re.compile(r"\s (?:\s|\Z)")
 class WordIds(dict):
     """Ids of words, remembered for at most ``limit`` words; ``encode`` is asked for new ones."""
 
-    def __init__(self, encode: Callable[[str], Sequence[int]], before: str = "", limit: int = 400_000):
+    def __init__(self, encode: Callable[[str], Sequence[int] | bytes], before: str = "", limit: int = 400_000):
         super().__init__()
         self.encode, self.before, self.limit = encode, before, limit
 
-    def __missing__(self, word: str) -> Sequence[int]:
+    def __missing__(self, word: str) -> Sequence[int] | bytes:
         if len(self) >= self.limit:
             self.clear()
         ids = self.encode(self.before + word)

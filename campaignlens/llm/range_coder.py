@@ -1,13 +1,18 @@
 """Adaptive context-mixing range coder for token ids.
 
 Ids are coded in blocks that are reset independently, so any block can be read alone, and
-many blocks are coded side by side, one array element each.
+many blocks are coded side by side, one array element (lane) each.
 
 Two predictions of the next id come from what followed the last id, and the last two ids,
-earlier in the block. Each has a confidence, and adaptive tables say how often a prediction
-of that confidence is right. A mixture with adaptive weights turns both into the probability
-of either predicted id; an id that neither predicts is coded by its order-0 frequency class
-and its place within the class. Coder and decoder run the same model on the ids seen so far.
+earlier in the block. Each has a confidence, and tallies say how often a prediction of that
+confidence was right. A mixture with adaptive weights turns both into the probability of
+either predicted id; the rest of the probability goes to the order-0 frequency classes, and an
+id that neither predicts is coded by its class and its place within the class. Coder and
+decoder run the same model on the ids seen so far; tallies, weights and frequencies take in
+new ids every ``REFRESH`` ids, the predictions after each id.
+
+A coded block is a row of little-endian 16-bit words: the number of range-coded words, these
+words, and the places as plain bits.
 """
 
 from __future__ import annotations
@@ -16,10 +21,11 @@ import numpy as np
 
 BLOCK_IDS = 4096
 MAX_ID = (1 << 18) - 1
-SLOTS = 4096  # remembered contexts per block and order
-REFRESH = 32  # ids between updates of the order-0 frequencies
+SLOT_BITS = 10  # remembered contexts per block and order, as a power of two
+REFRESH = 64
 FULL = 1 << 16  # sum of the frequencies of one choice
-U = np.uint64
+CLASS_FULL = 1 << 10  # sum of the frequencies of the order-0 classes
+WORD = (1 << 16) - 1
 
 
 def _classes() -> tuple[np.ndarray, np.ndarray]:
@@ -32,171 +38,185 @@ def _classes() -> tuple[np.ndarray, np.ndarray]:
     for width in range(16):
         first += [(4 + quarter) << width for quarter in range(4)]
         bits += [width] * 4
-    return np.array(first, np.int64), np.array(bits, np.uint64)
+    return np.array(first, np.int64), np.array(bits, np.int64)
 
 
 CLASS_FIRST, CLASS_BITS = _classes()
+CLASS_OF = np.repeat(np.arange(len(CLASS_FIRST)), 1 << CLASS_BITS)
 
 
 class _Model:
-    """Predictions and their weights for ``lanes`` blocks side by side."""
+    """Predictions and their weights for ``lanes`` blocks side by side.
+
+    Arrays with a first axis of two hold the first-order, then the second-order prediction.
+    """
 
     def __init__(self, lanes: int):
-        guess = np.linspace(0.02, 0.9, 16)  # chance that a prediction of confidence 0 to 15 is right
-        self.right = [np.tile(guess, lanes) for _ in range(2)]
-        self.seen = [np.zeros(lanes * SLOTS, np.int32) for _ in range(2)]  # id * 16 + confidence
-        self.weight = [np.full(lanes, w) for w in (0.4, 0.3, 0.3)]
-        self.last, self.before = np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)
         self.lane = np.arange(lanes)
-        self.counts = np.ones((lanes, len(CLASS_FIRST)), np.int64)
+        pair = np.arange(2 * lanes).reshape(2, lanes)
+        self.slots, self.states = pair << SLOT_BITS, pair * 16
+        self.seen = np.zeros(2 * lanes << SLOT_BITS, np.int32)  # id * 16 + confidence
+        self.hashes = np.zeros((2, lanes), np.uint32)
+        self.carried = np.zeros(lanes, np.uint32)
+        right = np.linspace(0.02, 0.9, 16)  # first guess for confidence 0 to 15
+        self.tally = np.tile(np.stack([1 - right, right], axis=1) * 4, (2 * lanes, 1, 1))  # wrong, right
+        self.credit = np.repeat([[6.0], [5.0], [5.0]], lanes, axis=1)  # order 0, 1, 2
+        self.counts = np.ones((len(CLASS_FIRST), lanes))
+        self.past = np.zeros((REFRESH, 2, lanes), np.int64)  # (lane and confidence) * 2 + right
+        self.kinds = np.zeros((REFRESH, lanes), np.int64)
         self.steps = 0
-
-    def predict(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        """Frequencies of the second-order and the first-order prediction in the first ``n`` lanes."""
-        if self.steps % REFRESH == 0:
-            share = self.counts[:n] * (FULL - len(CLASS_FIRST)) // self.counts[:n].sum(axis=1, keepdims=True) + 1
-            self.until = share.cumsum(axis=1)
-            self.until[:, -1] = FULL
-        last, lane = self.last[:n], self.lane[:n]
-        contexts = (last * 40503 >> 4, (last * 40503 + self.before[:n] * 60493) >> 3)
-        self.slot = [lane * SLOTS + (c & (SLOTS - 1)) for c in contexts]
-        entry = [seen[slot].astype(np.int64) for seen, slot in zip(self.seen, self.slot)]
-        self.ids = [e >> 4 for e in entry]
-        self.trust = [e & 15 for e in entry]
-        self.state = [lane * 16 + t for t in self.trust]
-        self.chance = [right[state] for right, state in zip(self.right, self.state)]
-        one, two = (self.weight[k + 1][:n] * self.chance[k] for k in range(2))
-        same = self.ids[0] == self.ids[1]
-        two = np.where(same, one + two, two)
-        return (two * 65_000).astype(np.int64) + 1, np.where(same, 0, (one * 65_000).astype(np.int64) + 1)
-
-    def update(self, n: int, ids: np.ndarray, classes: np.ndarray) -> None:
-        hits = [ids == own for own in self.ids]
-        likely = [np.where(hits[0] | hits[1], 1 / 64, 1.0)]
-        for k in range(2):
-            hit, chance, trust = hits[k], self.chance[k], self.trust[k]
-            likely.append(np.where(hit, chance, 1 - chance))
-            self.right[k][self.state[k]] = chance + (hit - chance) * 0.03
-            weaker = np.where(trust >= 2, self.ids[k] * 16 + (trust >> 1), ids * 16 + 1)
-            self.seen[k][self.slot[k]] = np.where(hit, ids * 16 + np.minimum(trust + 1, 15), weaker)
-        scaled = [w[:n] * p for w, p in zip(self.weight, likely)]
-        total = (scaled[0] + scaled[1] + scaled[2]) / 0.97
-        for w, own in zip(self.weight, scaled):
-            w[:n] = own / total + 0.01
-        self.counts[self.lane[:n], classes] += 24
-        self.before[:n], self.last[:n] = self.last[:n], ids
+        self._set_odds()
+
+    def _set_odds(self) -> None:
+        self.chance = (self.tally[..., 1] / self.tally.sum(axis=2)).ravel()
+        self.weight = self.credit / self.credit.sum(axis=0)
+        odds = self.weight[1:].reshape(-1, 1) * self.chance.reshape(-1, 16) * (FULL - 2 * CLASS_FULL)
+        self.odds = odds.astype(np.int64).ravel() + 1
+        share = self.counts.cumsum(axis=0)
+        share *= (CLASS_FULL - len(CLASS_FIRST)) / share[-1]
+        self.until = share.astype(np.int16) + np.arange(1, len(CLASS_FIRST) + 1, dtype=np.int16)[:, None]
+        self.until[-1] = CLASS_FULL
+        self.bounds = np.concatenate([np.zeros((1, len(self.lane)), np.int64), self.until]).ravel()
+
+    def _learn(self) -> None:
+        """Take the last ``REFRESH`` ids into tallies, weights and class frequencies."""
+        hit = (self.past & 1).astype(bool)
+        chance = self.chance.take(self.past >> 1)
+        likely = np.where(hit, chance, 1 - chance) * self.weight[1:]
+        plain = np.where(hit.any(axis=1), 1 / 64, 1.0) * self.weight[0]
+        total = plain + likely.sum(axis=1)
+        self.credit[0] += (plain / total).sum(axis=0)
+        self.credit[1:] += (likely / total[:, None]).sum(axis=0)
+        self.tally += np.bincount(self.past.ravel(), minlength=self.tally.size).reshape(self.tally.shape)
+        lanes = len(self.lane)
+        self.counts += 24 * np.bincount((self.kinds * lanes + self.lane).ravel(), minlength=self.counts.size).reshape(-1, lanes)
+        self._set_odds()
+
+    def predict(self) -> tuple[np.ndarray, np.ndarray]:
+        """Frequency of the second-order prediction, and of both predictions together."""
+        self.slot = (self.hashes >> np.uint32(32 - SLOT_BITS)) + self.slots
+        self.entry = self.seen.take(self.slot)
+        self.ids, self.trust = self.entry >> 4, self.entry & 15
+        self.state = self.states + self.trust
+        one, two = self.odds.take(self.state)
+        both = one + two
+        return np.where(self.ids[0] == self.ids[1], both, two), both
+
+    def update(self, ids: np.ndarray, kinds: np.ndarray) -> None:
+        hit = self.ids == ids
+        row = self.steps % REFRESH
+        self.past[row] = self.state * 2 + hit
+        self.kinds[row] = kinds
+        missed = np.where(self.trust >= 2, self.entry - (self.trust + 1 >> 1), ids * 16 + 1)
+        self.seen[self.slot] = np.where(hit, self.entry + (self.trust < 15), missed)
+        short = ids.astype(np.uint32)
+        self.hashes[0] = short * np.uint32(2654435761)
+        self.hashes[1] = self.hashes[0] + self.carried
+        self.carried = short * np.uint32(2246822519)
         self.steps += 1
+        if self.steps % REFRESH == 0:
+            self._learn()
 
 
 def encode_blocks(blocks: list[np.ndarray]) -> list[bytes]:
     """Code each block of 1 to ``BLOCK_IDS`` ids, from 0 to ``MAX_ID``, on its own."""
-    order = sorted(range(len(blocks)), key=lambda i: -len(blocks[i]))
-    lengths = np.array([len(blocks[i]) for i in order])
-    lanes, steps = len(blocks), int(lengths[0]) if blocks else 0
+    if not blocks:
+        return []
+    lanes, steps = len(blocks), max(map(len, blocks))
     ids = np.zeros((steps, lanes), np.int32)
-    for lane, i in enumerate(order):
-        if blocks[i].min() < 0 or blocks[i].max() > MAX_ID:
+    ends: dict[int, list[int]] = {}
+    for lane, block in enumerate(blocks):
+        if block.min() < 0 or block.max() > MAX_ID:
             raise ValueError(f"ids must be from 0 to {MAX_ID}")
-        ids[: len(blocks[i]), lane] = blocks[i]
+        ids[: len(block), lane] = block
+        ends.setdefault(len(block), []).append(lane)
     model = _Model(lanes)
-    low, span = np.zeros(lanes, U), np.full(lanes, (1 << 48) - 1, U)
-    # A choice emits at most one 16-bit digit; three choices an id and four digits at the end.
-    digits, used = np.zeros((lanes, 3 * steps + 4), np.uint16), np.zeros(lanes, np.int64)
-
-    def narrow(n, start, size, bits):
-        """Keep the part of the interval that stands for the choice made; write settled digits."""
-        unit = span[:n] >> bits
-        low[:n] += unit * start
-        span[:n] = unit * size
-        over = np.flatnonzero(low[:n] >> U(48))
-        if len(over):
-            low[over] &= U((1 << 48) - 1)
-            at = used[over] - 1
-            while len(over):
-                digits[over, at] += np.uint16(1)
-                wrapped = digits[over, at] == 0
-                over, at = over[wrapped], at[wrapped] - 1
-        settled = np.flatnonzero(span[:n] < U(1 << 32))
-        if len(settled):
-            digits[settled, used[settled]] = low[settled] >> U(32)
-            used[settled] += 1
-            low[settled] = (low[settled] & U((1 << 32) - 1)) << U(16)
-            span[settled] <<= U(16)
-
+    low, span = np.zeros(lanes, np.int64), np.full(lanes, (1 << 48) - 1)
+    # An id emits at most one word of either kind; the range coder ends with three more.
+    width = steps + 4
+    row = model.lane * width
+    words, used = np.zeros(lanes * width, np.uint16), row.copy()
+    places, bit = np.zeros(lanes * width, np.uint16), row * 16
+    coded: list[bytes] = [b""] * lanes
     for step in range(steps):
-        n = int(np.searchsorted(-lengths, -step, side="left"))  # lanes with an id left
-        own = ids[step, :n].astype(np.int64)
-        kind = np.searchsorted(CLASS_FIRST, own, side="right") - 1
-        two, one = model.predict(n)
+        own = ids[step]
+        kind = CLASS_OF.take(own)
+        two, both = model.predict()
         is_two = own == model.ids[1]
-        is_one = ~is_two & (own == model.ids[0])
-        other = ~(is_two | is_one)
-        start = np.where(is_two, 0, np.where(is_one, two, two + one))
-        size = np.where(is_two, two, np.where(is_one, one, FULL - two - one))
-        narrow(n, start.astype(U), size.astype(U), U(16))
-        until = model.until[model.lane[:n], kind]
-        start = np.where(kind > 0, model.until[model.lane[:n], kind - 1], 0)
-        narrow(n, np.where(other, start, 0).astype(U), np.where(other, until - start, FULL).astype(U), U(16))
-        place = np.where(other, own - CLASS_FIRST[kind], 0).astype(U)
-        narrow(n, place, U(1), np.where(other, CLASS_BITS[kind], U(0)))
-        model.update(n, own, kind)
-    for shift in (32, 16, 0):
-        digits[np.arange(lanes), used] = (low >> U(shift)) & U(0xFFFF)
-        used += 1
-    coded: list[bytes] = [b""] * lanes
-    for lane, i in enumerate(order):
-        coded[i] = digits[lane, : used[lane]].astype("<u2").tobytes()
+        other = ~(is_two | (own == model.ids[0]))
+        rest, at = FULL - both, kind * lanes + model.lane
+        start = np.where(other, both + (rest * model.bounds.take(at) >> 10), np.where(is_two, 0, two))
+        end = np.where(other, both + (rest * model.bounds.take(at + lanes) >> 10), np.where(is_two, two, both))
+        unit = span >> 16
+        low += unit * start
+        span = unit * (end - start)
+        over = np.flatnonzero(low >> 48)
+        if len(over):
+            low[over] &= (1 << 48) - 1
+            at = used[over] - 1
+            while len(at):
+                words[at] += np.uint16(1)
+                at = at[words[at] == 0] - 1
+        settled = span < 1 << 32
+        words[used] = low >> 32  # overwritten by the next word unless settled
+        used += settled
+        shift = settled * 16
+        low = np.where(settled, low & ((1 << 32) - 1), low) << shift
+        span <<= shift
+        place = (own - CLASS_FIRST.take(kind)) * other << (bit & 15)
+        at = bit >> 4
+        places[at] |= (place & WORD).astype(np.uint16)
+        places[at + 1] = place >> 16
+        bit += CLASS_BITS.take(kind) * other
+        model.update(own, kind)
+        for lane in ends.get(step + 1, ()):
+            first, last = row[lane], used[lane]
+            tail = [low[lane] >> shift & WORD for shift in (32, 16, 0)]
+            plain = places[first : (bit[lane] + 15) // 16]
+            coded[lane] = np.concatenate([[last - first + 3], words[first:last], tail, plain]).astype("<u2").tobytes()
     return coded
 
 
 def decode_blocks(coded: list[bytes], lengths: list[int]) -> list[np.ndarray]:
     """The ids of blocks coded by :func:`encode_blocks`, given their lengths."""
-    order = sorted(range(len(coded)), key=lambda i: -lengths[i])
-    sizes = np.array([lengths[i] for i in order])
-    lanes, steps = len(coded), int(sizes[0]) if coded else 0
-    digits = np.zeros((lanes, max(map(len, coded), default=0) // 2 + 4), np.uint16)
-    for lane, i in enumerate(order):
-        digits[lane, : len(coded[i]) // 2] = np.frombuffer(coded[i], "<u2")
+    if not coded:
+        return []
+    lanes, steps = len(coded), max(lengths)
+    width = max(map(len, coded)) // 2 + 2
+    words = np.zeros((lanes, width), np.int64)
+    for lane, block in enumerate(coded):
+        words[lane, : len(block) // 2] = np.frombuffer(block, "<u2")
     model = _Model(lanes)
-    span, used = np.full(lanes, (1 << 48) - 1, U), np.full(lanes, 3)
-    code = digits[:, 0].astype(U) << U(32) | digits[:, 1].astype(U) << U(16) | digits[:, 2]
+    row = model.lane * width
+    bit = (row + 1 + words[:, 0]) * 16
+    code, span = words[:, 1] << 32 | words[:, 2] << 16 | words[:, 3], np.full(lanes, (1 << 48) - 1)
+    used = row + 4
+    words = words.ravel()
+    pairs = words.copy()
+    pairs[:-1] |= words[1:] << 16
     ids = np.zeros((steps, lanes), np.int32)
-
-    def narrow(n, unit, start, size):
-        code[:n] -= unit * start
-        span[:n] = unit * size
-        settled = np.flatnonzero(span[:n] < U(1 << 32))
-        if len(settled):
-            code[settled] = code[settled] << U(16) | digits[settled, used[settled]]
-            used[settled] += 1
-            span[settled] <<= U(16)
-
+    # Lanes whose block has ended go on with meaningless ids, which are cut off below.
     for step in range(steps):
-        n = int(np.searchsorted(-sizes, -step, side="left"))
-        two, one = model.predict(n)
-        unit = span[:n] >> U(16)
-        at = np.minimum(code[:n] // unit, U(FULL - 1)).astype(np.int64)
-        is_two = at < two
-        is_one = ~is_two & (at < two + one)
-        other = ~(is_two | is_one)
-        start = np.where(is_two, 0, np.where(is_one, two, two + one))
-        size = np.where(is_two, two, np.where(is_one, one, FULL - two - one))
-        narrow(n, unit, start.astype(U), size.astype(U))
-        unit = span[:n] >> U(16)
-        at = np.minimum(code[:n] // unit, U(FULL - 1)).astype(np.int64)
-        kind = (model.until[:n] <= at[:, None]).sum(axis=1)
-        until = model.until[model.lane[:n], kind]
-        start = np.where(kind > 0, model.until[model.lane[:n], kind - 1], 0)
-        narrow(n, unit, np.where(other, start, 0).astype(U), np.where(other, until - start, FULL).astype(U))
-        bits = np.where(other, CLASS_BITS[kind], U(0))
-        unit = span[:n] >> bits
-        place = np.where(other, np.minimum(code[:n] // unit, (U(1) << bits) - U(1)), U(0))
-        narrow(n, unit, place, U(1))
-        own = np.where(is_two, model.ids[1], np.where(is_one, model.ids[0], CLASS_FIRST[kind] + place.astype(np.int64)))
-        kind = np.where(other, kind, np.searchsorted(CLASS_FIRST, own, side="right") - 1)
-        ids[step, :n] = own
-        model.update(n, own, kind)
-    decoded: list[np.ndarray] = [np.empty(0, np.int32)] * lanes
-    for lane, i in enumerate(order):
-        decoded[i] = ids[: lengths[i], lane]
-    return decoded
+        two, both = model.predict()
+        unit = span >> 16
+        at = np.minimum((code / unit).astype(np.int64), FULL - 1)
+        is_two, other, rest = at < two, at >= both, FULL - both
+        within = np.where(other, (((at - both + 1) * CLASS_FULL - 1) / rest).astype(np.int16), 0)
+        kind = np.add.reduce(model.until <= within, axis=0, dtype=np.uint8).astype(np.int64)
+        at = kind * lanes + model.lane
+        start = np.where(other, both + (rest * model.bounds.take(at) >> 10), np.where(is_two, 0, two))
+        end = np.where(other, both + (rest * model.bounds.take(at + lanes) >> 10), np.where(is_two, two, both))
+        code -= unit * start
+        span = unit * (end - start)
+        settled = span < 1 << 32
+        shift = settled * 16
+        code = code << shift | words.take(used, mode="clip") * settled
+        span <<= shift
+        used += settled
+        bits = CLASS_BITS.take(kind)
+        place = pairs.take(bit >> 4, mode="clip") >> (bit & 15) & ((1 << bits) - 1)
+        bit += bits * other
+        own = np.where(other, CLASS_FIRST.take(kind) + place, np.where(is_two, model.ids[1], model.ids[0])).astype(np.int32)
+        ids[step] = own
+        model.update(own, CLASS_OF.take(own))
+    return [ids[:length, lane] for lane, length in enumerate(lengths)]

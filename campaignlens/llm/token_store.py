@@ -13,7 +13,8 @@ little-endian 32-bit integers, and ``payload``, the ids coded by ``range_coder``
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +22,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campaignlens.llm.bpe import read_tokenizer
-from campaignlens.llm.pieces import PIECE, WordIds, WordwiseEncoder
+from campaignlens.llm.bpe import byte_letters, read_tokenizer
+from campaignlens.llm.pieces import PIECE, WordIds
 from campaignlens.llm.range_coder import BLOCK_IDS, decode_blocks, encode_blocks
 from campaignlens.llm.storage import materialize
 
@@ -38,21 +39,28 @@ ROW_DDL = (
 )
 
 
-def library_encoder(content: str):
-    """The tokenizers library's ids of a text, each distinct word encoded once."""
+@lru_cache(maxsize=1)  # one per worker process: its memory of pieces serves one task after another
+def library_encoder(content: str) -> Callable[[str], np.ndarray]:
+    """The tokenizers library's ids of a text, each distinct piece encoded once."""
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(content)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-    parts = WordIds(lambda piece: tokenizer.encode(piece, add_special_tokens=False).ids, limit=200_000)
-    wordwise = WordwiseEncoder(lambda text: [i for piece in PIECE.findall(text) for i in parts[piece]], limit=200_000)
+    letters = {byte: letter for letter, byte in byte_letters().items()}
+    model = tokenizer.model
 
-    def encode(text: str) -> list[int]:
+    def encode_piece(piece: str) -> bytes:
+        tokens = model.tokenize(piece.encode().decode("latin-1").translate(letters))
+        return np.array([t.id for t in tokens], np.int32).tobytes()
+
+    pieces = WordIds(encode_piece, limit=500_000)
+
+    def encode(text: str) -> np.ndarray:
         if any(token in text for token in special):
-            return tokenizer.encode(text, add_special_tokens=False).ids
-        return wordwise(text)
+            return np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.int32)
+        return np.frombuffer(b"".join(map(pieces.__getitem__, PIECE.findall(text))), np.int32)
 
     return encode
 
@@ -113,7 +121,7 @@ def write_tokens(
         encode, stream = library_encoder(content.value), _Stream(TaskContext.get().partitionId())
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                stream.add(doc_id, np.array([*encode(text.as_py() or ""), end_id], np.int32))
+                stream.add(doc_id, np.append(encode(text.as_py() or ""), np.int32(end_id)))
                 if stream.waiting >= LANES * BLOCK_IDS:
                     yield stream.rows()
         yield stream.rows(last=True)
