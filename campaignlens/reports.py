@@ -34,6 +34,7 @@ from campaignlens.sources.tables import CampaignTables
 from campaignlens.streaming import applications as stream_apps
 from campaignlens.streaming import filings as stream_filings
 from campaignlens.streaming import scorecard as stream_card
+from campaignlens.streaming import surveys as stream_surveys
 
 
 def _t(spark: SparkSession, root: str) -> CampaignTables:
@@ -384,6 +385,14 @@ def stream_application_cooldown(spark: SparkSession, root: str) -> DataFrame:
     return stream_apps.stored_survivors(spark, store_root)
 
 
+def stream_daily_surveys(spark: SparkSession, root: str) -> DataFrame:
+    store_root, checkpoint = _stream_dirs(spark, "daily_surveys")
+    stream_surveys.daily_surveys_stream(
+        spark, _stream_source(root, "tasks"), root, store_root, checkpoint
+    ).awaitTermination()
+    return stream_surveys.stored_daily_surveys(spark, store_root)
+
+
 def stream_scorecard_upsert(spark: SparkSession, root: str) -> DataFrame:
     store_root, checkpoint = _stream_dirs(spark, "scorecard_upsert")
     for table in ("tasks", "filings"):

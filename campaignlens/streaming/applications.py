@@ -19,7 +19,7 @@ same stored rows (history is read de-duplicated by task id).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -44,22 +44,28 @@ def _keys(df: DataFrame, key: tuple[str, str]) -> DataFrame:
     return df.where(F.col(key[0]).isNotNull() & F.col(key[1]).isNotNull()).select(*key).distinct()
 
 
-def revise_survivors(
-    spark: SparkSession, history: DataFrame, new_rows: DataFrame, config: CampaignConfig
+def revise_cascade(
+    history: DataFrame, new_rows: DataFrame, time: Column, ties: list[str], gap: int, in_rounds: bool = False
 ) -> tuple[DataFrame, DataFrame]:
-    """(survivors among the affected rows, affected task ids) after ``new_rows`` arrive."""
-    day = F.unix_date(F.col("apply_date"))
+    """(rows that the cascade keeps among the affected ones, affected rows) after ``new_rows``
+    arrive; ``history`` holds the new rows too."""
     r1 = history.join(_keys(new_rows, PHONE_KEY), list(PHONE_KEY), "left_semi")
     ids = _keys(r1.unionByName(new_rows), ID_KEY)
     r2 = history.join(ids, list(ID_KEY), "left_semi")
     r3 = history.join(_keys(r2, PHONE_KEY), list(PHONE_KEY), "left_semi")
-    pass_one = cooldown_keep(r3, PHONE_KEY, day, ["apply_time"], "task_id", config.cooldown_days)
+    pass_one = cooldown_keep(r3, PHONE_KEY, time, ties, "task_id", gap, in_rounds)
     pass_one = pass_one.join(r2.select("task_id"), "task_id", "left_semi")
-    pass_two = cooldown_keep(pass_one, ID_KEY, day, ["apply_time"], "task_id", config.cooldown_days)
-    survivors = pass_two.where(F.col("apply_date") >= F.lit(config.campaign_start)).select(
+    return cooldown_keep(pass_one, ID_KEY, time, ties, "task_id", gap, in_rounds), r2
+
+
+def revise_survivors(history: DataFrame, new_rows: DataFrame, config: CampaignConfig) -> tuple[DataFrame, DataFrame]:
+    """(survivors among the affected rows, affected task ids) after ``new_rows`` arrive."""
+    day = F.unix_date(F.col("apply_date"))
+    kept, affected = revise_cascade(history, new_rows, day, ["apply_time"], config.cooldown_days)
+    survivors = kept.where(F.col("apply_date") >= F.lit(config.campaign_start)).select(
         "task_id", F.col("credited_manager").alias("manager_id"), "apply_date"
     )
-    return survivors, r2.select("task_id", "apply_date")
+    return survivors, affected.select("task_id", "apply_date")
 
 
 def application_cooldown_stream(
@@ -92,7 +98,7 @@ def application_cooldown_stream(
         )
         store.append_log(session, store_root, HISTORY, new_rows, tag)
         history = distinct_by_id(store.read_log(session, store_root, HISTORY, HISTORY_SCHEMA), "task_id")
-        survivors, affected = revise_survivors(session, history, new_rows, config)
+        survivors, affected = revise_survivors(history, new_rows, config)
         survivors = survivors.checkpoint()
         store.upsert(session, store_root, SURVIVORS, survivors, ["task_id"], "apply_date", removed=affected, tag=tag)
 

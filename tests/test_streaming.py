@@ -17,11 +17,12 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from campaignlens.plans import applications, base, filings, scorecards
+from campaignlens.plans import applications, base, filings, scorecards, surveys
 from campaignlens.sources.tables import CampaignTables
 from campaignlens.streaming import applications as stream_apps
 from campaignlens.streaming import filings as stream_filings
 from campaignlens.streaming import scorecard as stream_card
+from campaignlens.streaming import surveys as stream_surveys
 from compare import assert_same_rows
 
 
@@ -114,6 +115,22 @@ def test_application_cooldown_stream(spark, odd):
     assert_same_rows(got, want.columns, [tuple(r) for r in want.collect()])
 
 
+def test_daily_surveys_stream(spark, odd):
+    work = tempfile.mkdtemp(prefix="stream-surveys-")
+    source = f"{work}/source"
+    late = split_table(f"{odd}/tasks.parquet", source, "research_over_time", parts=2)
+    os.rename(f"{source}/part-000.parquet", f"{work}/early.parquet")  # the earlier half arrives last
+    late = pa.concat_tables([late, pq.read_table(f"{work}/early.parquet")])
+    run_in_two_steps(
+        lambda: stream_surveys.daily_surveys_stream(spark, source, odd, f"{work}/store", f"{work}/ckpt", files_per_batch=1),
+        source,
+        late,
+    )
+    got = stream_surveys.stored_daily_surveys(spark, f"{work}/store")
+    want = surveys.daily_surveys(CampaignTables(spark, odd))
+    assert_same_rows(got, want.columns, [tuple(r) for r in want.collect()])
+
+
 def test_scorecard_upsert_streams(spark, odd):
     work = tempfile.mkdtemp(prefix="stream-card-")
     late = {}
