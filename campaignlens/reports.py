@@ -395,8 +395,6 @@ def stream_daily_surveys(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_scorecard_upsert(spark: SparkSession, root: str) -> DataFrame:
     store_root, checkpoint = _stream_dirs(spark, "scorecard_upsert")
-    for table in ("tasks", "filings"):
-        stream_card.scorecard_stream(
-            spark, table, _stream_source(root, table), root, store_root, f"{checkpoint}/{table}"
-        ).awaitTermination()
+    sources = {table: _stream_source(root, table) for table in ("tasks", "filings")}
+    stream_card.scorecard_stream(spark, sources, root, store_root, checkpoint).awaitTermination()
     return stream_card.stored_scorecard(spark, store_root)

@@ -1,6 +1,6 @@
 """A stored weekly scorecard kept current while tasks and filings stream in.
 
-Each micro-batch of either stream appends its raw rows to that source's history log,
+Each micro-batch appends its raw rows to the history log of their table,
 recomputes the window's scorecard with the batch rules over the logs (so look-back
 rules see every row received), and merges into the stored scorecard only the
 manager-days whose values changed; pairs that no longer score are removed.
@@ -9,6 +9,7 @@ manager-days whose values changed; pairs that no longer score are removed.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from campaignlens.config import DEFAULT, CampaignConfig
@@ -45,8 +46,7 @@ def refresh_scorecard(spark: SparkSession, lookup_root: str, store_root: str, co
 
 def scorecard_stream(
     spark: SparkSession,
-    table: str,
-    source: str,
+    sources: dict[str, str],
     lookup_root: str,
     store_root: str,
     checkpoint: str,
@@ -54,19 +54,26 @@ def scorecard_stream(
     files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Stream ``table`` ('tasks' or 'filings') from ``source`` into the stored scorecard;
-    the other tables are fixed lookups under ``lookup_root``."""
-    reader = spark.readStream.schema(schemas.RAW[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """Stream the tables 'tasks' and 'filings' from their ``sources`` into the stored scorecard;
+    the other tables are fixed lookups under ``lookup_root``. One query reads both, so that
+    the scorecard has a single writer."""
+
+    def read(table: str) -> DataFrame:
+        reader = spark.readStream.schema(schemas.RAW[table])
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        rows = reader.parquet(sources[table])
+        return rows.select(F.struct(*rows.columns).alias(table))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        tag = f"{table}-b{batch_id}"
-        store.append_log(session, store_root, LOGS[table], batch, tag)
-        refresh_scorecard(session, lookup_root, store_root, config, tag)
+        for table, log in LOGS.items():
+            rows = batch.where(F.col(table).isNotNull()).select(f"{table}.*")
+            store.append_log(session, store_root, log, rows, f"{table}-b{batch_id}")
+        refresh_scorecard(session, lookup_root, store_root, config, f"b{batch_id}")
 
-    writer = reader.parquet(source).writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+    arrivals = read("tasks").unionByName(read("filings"), allowMissingColumns=True)
+    writer = arrivals.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 

@@ -131,17 +131,17 @@ def test_daily_surveys_stream(spark, odd):
     assert_same_rows(got, want.columns, [tuple(r) for r in want.collect()])
 
 
-def test_scorecard_upsert_streams(spark, odd):
+def test_scorecard_upsert_stream(spark, odd):
     work = tempfile.mkdtemp(prefix="stream-card-")
     late = {}
     for table, col in (("tasks", "loan_apply_time"), ("filings", "c_date")):
         late[table] = split_table(f"{odd}/{table}.parquet", f"{work}/{table}", col, parts=2)
 
     def run():
-        for table in ("tasks", "filings"):
-            stream_card.scorecard_stream(
-                spark, table, f"{work}/{table}", odd, f"{work}/store", f"{work}/ckpt/{table}", files_per_batch=1
-            ).awaitTermination()
+        sources = {table: f"{work}/{table}" for table in late}
+        stream_card.scorecard_stream(
+            spark, sources, odd, f"{work}/store", f"{work}/ckpt", files_per_batch=1
+        ).awaitTermination()
 
     run()
     for table in ("tasks", "filings"):
