@@ -1,7 +1,8 @@
 """Boilerplate lines by their frequency within a site.
 
-A line that stands on a large share of a host's pages is a menu, a notice or a footer, not
-text of the page. Pages are counted per host, and pages containing a line per host and line;
+A line that many pages of a host share is a menu, a notice or a footer, not text of the page.
+Sites vary these by section, language or campaign, so each variant may stand on a few percent
+of the pages only. Pages are counted per host, and pages containing a line per host and line;
 a line above the ratio goes from every page of that host. The same line may be boilerplate on
 one site and text on another.
 """
@@ -42,15 +43,17 @@ def text_lines(text: Column) -> Column:
 
 
 def drop_site_boilerplate(
-    pages: DataFrame, ratio: float = 0.2, least_pages: int = 3, id_col: str = "page_id", url_col: str = "url", lines: Column | None = None
+    pages: DataFrame, ratio: float = 0.01, least_pages: int = 3, id_col: str = "page_id", url_col: str = "url", lines: Column | None = None
 ) -> DataFrame:
     """Remove lines that stand on more than ``ratio`` of their host's pages.
 
     ``lines`` gives a page's lines as an array, by default those of column ``html``. A line
     must also stand on ``least_pages`` pages, so that small sites lose nothing by chance. A
-    page counts once for a line it repeats. Pages without a host form no site and keep all
-    lines. Returns one row per input row: ``page_id``, ``host``, ``n_lines``, ``n_dropped``
-    and ``text``, the remaining lines in order (empty if none is left).
+    page counts once for a line it repeats. Lines found only on copies of one page, as when a
+    site serves it at several addresses, are its text and stay; pages that differ in any line
+    are no copies. Pages without a host form no site and keep all lines. Returns one row per
+    input row: ``page_id``, ``host``, ``n_lines``, ``n_dropped`` and ``text``, the remaining
+    lines in order (empty if none is left).
     """
     lines = html_lines("html") if lines is None else lines
     cut = materialize(
@@ -59,10 +62,12 @@ def drop_site_boilerplate(
         ),
         "page-lines",
     )
+    content = F.xxhash64("lines").alias("content")
     sites = cut.where("host is not null").groupBy("host").agg(F.count("*").alias("site_pages"))
     # Counted by hash: partial sums leave each task once per line, however many pages share it.
-    seen = cut.where("host is not null").select("host", F.explode(F.array_distinct("lines")).alias("line"))
-    common = seen.groupBy("host", "line").agg(F.count("*").alias("line_pages")).where(F.col("line_pages") >= least_pages)
+    seen = cut.where("host is not null").select("host", content, F.explode(F.array_distinct("lines")).alias("line"))
+    counts = seen.groupBy("host", "line").agg(F.count("*").alias("line_pages"), F.min("content").alias("low"), F.max("content").alias("high"))
+    common = counts.where((F.col("line_pages") >= least_pages) & (F.col("low") < F.col("high")))
     common = common.join(sites, "host").where(F.col("line_pages") > ratio * F.col("site_pages")).select("host", "line")
     common = materialize(common, "site-boilerplate")
 

@@ -160,6 +160,19 @@ def test_site_boilerplate(spark):
     assert (found[20].text, found[21].text, found[22].text) == ("Home", "Home", "")
 
 
+def test_boilerplate_in_variants(spark):
+    """Thirty footers and menus on a thirtieth of the pages each, beside text that is not repeated."""
+    page = "<nav><li>Menu {v}</li></nav><p>Text {k}</p><p>More of {k}</p><footer>Footer {v}</footer>"
+    rows = [(k, f"https://site.example/{k}", page.format(k=k, v=k % 30)) for k in range(300)]
+    rows += [(300 + k, f"https://site.example/article?ref={k}", "<p>Read</p><p>at four addresses</p>") for k in range(4)]
+    rows += [(400 + k, f"https://small.example/{k}", f"<p>Own {k}</p><p>Said {k // 2}</p>") for k in range(20)]
+    found = {r.page_id: r for r in line_dedup.drop_site_boilerplate(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert len(found) == len(rows)
+    assert all((found[k].text, found[k].n_dropped) == (f"Text {k}\nMore of {k}", 2) for k in range(300))
+    assert all(found[300 + k].text == "Read\nat four addresses" for k in range(4))
+    assert all(found[400 + k].text == f"Own {k}\nSaid {k // 2}" for k in range(20))
+
+
 @pytest.mark.parametrize("operator", [exact_dedup.drop_exact_duplicates, near_dedup.drop_near_duplicates, mixing.mix_documents])
 def test_empty_tables(docs, operator):
     assert operator(docs.where("false")).count() == 0
