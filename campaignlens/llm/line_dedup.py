@@ -43,17 +43,19 @@ def text_lines(text: Column) -> Column:
 
 
 def drop_site_boilerplate(
-    pages: DataFrame, ratio: float = 0.01, least_pages: int = 3, id_col: str = "page_id", url_col: str = "url", lines: Column | None = None
+    pages: DataFrame, ratio: float = 0.01, least_pages: int = 3, id_col: str = "page_id", url_col: str = "url", lines: Column | None = None,
+    high_ratio: float = 0.2,
 ) -> DataFrame:
     """Remove lines that stand on more than ``ratio`` of their host's pages.
 
     ``lines`` gives a page's lines as an array, by default those of column ``html``. A line
-    must also stand on ``least_pages`` pages, so that small sites lose nothing by chance. A
-    page counts once for a line it repeats. Lines found only on copies of one page, as when a
-    site serves it at several addresses, are its text and stay; pages that differ in any line
-    are no copies. Pages without a host form no site and keep all lines. Returns one row per
-    input row: ``page_id``, ``host``, ``n_lines``, ``n_dropped`` and ``text``, the remaining
-    lines in order (empty if none is left).
+    must also stand on ``least_pages`` pages, so that small sites lose nothing by chance;
+    two pages are enough if they are more than ``high_ratio`` of the host's pages. A page
+    counts once for a line it repeats. Lines found only on copies of one page, as when a site
+    serves it at several addresses, are its text and stay; pages that differ in any line are
+    no copies. Pages without a host form no site and keep all lines. Returns one row per input
+    row: ``page_id``, ``host``, ``n_lines``, ``n_dropped`` and ``text``, the remaining lines
+    in order (empty if none is left).
     """
     lines = html_lines("html") if lines is None else lines
     cut = materialize(
@@ -67,8 +69,9 @@ def drop_site_boilerplate(
     # Counted by hash: partial sums leave each task once per line, however many pages share it.
     seen = cut.where("host is not null").select("host", content, F.explode(F.array_distinct("lines")).alias("line"))
     counts = seen.groupBy("host", "line").agg(F.count("*").alias("line_pages"), F.min("content").alias("low"), F.max("content").alias("high"))
-    common = counts.where((F.col("line_pages") >= least_pages) & (F.col("low") < F.col("high")))
-    common = common.join(sites, "host").where(F.col("line_pages") > ratio * F.col("site_pages")).select("host", "line")
+    common = counts.where((F.col("line_pages") >= min(2, least_pages)) & (F.col("low") < F.col("high"))).join(sites, "host")
+    share = F.col("line_pages") / F.col("site_pages")
+    common = common.where((share > ratio) & ((F.col("line_pages") >= least_pages) | (share > high_ratio))).select("host", "line")
     common = materialize(common, "site-boilerplate")
 
     placed = cut.where("host is not null").select("row", "host", F.posexplode("lines").alias("position", "line"))

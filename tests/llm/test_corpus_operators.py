@@ -173,6 +173,18 @@ def test_boilerplate_in_variants(spark):
     assert all(found[400 + k].text == f"Own {k}\nSaid {k // 2}" for k in range(20))
 
 
+def test_boilerplate_of_small_sites(spark):
+    """A footer on both of two pages, or on two of three, goes; on two of ten it may be chance."""
+    rows = [
+        (100 * size + k, f"https://site{size}.example/{k}", f"<p>Text {k}</p>" + "<footer>Footer</footer>" * (k < 2))
+        for size in (2, 3, 10) for k in range(size)
+    ]
+    rows += [(k, f"https://copies.example/?ref={k}", "<p>One text</p><footer>Footer</footer>") for k in range(2)]
+    found = {r.page_id: r.text for r in line_dedup.drop_site_boilerplate(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(found[100 * size + k] == f"Text {k}" for size in (2, 3) for k in range(size))
+    assert found[1000] == "Text 0\nFooter" and found[0] == found[1] == "One text\nFooter"
+
+
 @pytest.mark.parametrize("operator", [exact_dedup.drop_exact_duplicates, near_dedup.drop_near_duplicates, mixing.mix_documents])
 def test_empty_tables(docs, operator):
     assert operator(docs.where("false")).count() == 0
