@@ -6,10 +6,11 @@ among the others, again by weight, until no source is above its cap.
 
 A source that must give ``e`` times its size repeats every document ``floor(e)`` times. The
 fraction left is one more pass over documents in a seeded random order, ended where the
-target is reached: the last document reached gives only the words still missing. A row's
-share follows from a few numbers of its source alone (the pass's end), so no source, however
-large, is sorted or gathered in one task: its documents are summed into ``SLICES`` ranges of
-the random order first, and only the range that holds the end is looked at in order.
+target is reached. Documents stay whole: the one in which the target lies is taken or left
+out, whichever ends nearer to the target. A row's share follows from a few numbers of its
+source alone (the pass's end), so no source, however large, is sorted or gathered in one
+task: its documents are summed into ``SLICES`` ranges of the random order first, and only the
+range that holds the end is looked at in order.
 """
 
 from __future__ import annotations
@@ -65,10 +66,11 @@ def mixing_plan(
 
     ``weigh`` adds ``weight`` to a table of ``source`` and ``source_size``. Returns one row
     per input row: ``doc_id``, ``size`` (words), ``source``, ``source_size``, ``target`` (of
-    the source) and ``taken``, at most ``epochs`` (rounded up) times ``size``. The taken
-    words of a source equal its target to within a word, unless rows repeat an id: those
-    are taken or left together. Documents without words, or with a null text, give none.
-    The same ids, sizes and seed give the same plan.
+    the source) and ``taken``, a multiple of ``size`` and at most ``epochs`` (rounded up)
+    times it. The taken words of a source differ from its target by at most half the words
+    of one document (and one word of rounding); rows of a source that repeat an id are taken
+    or left together and count as one document here. Documents without words, or with a null
+    text, give none. The same ids, sizes and seed give the same plan.
     """
     sized = materialize(
         docs.select(
@@ -97,30 +99,25 @@ def mixing_plan(
     reached = end_of_pass(slices.join(targets, same_source).select(slices["*"], "part"), ["slice"], "words", "part")
     reached = materialize(reached.selectExpr("source", "slice", "part - before as need"), "last-slices")
     inside = sized.join(reached, sized["source"].eqNullSafe(reached["source"]) & (sized["slice"] == reached["slice"]))
-    last = end_of_pass(inside.select(sized["*"], "need"), ["draw", "doc_id"], "size", "need")
-    last = last.selectExpr("source as last_source", "draw as last_draw", "doc_id as last_id", "need - before as last_words")
+    inside = inside.groupBy(sized["source"], "draw", "doc_id").agg(F.sum("size").alias("size"), F.first("need").alias("need"))
+    last = end_of_pass(inside, ["draw", "doc_id"], "size", "need")
+    last = last.selectExpr("source as last_source", "draw as last_draw", "doc_id as last_id", "2 * (need - before) >= size as last_taken")
 
     ends = materialize(targets.join(last, F.col("source").eqNullSafe(F.col("last_source")), "left").drop("last_source", "weight"), "pass-ends")
     place, end = F.struct("draw", "doc_id"), F.struct(F.col("last_draw").alias("draw"), F.col("last_id").alias("doc_id"))
-    extra = F.when(F.col("last_draw").isNull(), 0).when(place < end, F.col("size")).when(place == end, F.col("last_words"))
+    again = F.col("last_draw").isNotNull() & ((place < end) | ((place == end) & F.col("last_taken")))
     return sized.join(ends, sized["source"].eqNullSafe(ends["source"])).select(
         "doc_id", "size", sized["source"], "source_size", "target",
-        (F.col("whole") * F.col("size") + F.coalesce(extra, F.lit(0))).cast("long").alias("taken"),
+        ((F.col("whole") + again.cast("long")) * F.col("size")).alias("taken"),
     )
 
 
 def mix_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """The mix itself, columns unchanged: each document as often as its plan says.
+    """The mix itself, rows unchanged: each document as often as its plan says.
 
-    A document of which only a part is taken (at most one per source) is cut after that
-    many words. Documents of which nothing is taken are left out.
+    Documents of which nothing is taken are left out.
     """
     plan = mixing_plan(docs, id_col=id_col, text_col=text_col, **options).where("taken > 0")
-    plan = plan.groupBy("doc_id").agg(F.max("size").alias("_size"), F.max("taken").alias("_taken"))
-    copies = F.expr("sequence(1L, cast(ceil(_taken / _size) as bigint))")
-    rows = docs.join(plan.withColumnRenamed("doc_id", id_col), id_col).withColumn("_copy", F.explode(copies))
-    left = F.col("_taken") - (F.col("_copy") - 1) * F.col("_size")
-    words = F.filter(F.split(F.col(text_col), r"[\x20\x09-\x0D]+"), lambda w: w != "")
-    cut = F.array_join(F.slice(words, F.lit(1), F.greatest(left, F.lit(1)).cast("int")), " ")
-    text = F.when(left >= F.col("_size"), F.col(text_col)).otherwise(cut)
-    return rows.select(*[text.alias(c) if c == text_col else F.col(c) for c in docs.columns])
+    plan = plan.groupBy("doc_id").agg(F.max(F.expr("taken div size")).alias("_copies"))
+    rows = docs.join(plan.withColumnRenamed("doc_id", id_col), id_col)
+    return rows.withColumn("_copy", F.explode(F.expr("sequence(1L, _copies)"))).select(docs.columns)

@@ -80,14 +80,16 @@ def test_parts_of_one_cluster_find_all_links(docs, monkeypatch):
 def test_mixing_reaches_targets(spark, docs):
     plan = mixing.mixing_plan(docs.dropDuplicates(["doc_id"])).collect()
     taken, targets, sizes = collections.Counter(), {}, collections.Counter()
+    largest = collections.Counter()
     for row in plan:
         taken[row.source] += row.taken
         sizes[row.source] += row.size
         targets[row.source] = row.target
-        assert 0 <= row.taken <= 3 * row.size
+        largest[row.source] = max(largest[row.source], row.size)
+        assert 0 <= row.taken <= 3 * row.size and row.taken % max(1, row.size) == 0
     assert sum(targets.values()) == pytest.approx(sum(sizes.values()))
     for source, target in targets.items():
-        assert target <= 3 * sizes[source] + 1e-6 and abs(taken[source] - target) <= 1
+        assert target <= 3 * sizes[source] + 1e-6 and abs(taken[source] - target) <= largest[source] / 2 + 1
     assert sorted(map(str, plan)) == sorted(map(str, mixing.mixing_plan(docs.dropDuplicates(["doc_id"])).collect()))
 
 
@@ -108,6 +110,25 @@ def test_mixed_documents_hold_the_planned_words(docs):
     assert words == {i: n for i, n in plan.items() if n}
 
 
+def test_mixed_documents_stay_whole(spark):
+    """The end of the pass lies within a long document, whose lines and last words must stay."""
+    texts = {k: "\n".join(f"line {n}  of {k}" for n in range(100 + k)) for k in range(12)}
+    rows = spark.createDataFrame([(k, text, f"s{k % 3}") for k, text in texts.items()], "doc_id long, text string, source string")
+    mixed = mixing.mix_documents(rows).collect()
+    assert mixed and all(row.text == texts[row.doc_id] for row in mixed)
+
+
+@pytest.mark.parametrize(("target", "taken"), [(3.0, 0), (5.0, 8), (9.0, 8)])
+def test_last_document_ends_nearest_to_the_target(spark, target, taken):
+    rows = spark.createDataFrame([(1, "a b c d e f g h", "x"), (2, "a b", "y")], "doc_id long, text string, source string")
+
+    def weigh(sizes):
+        return sizes.withColumn("weight", F.when(F.col("source") == "x", target).otherwise(10 - target))
+
+    found = {row.doc_id: row for row in mixing.mixing_plan(rows, weigh, epochs=9.0).collect()}
+    assert (found[1].target, found[1].taken) == (pytest.approx(target), taken)
+
+
 def test_classifier_separates_held_out_documents(spark, data_dir):
     docs, labels = (spark.read.parquet(f"{data_dir}/sf0.01/{t}.parquet") for t in ("documents", "labels"))
     taught, held = labels.where("doc_id % 3 > 0"), labels.where("doc_id % 3 = 0")
