@@ -58,6 +58,18 @@ def cycling_weights(sizes: DataFrame, weights: tuple[float, ...] = (1.0, 2.0, 3.
     return sizes.withColumn("weight", F.element_at(F.array(*map(F.lit, weights)), turn + 1))
 
 
+def _draw(seed: int, id_col: str, text_col: str) -> Column:
+    """A document's place in the random order: by its id, or by its text if it has none."""
+    return F.when(F.col(id_col).isNull(), F.xxhash64(F.lit(seed), F.col(text_col))).otherwise(F.xxhash64(F.lit(seed), F.col(id_col)))
+
+
+def _copies() -> Column:
+    """How often a row with ``draw`` and ``doc_id`` is taken, beside the end of its source's pass."""
+    place, end = F.struct("draw", "doc_id"), F.struct(F.col("last_draw").alias("draw"), F.col("last_id").alias("doc_id"))
+    again = F.col("last_draw").isNotNull() & ((place < end) | ((place == end) & F.col("last_taken")))
+    return F.col("whole") + again.cast("long")
+
+
 def mixing_plan(
     docs: DataFrame, weigh=cycling_weights, epochs: float = 3.0, seed: int = 42,
     id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
@@ -69,13 +81,24 @@ def mixing_plan(
     the source) and ``taken``, a multiple of ``size`` and at most ``epochs`` (rounded up)
     times it. The taken words of a source differ from its target by at most half the words
     of one document (and one word of rounding); rows of a source that repeat an id are taken
-    or left together and count as one document here. Documents without words, or with a null
-    text, give none. The same ids, sizes and seed give the same plan.
+    or left together and count as one document here, as do rows without an id that repeat a
+    text. Documents without words, or with a null text, give none. The same ids, sizes and
+    seed give the same plan.
     """
+    sized, ends = _sizes_and_ends(docs, weigh, epochs, seed, id_col, text_col, source_col)
+    return sized.join(ends, sized["source"].eqNullSafe(ends["source"])).select(
+        "doc_id", "size", sized["source"], "source_size", "target", (_copies() * F.col("size")).alias("taken")
+    )
+
+
+def _sizes_and_ends(
+    docs: DataFrame, weigh, epochs: float, seed: int, id_col: str, text_col: str, source_col: str
+) -> tuple[DataFrame, DataFrame]:
+    """The size of every document, and per source its whole passes and where the last one ends."""
     sized = materialize(
         docs.select(
             F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), word_count(text_col).alias("size"),
-            F.xxhash64(F.lit(seed), F.col(id_col)).alias("draw"),
+            _draw(seed, id_col, text_col).alias("draw"),
         ),
         "document-sizes",
     )
@@ -104,20 +127,22 @@ def mixing_plan(
     last = last.selectExpr("source as last_source", "draw as last_draw", "doc_id as last_id", "2 * (need - before) >= size as last_taken")
 
     ends = materialize(targets.join(last, F.col("source").eqNullSafe(F.col("last_source")), "left").drop("last_source", "weight"), "pass-ends")
-    place, end = F.struct("draw", "doc_id"), F.struct(F.col("last_draw").alias("draw"), F.col("last_id").alias("doc_id"))
-    again = F.col("last_draw").isNotNull() & ((place < end) | ((place == end) & F.col("last_taken")))
-    return sized.join(ends, sized["source"].eqNullSafe(ends["source"])).select(
-        "doc_id", "size", sized["source"], "source_size", "target",
-        ((F.col("whole") + again.cast("long")) * F.col("size")).alias("taken"),
-    )
+    return sized, ends
 
 
-def mix_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+def mix_documents(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+    weigh=cycling_weights, epochs: float = 3.0, seed: int = 42,
+) -> DataFrame:
     """The mix itself, rows unchanged: each document as often as its plan says.
 
-    Documents of which nothing is taken are left out.
+    Documents of which nothing is taken are left out. Rows meet the plan through their
+    source, so those without an id, or repeating one, are mixed like any other.
     """
-    plan = mixing_plan(docs, id_col=id_col, text_col=text_col, **options).where("taken > 0")
-    plan = plan.groupBy("doc_id").agg(F.max(F.expr("taken div size")).alias("_copies"))
-    rows = docs.join(plan.withColumnRenamed("doc_id", id_col), id_col)
-    return rows.withColumn("_copy", F.explode(F.expr("sequence(1L, _copies)"))).select(docs.columns)
+    _, ends = _sizes_and_ends(docs, weigh, epochs, seed, id_col, text_col, source_col)
+    rows = docs.where(F.col(text_col).rlike(WORD)).select(
+        F.struct(*docs.columns).alias("row"), F.col(source_col).alias("row_source"), F.col(id_col).alias("doc_id"),
+        _draw(seed, id_col, text_col).alias("draw"),
+    )
+    rows = rows.join(ends, rows["row_source"].eqNullSafe(ends["source"]))
+    return rows.select("row", F.explode(F.array_repeat(F.lit(0), _copies().cast("int")))).select("row.*")

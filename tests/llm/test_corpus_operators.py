@@ -129,6 +129,17 @@ def test_last_document_ends_nearest_to_the_target(spark, target, taken):
     assert (found[1].target, found[1].taken) == (pytest.approx(target), taken)
 
 
+def test_documents_without_an_id_are_mixed(spark):
+    rows = [(None if k % 2 else k // 4, f"text {k} " + "word " * (k % 9), f"s{k % 3}" if k % 5 else None) for k in range(200)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    planned, mixed = collections.Counter(), collections.Counter()
+    for row in mixing.mixing_plan(table).collect():
+        planned[row.doc_id, row.source] += row.taken
+    for row in mixing.mix_documents(table).collect():
+        mixed[row.doc_id, row.source] += len(row.text.split())
+    assert mixed == +planned and sum(n for (i, _), n in mixed.items() if i is None) > 300
+
+
 def test_classifier_separates_held_out_documents(spark, data_dir):
     docs, labels = (spark.read.parquet(f"{data_dir}/sf0.01/{t}.parquet") for t in ("documents", "labels"))
     taught, held = labels.where("doc_id % 3 > 0"), labels.where("doc_id % 3 = 0")
