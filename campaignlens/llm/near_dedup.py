@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +43,10 @@ def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[pa.Re
             yield part, [shingle_set(t or b"", words, width) for t in part.column(0).cast(pa.binary()).to_pylist()]
 
 
+def _set_keys(sets: list[np.ndarray]) -> pa.Array:
+    return pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary())
+
+
 def _sketch(width: int):
     def run(batches):
         for part, sets in _sets(batches, width):
@@ -56,11 +61,12 @@ def _sketch(width: int):
             yield pa.record_batch(
                 [
                     part.column(1),
+                    part.column(2),
                     pa.array([len(s) for s in sets], pa.int64()),
-                    pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
+                    _set_keys(sets),
                     pa.array(bands, pa.list_(pa.int64())),
                 ],
-                ["doc_id", "n_shingles", "set_key", "bands"],
+                ["doc_id", "text_key", "n_shingles", "set_key", "bands"],
             )
 
     return run
@@ -71,6 +77,7 @@ def _members(width: int):
         for part, sets in _sets(batches, width):
             signatures = superminhash(sets, SIGNATURE)
             columns = {name: part.column(name) for name in ("node", "cluster", "part", "parts")}
+            columns["same_set"] = pc.equal(_set_keys(sets), part.column("set_key").cast(pa.binary()))
             columns["signature"] = pa.array([s.tobytes() for s in signatures], pa.binary())
             columns["shingles"] = pa.array([s.tobytes() for s in sets], pa.binary())
             yield pa.record_batch(list(columns.values()), list(columns))
@@ -125,38 +132,52 @@ def near_duplicate_groups(
     Returns one row per input row: ``doc_id``, ``n_shingles`` (size of the set),
     ``component_id`` (smallest id of the group) and ``kept`` (the id is the group's
     smallest). Null, empty and white-space texts have no shingles and join nothing. Rows
-    repeating an id get the same result each; other columns are ignored. The banding is
-    made for ``percent`` of 80 and above. Ids are whole numbers and not null.
+    repeating an id and a text get the same result each, different texts under one id are
+    judged apart; other columns are ignored. The banding is made for ``percent`` of 80 and
+    above. Ids are whole numbers and not null.
     """
-    texts = docs.select(F.col(text_col).alias("text"), F.col(id_col).cast("long").alias("doc_id"))
+    return _decisions(docs, id_col, text_col, percent, width).drop("text_key")
+
+
+def _decisions(docs: DataFrame, id_col: str, text_col: str, percent: int, width: int) -> DataFrame:
+    """The groups with ``text_key``, which tells the texts of one id apart."""
+    texts = docs.select(
+        F.col(text_col).alias("text"), F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text_col).alias("text_key")
+    )
     sketches = materialize(
-        texts.mapInArrow(_sketch(width), "doc_id long, n_shingles long, set_key binary, bands array<long>"), "sketches"
+        texts.mapInArrow(_sketch(width), "doc_id long, text_key long, n_shingles long, set_key binary, bands array<long>"), "sketches"
     )
     classes = materialize(
         sketches.where("n_shingles > 0")
         .groupBy("set_key")
-        .agg(F.min("doc_id").alias("node"), F.max("n_shingles").alias("size"), F.any_value("bands").alias("bands")),
+        .agg(F.min("doc_id").alias("first_id"), F.max("n_shingles").alias("size"), F.any_value("bands").alias("bands")),
         "shingle-sets",
     )
+    shared_ids = not classes.groupBy("first_id").agg(F.count("*").alias("sets")).where("sets > 1").isEmpty()
+    if shared_ids:  # One id represents several sets: number the sets instead, in the order of their ids.
+        classes = materialize(classes.orderBy("first_id", "set_key").withColumn("node", F.monotonically_increasing_id()), "numbered-sets")
+    else:
+        classes = classes.withColumn("node", F.col("first_id"))
     keyed = classes.select("node", F.posexplode("bands").alias("band", "key"))
     hubs = keyed.groupBy("band", "key").agg(F.min("node").alias("value"), F.max("node").alias("last"))
     hubs = materialize(hubs.where("value < last").drop("last"), "shared-bands")
     clusters = connected_components(None, keyed.join(hubs, ["band", "key"]).select("node", "value"))
 
-    sized = clusters.join(classes.select("node", "size"), "node").withColumnRenamed("component", "cluster")
+    sized = clusters.join(classes.select("node", "size", "first_id", "set_key"), "node").withColumnRenamed("component", "cluster")
     parts = sized.groupBy("cluster").agg(
         F.ceil(F.greatest(F.count("*") / PART_DOCUMENTS, F.sum("size") / PART_SHINGLES)).cast("long").alias("parts")
     )
     members = (
         sized.join(materialize(parts, "cluster-parts"), "cluster")
         .withColumn("part", F.expr("pmod(xxhash64(node), parts)"))
-        .select("node", "cluster", "part", "parts")
+        .select("node", "cluster", "part", "parts", "first_id", "set_key")
     )
     full = (
-        texts.join(members, F.col("doc_id") == F.col("node"))
-        .select("text", "node", "cluster", "part", "parts")
-        .mapInArrow(_members(width), "node long, cluster long, part long, parts long, signature binary, shingles binary")
-        .where("length(shingles) > 0")
+        texts.join(members, F.col("doc_id") == F.col("first_id"))
+        .select("text", "node", "cluster", "part", "parts", "set_key")
+        .mapInArrow(_members(width), "node long, cluster long, part long, parts long, same_set boolean, signature binary, shingles binary")
+        .where("same_set")
+        .drop("same_set")
     )
     links = (
         full.withColumn("other", F.explode(F.expr("sequence(0L, parts - 1)")))
@@ -166,18 +187,20 @@ def near_duplicate_groups(
     )
     links = materialize(links, "links")
     groups = connected_components(None, links.select(F.explode(F.array("a", "b")).alias("node"), F.col("a").alias("value")))
-    labelled = materialize(
-        classes.select("set_key", "node").join(groups, "node", "left")
-        .select("set_key", F.coalesce("component", "node").alias("component_id")),
-        "groups",
-    )
+    labelled = classes.select("set_key", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    if shared_ids:
+        labelled = labelled.join(classes.select(F.col("node").alias("component"), F.col("first_id").alias("component_id")), "component")
+    else:
+        labelled = labelled.withColumn("component_id", F.col("component"))
+    labelled = materialize(labelled.selectExpr("set_key", "component_id", "node = component as leads"), "groups")
     component = F.coalesce("component_id", "doc_id")
     return sketches.join(labelled, "set_key", "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept")
+        "doc_id", "text_key", "n_shingles", component.alias("component_id"),
+        ((component == F.col("doc_id")) & F.coalesce("leads", F.lit(True))).alias("kept"),
     )
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80) -> DataFrame:
     """The documents with one left of each near-duplicate group, all columns unchanged."""
-    dropped = near_duplicate_groups(docs, id_col, text_col, percent).where("not kept").select(F.col("doc_id").alias(id_col))
-    return docs.join(dropped, id_col, "left_anti").select(docs.columns)
+    dropped = _decisions(docs, id_col, text_col, percent, 5).where("not kept").select(F.col("doc_id").alias(id_col), F.col("text_key").alias("_text_key"))
+    return docs.withColumn("_text_key", F.xxhash64(text_col)).join(dropped, [id_col, "_text_key"], "left_anti").select(docs.columns)

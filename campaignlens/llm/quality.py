@@ -19,11 +19,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 META_BUCKETS = 64
-SCHEMA = "doc_id long, text_score double, page_score double, score double, kept boolean"
+SCHEMA = "doc_id long, row_key long, text_score double, page_score double, score double, kept boolean"
 
 
 def text_features(text: bytes) -> np.ndarray:
@@ -149,9 +149,25 @@ def classify_quality(
     the calibrated ``text_score`` and ``page_score``, ``score`` and ``kept``. Without labels
     of both kinds nothing can be learnt: all scores are 1 and every document is kept.
     """
+    return _scored(docs, labels, labelled, pool, rounds, id_col, text_col).drop("row_key")
+
+
+def drop_rejected(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The documents that the classifier keeps, all columns unchanged; rows sharing an id are judged apart."""
+    rejected = _scored(docs, labels, 16_000, 16_000, 3, id_col, text_col).where("not kept")
+    rejected = rejected.select(F.col("doc_id").alias(id_col), F.col("row_key").alias("_row_key")).distinct()
+    return docs.withColumn("_row_key", _row_key(text_col)).join(rejected, [id_col, "_row_key"], "left_anti").select(docs.columns)
+
+
+def _row_key(text_col: str) -> Column:
+    """Tells rows of one id apart by all that the classifier sees of them."""
+    return F.xxhash64(text_col, "lang", "source", "n_chars")
+
+
+def _scored(docs: DataFrame, labels: DataFrame, labelled: int, pool: int, rounds: int, id_col: str, text_col: str) -> DataFrame:
     rows = docs.select(
         F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), F.col("lang").cast("string"),
-        F.col("source").cast("string"), F.col("n_chars").cast("long"),
+        F.col("source").cast("string"), F.col("n_chars").cast("long"), _row_key(text_col).alias("row_key"),
     )
     labels = labels.where("quality in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
     present = rows.select("doc_id").join(labels, "doc_id", "left")
@@ -182,7 +198,7 @@ def classify_quality(
             matrix[places[doc_id]] = np.frombuffer(view, np.float32)
     if not {0, 1} <= set(known.tolist()):
         one = F.lit(1.0)
-        return rows.select("doc_id", one.alias("text_score"), one.alias("page_score"), one.alias("score"), F.lit(True).alias("kept"))
+        return rows.select("doc_id", "row_key", one.alias("text_score"), one.alias("page_score"), one.alias("score"), F.lit(True).alias("kept"))
     model = co_train([m[known >= 0] for m in matrices], known[known >= 0].astype(float), [m[known == -1] for m in matrices], rounds)
     shared = spark.sparkContext.broadcast(model)
 
@@ -191,8 +207,8 @@ def classify_quality(
             if part.num_rows:
                 text, page, joint = shared.value.scores(_features(part))
                 yield pa.record_batch(
-                    [part.column(0), *map(pa.array, (text, page, joint, joint >= shared.value.bound))],
-                    ["doc_id", "text_score", "page_score", "score", "kept"],
+                    [part.column(0), part.column(5), *map(pa.array, (text, page, joint, joint >= shared.value.bound))],
+                    ["doc_id", "row_key", "text_score", "page_score", "score", "kept"],
                 )
 
     return rows.mapInArrow(score, SCHEMA)

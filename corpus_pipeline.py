@@ -16,9 +16,7 @@ from campaignlens.llm.queries import tokenizer_path
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the co-trained classifier accepts."""
-    scored = quality.classify_quality(docs, spark.read.parquet(f"{root}/labels.parquet"))
-    rejected = scored.where("not kept").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    return quality.drop_rejected(docs, spark.read.parquet(f"{root}/labels.parquet"))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

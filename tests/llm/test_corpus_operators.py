@@ -71,6 +71,18 @@ def test_near_groups(docs):
     assert len({find(i) for i in sets}) < len(sets) - 20
 
 
+def test_texts_sharing_an_id_are_judged_apart(spark):
+    def text(name, edit=""):
+        return " ".join(f"{name}{k}" for k in range(200)) + edit
+
+    rows = [(1, text("a")), (5, text("a", " end")), (5, text("b")), (7, text("b", " end")), (2, text("c")), (2, text("d")), (8, text("c", " end")), (9, text("d", " end"))]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    left = {(r.doc_id, r.text) for r in near_dedup.drop_near_duplicates(table).collect()}
+    assert left == {rows[k] for k in (0, 2, 4, 5)}
+    groups = sorted((r.doc_id, r.component_id, r.kept) for r in near_dedup.near_duplicate_groups(table).collect())
+    assert groups == [(1, 1, True), (2, 2, True), (2, 2, True), (5, 1, False), (5, 5, True), (7, 5, False), (8, 2, False), (9, 2, False)]
+
+
 def test_parts_of_one_cluster_find_all_links(docs, monkeypatch):
     whole = sorted(near_dedup.near_duplicate_groups(docs).collect())
     monkeypatch.setattr(near_dedup, "PART_DOCUMENTS", 2)
@@ -148,6 +160,16 @@ def test_classifier_separates_held_out_documents(spark, data_dir):
     assert quality.classify_quality(docs.limit(9), labels.where("false")).where("kept").count() == 9
 
 
+def test_rejected_text_leaves_others_of_its_id(spark, data_dir):
+    docs, labels = (spark.read.parquet(f"{data_dir}/sf0.01/{t}.parquet") for t in ("documents", "labels"))
+    scored = quality.classify_quality(docs, labels)
+    good, bad = (scored.where(f"{which} kept").agg(F.min("doc_id")).first()[0] for which in ("", "not"))
+    # The rejected document again, under the id of an accepted one.
+    both = docs.unionByName(docs.where(F.col("doc_id") == bad).withColumn("doc_id", F.lit(good).cast(docs.schema["doc_id"].dataType)))
+    kept = quality.drop_rejected(both, labels.where(~F.col("doc_id").isin(good, bad))).where(F.col("doc_id") == good).collect()
+    assert [r.text for r in kept] == [docs.where(F.col("doc_id") == good).first().text]
+
+
 def test_classifier_on_odd_rows(docs, spark):
     labels = spark.createDataFrame([(100, 1), (101, 0), (None, 1), (3, None)], "doc_id long, quality int")
     assert quality.classify_quality(docs, labels).count() == docs.count()
