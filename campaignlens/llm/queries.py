@@ -10,13 +10,30 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campaignlens.llm import bpe, exact_dedup, line_dedup, mixing, near_dedup, personal_data, quality, storage, token_store, topk_search
+from campaignlens.llm import (
+    bpe, exact_dedup, line_dedup, mixing, near_dedup, personal_data, quality, sentence_pieces, storage, token_alignment,
+    token_store, topk_search, whitening,
+)
 
 
 def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def piece_model_path() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def _digests(encoded: DataFrame) -> DataFrame:
+    """Number and digest of ``ids``, and digest of ``decoded``."""
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def token_id_store(spark: SparkSession, root: str) -> DataFrame:
     """Write all documents as token ids to a new store and check every document read back."""
     path = storage.run_folder(spark, "token-store")
@@ -36,13 +53,7 @@ def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
-    encoded = bpe.encode_documents(spark.read.parquet(f"{root}/documents.parquet"), tokenizer_path())
-    return encoded.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    return _digests(bpe.encode_documents(spark.read.parquet(f"{root}/documents.parquet"), tokenizer_path()))
 
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
@@ -69,3 +80,19 @@ def site_boilerplate(spark: SparkSession, root: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     """Personal data found in every document: counts per kind and all spans."""
     return personal_data.find_personal_data(spark.read.parquet(f"{root}/documents.parquet"))
+
+
+def token_alignment_figures(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of every document line up between the byte-level and the piece vocabulary."""
+    return token_alignment.align_documents(spark.read.parquet(f"{root}/documents.parquet"), tokenizer_path(), piece_model_path())
+
+
+def embedding_whitening(spark: SparkSession, root: str) -> DataFrame:
+    """All embeddings on their eight directions of largest variance, scaled to unit variance."""
+    whitened = whitening.whiten(spark.read.parquet(f"{root}/embeddings.parquet"))
+    return whitened.withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def sentence_piece_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of every document's ids under the piece vocabulary and of the text decoded from them."""
+    return _digests(sentence_pieces.encode_documents(spark.read.parquet(f"{root}/documents.parquet"), piece_model_path()))
