@@ -83,7 +83,7 @@ def test_export_round_trips_display_headers(spark, tables):
     assert names == {r.manager_name for r in board.select("manager_name").collect()}
     audit = audits.filing_audit(tables, DEFAULT)
     parquet = batch.export_with_display_headers(audit, "filing_audit", out, fmt="parquet")
-    rejected = parquet.where(F.col(display.FILING_HEADERS["season_ok"])).count()
+    rejected = parquet.where(F.col(display.FILING_HEADERS["season_ok"]) == "是").count()
     assert rejected == audit.where(~F.col("season_ok")).count()
 
 
