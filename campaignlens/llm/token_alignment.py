@@ -3,51 +3,36 @@
 Two tokens are linked when their bytes overlap; linked tokens, directly or in a chain, form a
 group. Groups are found by pointer jumping: every token points to the farthest-right token that
 overlaps it, and replacing each pointer by its target's own pointer doubles the distance until
-all tokens of a group point to its last one. This runs on arrays that hold many texts at once.
-
-Both tokenizers always cut a text before a space that follows another character than white
-space, so no group reaches beyond such a *stretch*. Each distinct stretch is aligned once and
-remembered, and a text is the sequence of its stretches.
+all tokens of a group point to its last one. This runs on arrays that hold the tokens of many
+documents at once.
 
 How many documents hold an id pair is known only after all documents are read. Documents are
 therefore stored in chunks: a chunk keeps its distinct id pairs with the number of its documents
-that hold each, and its documents as sequences of stretch numbers. The pairs of all chunks are
-added up, each chunk gets the totals of its own pairs back, and its documents are summed from
+that hold each, and for every document which of them it holds how often. The pairs of all chunks
+are added up, each chunk gets the totals of its own pairs back, and its documents are summed from
 those. What is shuffled are the distinct pairs of a chunk, not the links of every document.
 """
 
 from __future__ import annotations
 
 import hashlib
-import re
 import uuid
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import count
-from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 from campaignlens.llm import bpe, sentence_pieces
-from campaignlens.llm.pieces import PIECE, RUN_OF_SPACES
+from campaignlens.llm.pieces import PIECE
 from campaignlens.llm.storage import materialize
 
-STRETCH_START = re.compile(r"(?<=\S)(?= )")
 CHUNK_BYTES = 8 << 20
-REMEMBERED = 150_000  # stretches a worker process remembers
-
-
-class Stretch(NamedTuple):
-    """The alignment of one stretch of text; ``links`` holds ``a << 32 | b`` for every link."""
-
-    n_a: int
-    n_b: int
-    n_groups: int
-    groups: str
-    links: bytes
 
 
 def group_ends(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -66,114 +51,105 @@ def group_ends(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 class Aligner:
-    """Aligns byte-level BPE (A) with a sentencepiece model (B)."""
+    """Tokens of a byte-level BPE (A) and a sentencepiece model (B), and where they end."""
 
     def __init__(self, tokenizer_json: str, model: bytes):
-        self.bytewise = bpe.StreamingEncoder(bpe.MergeList(tokenizer_json))
-        self.piecewise = sentence_pieces.BacktrackingEncoder(sentence_pieces.PieceModel(model))
-        if not self.piecewise.model.wordwise:
-            raise ValueError("the model has pieces that reach from one word into the next")
-        self.known: dict[str, Stretch | None] = {}
-
-    def _ids(self, stretch: str) -> tuple[list[int], Sequence[int]]:
-        a = [i for piece in PIECE.findall(stretch) for i in self.bytewise.parts.encode(piece)]
-        return a, self.piecewise.word(stretch.replace(" ", sentence_pieces.SPACE))
-
-    def align(self, stretches: Sequence[str]) -> list[Stretch | None]:
-        """Align stretches that begin with a space; None where the tokens' bytes are not the text's."""
-        ids = [self._ids(stretch) for stretch in stretches]
-        pieces_a, pieces_b = self.bytewise.merges.pieces, self.piecewise.model.pieces
-        same = [
-            b"".join(map(pieces_a.__getitem__, a)) == text.encode() == b"".join(map(pieces_b.__getitem__, b))
-            for text, (a, b) in zip(stretches, ids)
-        ]
-        kept = [pair for pair, ok in zip(ids, same) if ok]
-        if not kept:
-            return [None] * len(stretches)
-        (ids_a, ends_a), (ids_b, ends_b) = (
-            (np.array(flat, np.int64), np.cumsum([len(pieces[i]) for i in flat]))
-            for flat, pieces in (([i for a, _ in kept for i in a], pieces_a), ([i for _, b in kept for i in b], pieces_b))
-        )
+        merges = bpe.MergeList(tokenizer_json)
+        if merges.merged != sorted(merges.merged):
+            raise ValueError("the tokenizer's ids do not follow the order of its merges")
+        ranks = {piece: i for i, piece in merges.pieces.items() if i not in merges.special.values()}
+        self.bytewise = tiktoken.Encoding("bytewise", pat_str=PIECE.pattern, mergeable_ranks=ranks, special_tokens={})
+        self.piecewise = SentencePieceProcessor(model_proto=model)
+        self.pieces = sentence_pieces.PieceModel(model).pieces
+        self.sizes_a = np.array([len(merges.pieces.get(i, b"")) for i in range(max(merges.pieces) + 1)])
+        self.sizes_b = np.array([*map(len, self.pieces)])
+        self.names = max(len(self.sizes_a), len(self.sizes_b))
+        self.written = [f"{i}{mark}" for mark in ",|;" for i in range(self.names)]
+
+    def tokens(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of both sides; none where the bytes of either are not those of the text."""
+        if text:
+            spaced = " " + text
+            a, b = self.bytewise.encode_to_numpy(spaced, disallowed_special=()), self.piecewise.encode(text)
+            if self.bytewise.decode_bytes(a) == spaced.encode() == b"".join(map(self.pieces.__getitem__, b)):
+                return a.astype(np.int64), np.array(b)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def _write_groups(self, a: np.ndarray, b: np.ndarray, group_a: np.ndarray, group_b: np.ndarray) -> np.ndarray:
+        """Places in ``written`` that spell ``a1,a2|b1;`` for all groups in order."""
+        last_b = group_b == len(a) + np.arange(len(b))
+        last_a = np.append(np.diff(group_a) != 0, True)[: len(a)]
+        lengths = np.diff(np.flatnonzero(last_b), prepend=-1)  # tokens of B in each group
+        of_a, of_b = np.cumsum(last_a) - last_a, np.cumsum(last_b) - last_b  # the number of a token's group
+        places = np.empty(len(a) + len(b), np.int64)
+        places[np.arange(len(a)) + (np.cumsum(lengths) - lengths)[of_a]] = a + self.names * last_a
+        places[np.arange(len(b)) + np.flatnonzero(last_a)[of_b] + 1] = b + 2 * self.names * last_b
+        return places
+
+    def align(self, texts: Sequence[str | None]) -> pa.RecordBatch:
+        """One chunk (a row of ``CHUNK``) without its documents' ids."""
+        tokens = [self.tokens(text) for text in texts]
+        n_a, n_b = (np.array([len(pair[side]) for pair in tokens]) for side in (0, 1))
+        a, b = (np.concatenate([pair[side] for pair in tokens]) for side in (0, 1))
+        ends_a, ends_b = np.cumsum(self.sizes_a[a]), np.cumsum(self.sizes_b[b])
         group_a, group_b = group_ends(ends_a, ends_b)
-        # Each stretch of bytes between two neighbouring ends of either side is one link.
-        cuts = np.union1d(ends_a, ends_b)
+        written = self._write_groups(a, b, group_a, group_b) if len(a) else a
+        until = np.cumsum(n_a + n_b)
+        groups = ["".join(map(self.written.__getitem__, written[e - n : e].tolist()))[:-1] for e, n in zip(until, n_a + n_b)]
+        # The bytes between two neighbouring ends of either side are one link.
+        ends = np.sort(np.concatenate([ends_a, ends_b]), kind="stable")  # joins two sorted runs
+        cuts = ends[np.append(np.diff(ends) > 0, True)[: len(ends)]]
         link_a = np.searchsorted(ends_a, cuts)
-        links = ids_a[link_a] << 32 | ids_b[np.searchsorted(ends_b, cuts)]
-        found: list[Stretch | None] = []
-        at_a = at_b = at_link = 0
-        rest = iter(kept)
-        for ok in same:
-            if not ok:
-                found.append(None)
-                continue
-            a, b = next(rest)
-            to_a, to_b = at_a + len(a), at_b + len(b)
-            to_link = int(np.searchsorted(link_a, to_a))
-            groups: dict[int, tuple[list[str], list[str]]] = {}
-            for side, own, labels in ((0, a, group_a[at_a:to_a].tolist()), (1, b, group_b[at_b:to_b].tolist())):
-                for token, label in zip(own, labels):
-                    groups.setdefault(label, ([], []))[side].append(str(token))
-            text = ";".join(f"{','.join(x)}|{','.join(y)}" for x, y in groups.values())
-            found.append(Stretch(len(a), len(b), len(groups), text, links[at_link:to_link].tobytes()))
-            at_a, at_b, at_link = to_a, to_b, to_link
-        return found
-
-    def recall(self, stretches: Sequence[str]) -> list[Stretch | None]:
-        """Alignments of the given stretches, new ones aligned together."""
-        new = [stretch for stretch in stretches if stretch not in self.known]
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known, new = {}, list(stretches)
-        aligned = dict(zip(new, self.align(new)))
-        found = [aligned[s] if s in aligned else self.known[s] for s in stretches]
-        self.known.update((s, a) for s, a in aligned.items() if len(s) <= 64)
-        return found
-
-
-def _stretches(text: str) -> list[str]:
-    """The stretches of a text with a space before it."""
-    if RUN_OF_SPACES.search(text) or text.startswith(" "):
-        return STRETCH_START.split(" " + text)
-    return [" " + word for word in text.split(" ")]
-
-
-def _align_chunk(aligner: Aligner, texts: Sequence[str | None]) -> dict[str, list]:
-    """Token and group figures of each text, and what is needed to count its links later."""
-    number: defaultdict[str, int] = defaultdict(count().__next__)
-    sequences = [np.fromiter(map(number.__getitem__, _stretches(text)), np.int32) if text else None for text in texts]
-    stretches = aligner.recall(list(number))
-    unlike = {i for i, s in enumerate(stretches) if s is None}
-    nothing = Stretch(0, 0, 0, "", b"")
-    stretches = [s or nothing for s in stretches]
-    figures = np.array([s[:3] for s in stretches], np.int64).reshape(-1, 3)
-    groups = [s.groups for s in stretches]
-    sizes = np.array([len(s.links) // 8 for s in stretches], np.int64)
-    keys, pair_of_link = np.unique(np.frombuffer(b"".join(s.links for s in stretches), np.int64), return_inverse=True)
-    starts = np.cumsum(sizes) - sizes
-    holders = np.zeros(len(keys), np.int64)
-    docs = []
-    for sequence in sequences:
-        if sequence is None or not unlike.isdisjoint(sequence.tolist()):
-            docs.append((0, 0, 0, 0, "", []))
-            continue
-        once = np.unique(sequence)
-        own = np.repeat(starts[once] - np.cumsum(sizes[once]) + sizes[once], sizes[once]) + np.arange(sizes[once].sum())
-        holders[np.unique(pair_of_link[own])] += 1
-        text = ";".join(map(groups.__getitem__, sequence.tolist()))
-        n_a, n_b, n_groups = figures[sequence].sum(axis=0).tolist()
-        docs.append((n_a, n_b, n_groups, int(sizes[sequence].sum()), hashlib.sha256(text.encode()).hexdigest(), sequence))
-    return {"docs": docs, "keys": keys, "holders": holders, "sizes": sizes, "pairs": pair_of_link}
-
-
-DOC = "struct<doc_id:long,n_a:long,n_b:long,n_groups:long,n_links:long,groups_sha256:string,stretches:array<int>>"
-CHUNK = f"chunk string, docs array<{DOC}>, pairs array<struct<a:int,b:int,documents:long>>, sizes array<int>, links array<int>"
+        doc_of_link = np.repeat(np.arange(len(texts)), n_a)[link_a]
+        code, pairs = pd.factorize(a[link_a] << 32 | b[np.searchsorted(ends_b, cuts)])
+        held, times = np.unique(doc_of_link * len(pairs) + code, return_counts=True)
+        last_b = group_b == len(a) + np.arange(len(b))
+        figures = {
+            "n_a": n_a,
+            "n_b": n_b,
+            "n_groups": np.bincount(np.repeat(np.arange(len(texts)), n_b)[last_b], minlength=len(texts)),
+            "n_links": np.bincount(doc_of_link, minlength=len(texts)),
+        }
+        columns = [pa.array(f, pa.int64()) for f in figures.values()]
+        columns.append(pa.array([hashlib.sha256(text.encode()).hexdigest() if text else "" for text in groups], pa.string()))
+        holders = np.bincount(held % max(1, len(pairs)), minlength=len(pairs))
+        counted = [pa.array(column) for column in ((pairs >> 32).astype(np.int32), pairs.astype(np.int32), holders)]
+        return pa.record_batch(
+            {
+                "chunk": pa.array([uuid.uuid4().hex]),
+                "docs": _one_list(pa.StructArray.from_arrays(columns, [*figures, "groups_sha256"])),
+                "pairs": _one_list(pa.StructArray.from_arrays(counted, ["a", "b", "documents"])),
+                "held": pa.array([_pack(np.diff(held, prepend=0))], pa.binary()),
+                "times": pa.array([_pack(times)], pa.binary()),
+            }
+        )
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """Compressed small numbers, all first bytes before all second bytes and so on."""
+    planes = np.ascontiguousarray(values.astype("<i8").view(np.uint8).reshape(-1, 8).T)
+    return len(values).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def _unpack(data: bytes) -> np.ndarray:
+    size = int.from_bytes(data[:8], "little")
+    planes = np.frombuffer(pa.decompress(data[8:], 8 * size, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, size).T).view("<i8").ravel()
+
+
+def _one_list(values: pa.Array) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+
+
+DOC = "struct<n_a:long,n_b:long,n_groups:long,n_links:long,groups_sha256:string>"
+CHUNK = f"doc_ids array<long>, chunk string, docs array<{DOC}>, pairs array<struct<a:int,b:int,documents:long>>, held binary, times binary"
 RESULT = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
 
 
 def _parts(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
     """Runs of rows with about ``size`` bytes of text; a longer text is a run of its own."""
-    texts = batch.column(1)
     start = held = 0
-    for at, length in enumerate(pa.compute.binary_length(texts).to_pylist()):
+    for at, length in enumerate(pc.binary_length(batch.column(1)).to_pylist()):
         if at > start and held + (length or 0) > size:
             yield batch.slice(start, at - start)
             start, held = at, 0
@@ -182,33 +158,23 @@ def _parts(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
         yield batch.slice(start)
 
 
-def _ragged(parts: Sequence[Sequence[int]]) -> pa.Array:
-    offsets = np.cumsum([0, *map(len, parts)])
-    flat = np.concatenate([np.asarray(p, np.int32) for p in parts]) if parts else np.zeros(0, np.int32)
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat, pa.int32()))
-
-
-def _one_list(values: pa.Array) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
-
-
 def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sum the totals of a chunk's pairs over the links of each of its documents."""
     for batch in batches:
         for at in range(batch.num_rows):
-            docs, sizes, links, totals = (batch.column(n)[at].values for n in ("docs", "sizes", "links", "totals"))
-            per_pair = np.zeros((0 if totals is None else len(totals), 2), np.int64)
-            if len(per_pair):
+            ids, docs, totals = (batch.column(n)[at].values for n in ("doc_ids", "docs", "totals"))
+            held, times = (_unpack(batch.column(n)[at].as_py()) for n in ("held", "times"))
+            per_pair = np.zeros((2, 0 if totals is None else len(totals)), np.int64)
+            if per_pair.size:
                 place = totals.field("place").to_numpy()
-                per_pair[place, 0] = totals.field("best").to_numpy(zero_copy_only=False)
-                per_pair[place, 1] = totals.field("total").to_numpy()
-            running = np.vstack([np.zeros((1, 2), np.int64), np.cumsum(per_pair[links.to_numpy()], axis=0)])
-            ends = np.cumsum(sizes.to_numpy().astype(np.int64))
-            per_stretch = running[ends] - running[ends - sizes.to_numpy()]
-            sequences = docs.field("stretches")
-            sums = np.array([per_stretch[s.values.to_numpy()].sum(axis=0) for s in sequences], np.int64).reshape(-1, 2)
-            columns = {n: docs.field(n) for n in ("doc_id", "n_a", "n_b", "n_groups", "n_links")}
-            columns |= {"n_best": pa.array(sums[:, 0]), "count_sum": pa.array(sums[:, 1]), "groups_sha256": docs.field("groups_sha256")}
+                per_pair[0, place] = totals.field("best").to_numpy(zero_copy_only=False)
+                per_pair[1, place] = totals.field("total").to_numpy()
+            doc, pair = np.divmod(np.cumsum(held), max(1, per_pair.shape[1]))
+            ends = np.searchsorted(doc, np.arange(len(ids) + 1))
+            running = np.cumsum(np.concatenate([np.zeros((2, 1), np.int64), per_pair[:, pair] * times], axis=1), axis=1)
+            n_best, count_sum = np.diff(running[:, ends], axis=1)
+            columns = {"doc_id": ids} | {n: docs.field(n) for n in ("n_a", "n_b", "n_groups", "n_links")}
+            columns |= {"n_best": pa.array(n_best), "count_sum": pa.array(count_sum), "groups_sha256": docs.field("groups_sha256")}
             yield pa.record_batch(columns)
 
 
@@ -243,21 +209,8 @@ def align_documents(docs: DataFrame, tokenizer: str, model: str, id_col: str = "
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _worker_aligner(*content.value)
         for part in (part for batch in batches for part in _parts(batch, CHUNK_BYTES)):
-            found = _align_chunk(aligner, part.column(1).to_pylist())
-            *figures, digests, sequences = zip(*found["docs"])
-            names = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "stretches"]
-            columns = [part.column(0), *(pa.array(f, pa.int64()) for f in figures), pa.array(digests), _ragged(sequences)]
-            keys = found["keys"]
-            pairs = [pa.array((keys >> 32).astype(np.int32)), pa.array((keys & 0xFFFFFFFF).astype(np.int32)), pa.array(found["holders"])]
-            yield pa.record_batch(
-                {
-                    "chunk": pa.array([uuid.uuid4().hex]),
-                    "docs": _one_list(pa.StructArray.from_arrays(columns, names)),
-                    "pairs": _one_list(pa.StructArray.from_arrays(pairs, ["a", "b", "documents"])),
-                    "sizes": _one_list(pa.array(found["sizes"].astype(np.int32))),
-                    "links": _one_list(pa.array(found["pairs"].astype(np.int32))),
-                }
-            )
+            chunk = aligner.align(part.column(1).to_pylist())
+            yield pa.record_batch([_one_list(part.column(0)), *chunk.columns], ["doc_ids", *chunk.schema.names])
 
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     chunks = materialize(texts.mapInArrow(run, CHUNK), "aligned-tokens")
@@ -266,4 +219,4 @@ def align_documents(docs: DataFrame, tokenizer: str, model: str, id_col: str = "
     most = totals.groupBy("a").agg(F.max("total").alias("most"))
     totals = totals.join(most, "a").select("a", "b", "total", (F.col("total") == F.col("most")).alias("best"))
     own = held.join(totals, ["a", "b"]).groupBy("chunk").agg(F.collect_list(F.struct("place", "total", "best")).alias("totals"))
-    return chunks.select("chunk", "docs", "sizes", "links").join(own, "chunk", "left").mapInArrow(_finish, RESULT)
+    return chunks.drop("pairs").join(own, "chunk", "left").mapInArrow(_finish, RESULT)
