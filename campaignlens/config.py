@@ -78,6 +78,14 @@ class CampaignConfig:
     max_address_uses: int = 8
     finished_statuses: tuple = (4, 5)
 
+    place_metres: float = 50.0        # filings this close together were made at one place
+    spelling_share: float = 0.6       # character pairs that two spellings of an address share
+    max_roster_edits: int = 2         # typing slips in account and name together
+    funnel_days: int = 30             # time from a filing to the steps that follow from it
+    core_links: int = 4               # links each member of a dense group has within it
+    min_level_days: int = 7           # shortest stretch of days with a level of its own
+    level_penalty: float = 10.0       # what a further level must save, in variances of the series
+
     filing_points: float = 1.0
     application_points: float = 3.0
     survey_points: float = 4.0

@@ -20,7 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campaignlens.config import DEFAULT, CampaignConfig
-from campaignlens.plans import applications, audits, details, filings, leaderboards, scorecards, surveys
+from campaignlens.plans import (
+    applications, audits, details, distinct_applicants, filings, leaderboards, scorecards, signups, surveys,
+)
 from campaignlens.plans.base import _admitted_base
 from campaignlens.sources import display, sinks
 from campaignlens.sources.tables import CampaignTables
@@ -216,6 +218,28 @@ def leaderboard_bundle_write(tables: CampaignTables, out_root: str, config: Camp
     return sinks.stored_counts(spark, out_root, LEADERBOARD_REPORTS)
 
 
+def roster_from_signups(tables: CampaignTables, out_root: str, config: CampaignConfig = DEFAULT) -> DataFrame:
+    """Match the sign-up forms with managers and write three tables as one bundle: ``matches``,
+    the ``roster`` of matched managers of active village banks, and ``corrections``, the forms
+    that a person has to look at. Returns the matches as stored."""
+    matches = signups.signup_matches(tables, config).checkpoint()
+    reports = {
+        "matches": matches,
+        "roster": signups.signed_up_roster(tables, matches, config),
+        "corrections": signups.forms_to_correct(tables, matches),
+    }
+    version = sinks.publish(tables.spark, out_root, reports)
+    return sinks.read_version(tables.spark, out_root, "matches", None, version)
+
+
+def store_applicant_sets(tables: CampaignTables, out_root: str, config: CampaignConfig = DEFAULT) -> DataFrame:
+    """Write the daily applicant sets of every bank as a new committed version and return it as
+    stored: further periods are answered from it without the applications."""
+    name = "daily_applicant_sets"
+    version = sinks.publish(tables.spark, out_root, {name: distinct_applicants.daily_applicant_sets(tables, config)})
+    return sinks.read_version(tables.spark, out_root, name, None, version)
+
+
 def campaign_weeks(first_monday: dt.date = dt.date(2019, 9, 16), last_sunday: dt.date = dt.date(2019, 12, 29)):
     """Monday-to-Sunday windows covering the campaign."""
     weeks = []

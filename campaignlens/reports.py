@@ -20,18 +20,24 @@ from campaignlens.plans import (
     applications,
     audits,
     base,
+    collusion,
     details,
+    distinct_applicants,
     filings,
     identity,
+    journeys,
     leaderboards,
+    places,
     quality,
     scorecards,
+    shifts,
     surveys,
 )
 from campaignlens.session import shared_work_dir
 from campaignlens.sources import ingest
 from campaignlens.sources.tables import CampaignTables
 from campaignlens.streaming import applications as stream_apps
+from campaignlens.streaming import busiest as stream_busiest
 from campaignlens.streaming import filings as stream_filings
 from campaignlens.streaming import scorecard as stream_card
 from campaignlens.streaming import surveys as stream_surveys
@@ -312,6 +318,41 @@ def applicant_identity_groups(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Ingest and jobs (write below the shared checkpoint folder).
+def filings_at_one_place(spark: SparkSession, root: str) -> DataFrame:
+    return places.filings_at_one_place(_t(spark, root))
+
+
+def respelled_addresses(spark: SparkSession, root: str) -> DataFrame:
+    return places.respelled_addresses(_t(spark, root))
+
+
+def application_prior_filing(spark: SparkSession, root: str) -> DataFrame:
+    return journeys.application_prior_filing(_t(spark, root))
+
+
+def customer_funnel(spark: SparkSession, root: str) -> DataFrame:
+    return journeys.customer_funnel(_t(spark, root))
+
+
+def collusion_cores(spark: SparkSession, root: str) -> DataFrame:
+    return collusion.collusion_cores(_t(spark, root))
+
+
+def activity_shifts(spark: SparkSession, root: str) -> DataFrame:
+    return shifts.activity_shifts(_t(spark, root))
+
+
+def period_distinct_applicants(spark: SparkSession, root: str) -> DataFrame:
+    """Applicants of every run of whole campaign weeks, from newly stored daily summaries."""
+    out = _out(spark, "applicant_sets")
+    stored = batch.store_applicant_sets(_t(spark, root), out)
+    return distinct_applicants.applicants_of_periods(stored, distinct_applicants.whole_week_periods())
+
+
+def roster_from_signups(spark: SparkSession, root: str) -> DataFrame:
+    return batch.roster_from_signups(_t(spark, root), _out(spark, "roster_from_signups"))
+
+
 def tasks_ingest(spark: SparkSession, root: str) -> DataFrame:
     return ingest.ingest(_t(spark, root), "tasks", _out(spark, "tasks_ingest"))
 
@@ -398,3 +439,11 @@ def stream_scorecard_upsert(spark: SparkSession, root: str) -> DataFrame:
     sources = {table: _stream_source(root, table) for table in ("tasks", "filings")}
     stream_card.scorecard_stream(spark, sources, root, store_root, checkpoint).awaitTermination()
     return stream_card.stored_scorecard(spark, store_root)
+
+
+def stream_busiest_addresses(spark: SparkSession, root: str) -> DataFrame:
+    store_root, checkpoint = _stream_dirs(spark, "busiest_addresses")
+    stream_busiest.busiest_addresses_stream(
+        spark, _stream_source(root, "filings"), store_root, checkpoint
+    ).awaitTermination()
+    return stream_busiest.stored_busiest_addresses(spark, store_root)

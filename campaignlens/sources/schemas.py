@@ -48,6 +48,8 @@ FILINGS = _schema(
     ("customer_owner_id", S), ("mobile_phone", S), ("extentive52", S), ("extentive45", S),
     ("data_source", S), ("longitude", D), ("latitude", D), ("real_address", S),
 )
+FILING_VISITS = _schema(("filing_id", L), ("mobile", S), ("longitude", D), ("latitude", D), ("address", S))
+SIGNUPS = _schema(("id", L), ("bank_name", S), ("manager_name", S), ("account", S), ("c_time", TS))
 
 RAW = {
     "banks": BANKS,
@@ -62,6 +64,8 @@ RAW = {
     "photos": PHOTOS,
     "hidden_items": HIDDEN_ITEMS,
     "filings": FILINGS,
+    "filing_visits": FILING_VISITS,
+    "signups": SIGNUPS,
 }
 
 # Tables whose size does not grow with activity (configuration data). Joins may

@@ -6,7 +6,7 @@ from decimal import Decimal
 
 RAW_TABLES = [
     "banks", "products", "questions", "managers", "roster", "qr_codes", "applicants", "tasks",
-    "answers", "photos", "hidden_items", "filings",
+    "answers", "photos", "hidden_items", "filings", "filing_visits", "signups",
 ]
 
 
