@@ -138,6 +138,7 @@ def cooldown_flags(
     keep_col: str,
     gap_col: str,
     in_rounds: bool = False,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Add the cooldown verdict and the whole-day gap from the anchor in force.
 
@@ -145,9 +146,13 @@ def cooldown_flags(
     share a time (nulls last), ``id_col`` is unique and breaks remaining ties. A row with
     a null key column gets null verdict and gap. A null time is rejected unless it is
     the key's first row; its gap is null, as is the gap of the key's first row.
+
+    Where ``df`` is ``source`` with more columns, such as the verdicts of another key, the
+    anchors are found in ``source`` and do not wait for those columns.
     """
     rows = _with_time(df, time)
-    groups = _anchor_groups(rows, keys, ties, id_col, gap, in_rounds)
+    found_in = rows if source is None else _with_time(source, time)
+    groups = _anchor_groups(found_in, keys, ties, id_col, gap, in_rounds)
     joined = rows.join(groups, on=[*keys, "_tk"], how="left")
     is_first_of_time = F.col(id_col) == F.col("_first_id")
     anchor = F.when(is_first_of_time, F.col("_prev_anchor")).otherwise(F.col("_anchor_le"))

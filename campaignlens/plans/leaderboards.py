@@ -96,8 +96,10 @@ def manager_leaderboard(
     scorecard: DataFrame | None = None,
     window_ends: list | None = None,
 ) -> DataFrame:
-    """Roster totals with competition ranks (1, 1, 3) overall and within the bank."""
-    totals = manager_totals(tables, config, scorecard, window_ends)
+    """Roster totals with competition ranks (1, 1, 3) overall and within the bank.
+    Needs ``spark.checkpoint.dir``."""
+    # One row per roster member, stored once: each rank reads the totals twice.
+    totals = manager_totals(tables, config, scorecard, window_ends).checkpoint()
     by = ["window_end"] if window_ends is not None else []
     totals = with_rank(totals, by, "points", "overall_rank")
     totals = with_rank(totals, [*by, "bank_name"], "points", "rank_in_bank")

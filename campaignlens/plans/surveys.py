@@ -46,25 +46,30 @@ def survey_rows(tables: CampaignTables, config: CampaignConfig = DEFAULT) -> Dat
     return _admitted_base(tables, config).where(F.col("research_apply_time") >= F.lit(config.campaign_start))
 
 
-def survey_gap_rows(tables: CampaignTables, config: CampaignConfig = DEFAULT) -> DataFrame:
+def survey_cooldown_gaps(tables: CampaignTables, config: CampaignConfig = DEFAULT) -> DataFrame:
+    """Per campaign survey, the cooldown verdict and whole-day gap under the phone and
+    national-id keys, on finish timestamps, each pass over all rows.
+
+    Both passes read one stored table of the keys and times alone."""
+
     def build():
         gap = config.cooldown_days * DAY_SECONDS
-        flagged = cooldown_flags(
-            survey_rows(tables, config), PHONE_KEY, _finish_seconds(), [], "task_id", gap, DAY_SECONDS,
-            "phone_keep", "phone_gap_days", in_rounds=True,
-        )
-        return cooldown_flags(
-            flagged, ID_KEY, _finish_seconds(), [], "task_id", gap, DAY_SECONDS, "id_keep", "id_gap_days",
-            in_rounds=True,
-        )
+        keys = dict.fromkeys([*PHONE_KEY, *ID_KEY])
+        surveys = survey_rows(tables, config).select("task_id", *keys, _finish_seconds().alias("finished")).checkpoint()
+        flagged = surveys
+        for key, name in ((PHONE_KEY, "phone"), (ID_KEY, "id")):
+            flagged = cooldown_flags(
+                flagged, key, F.col("finished"), [], "task_id", gap, DAY_SECONDS, f"{name}_keep", f"{name}_gap_days",
+                in_rounds=True, source=surveys,
+            )
+        return flagged.select("task_id", "phone_keep", "phone_gap_days", "id_keep", "id_gap_days")
 
     return tables.remember(("survey_gaps", config.rules_key), build)
 
 
-def survey_cooldown_gaps(tables: CampaignTables, config: CampaignConfig = DEFAULT) -> DataFrame:
-    """Per campaign survey, the cooldown verdict and whole-day gap under the phone and
-    national-id keys, on finish timestamps, each pass over all rows."""
-    return survey_gap_rows(tables, config).select("task_id", "phone_keep", "phone_gap_days", "id_keep", "id_gap_days")
+def survey_gap_rows(tables: CampaignTables, config: CampaignConfig = DEFAULT) -> DataFrame:
+    """Every campaign survey with its cooldown verdicts."""
+    return survey_rows(tables, config).join(survey_cooldown_gaps(tables, config), "task_id")
 
 
 def survey_survivors(tables: CampaignTables, config: CampaignConfig = DEFAULT) -> DataFrame:
