@@ -30,7 +30,6 @@ from campaignlens.llm.pieces import WordIds
 
 SPACE = "▁"  # stands for a space in pieces
 NO_PIECE = float("-inf")
-STRETCH = 4096  # characters whose matches are listed at a time
 WORD_START = re.compile(rf"(?<=[^{SPACE}])(?={SPACE})")
 
 codecs.register_error("replace-bytes", lambda e: ("�" * (e.end - e.start), e.end))
@@ -69,31 +68,6 @@ class PieceModel:
         self.from_byte = {i: byte for byte, i in self.byte_ids.items()}
 
 
-class Matches:
-    """The pieces that start at each position of a text, shortest first."""
-
-    def __init__(self, automaton: ahocorasick.Automaton, longest: int, text: str):
-        self.automaton, self.longest, self.text = automaton, longest, text
-        self.stretches: dict[int, list[list[str]]] = {}
-
-    def __getitem__(self, at: int) -> list[str]:
-        number, offset = divmod(at, STRETCH)
-        if number not in self.stretches:
-            if len(self.stretches) == 2:
-                del self.stretches[max(self.stretches, key=lambda n: abs(n - number))]
-            self.stretches[number] = self._list(number * STRETCH)
-        return self.stretches[number][offset]
-
-    def _list(self, start: int) -> list[list[str]]:
-        size = min(STRETCH, len(self.text) - start)
-        found: list[list[str]] = [[] for _ in range(size)]
-        for end, piece in self.automaton.iter(self.text, start, min(len(self.text), start + size + self.longest)):
-            at = end + 1 - len(piece) - start
-            if at < size:
-                found[at].append(piece)
-        return found
-
-
 class BacktrackingEncoder:
     """Ids of whole texts, exactly as the library encodes them."""
 
@@ -103,7 +77,8 @@ class BacktrackingEncoder:
         for piece in model.ids:
             self.automaton.add_word(piece, piece)
         self.automaton.make_automaton()
-        self.longest = max(map(len, model.ids))
+        #: The longest piece that a piece begins with.
+        self.shorter = {p: next((p[:n] for n in range(len(p) - 1, 0, -1) if p[:n] in model.ids), None) for p in model.ids}
         self.compatible = lru_cache(1 << 18)(self._compatible)
         self.words = WordIds(self.word, before=SPACE)
 
@@ -125,24 +100,37 @@ class BacktrackingEncoder:
     def _compatible(self, left: str, right: str) -> bool:
         return self._merge(left + right) == ([left, right] if left else [right])
 
+    def _longest(self, text: str, at: int) -> Iterator[str]:
+        """The longest piece at ``at``, then the longest where that one ends, and so on."""
+        for last, piece in self.automaton.iter_long(text, at):
+            while at + len(piece) <= last:
+                yield text[at]
+                at += 1
+            yield piece
+            at = last + 1
+        yield from text[at:]
+
     def divide(self, text: str) -> list[str]:
         """The pieces of a text in which spaces are already replaced."""
-        matches = Matches(self.automaton, self.longest, text)
-        failed = bytearray(len(text) // 8 + 1)  # one bit a position
+        size = len(text)
+        failed = bytearray(size // 8 + 1)  # one bit a position
         taken: list[str] = []
-        at, below = 0, self.longest + 1
-        while at < len(text):
-            before = taken[-1] if taken else ""
-            for piece in reversed(matches[at] or [text[at]]):
+        at, before, longest = 0, "", self._longest(text, 0)
+        piece = next(longest, None)
+        while at < size:
+            if piece is None:  # nothing fits behind this position, so no piece ends here
+                failed[at >> 3] |= 1 << (at & 7)
+                piece = taken.pop()
+                at, before = at - len(piece), taken[-1] if taken else ""
+            else:
                 end = at + len(piece)
-                if len(piece) < below and not failed[end >> 3] >> (end & 7) & 1 and self.compatible(before, piece):
+                if not failed[end >> 3] >> (end & 7) & 1 and self.compatible(before, piece):
                     taken.append(piece)
-                    at, below = end, self.longest + 1
-                    break
-            else:
-                failed[at >> 3] |= 1 << (at & 7)
-                below = len(taken.pop())
-                at -= below
+                    at, before = end, piece
+                    longest = longest or self._longest(text, at)
+                    piece = next(longest, None)
+                    continue
+            piece, longest = self.shorter.get(piece), None
         return taken
 
     def word(self, text: str) -> tuple[int, ...]:
