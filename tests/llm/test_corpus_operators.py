@@ -247,3 +247,21 @@ def test_empty_tables(docs, operator):
 def test_pipeline_decodes_what_it_encodes(spark, data_dir):
     rows = corpus_pipeline.run(spark, f"{data_dir}/sf0.001")
     assert rows.count() > 50 and rows.where("not round_trip").isEmpty()
+
+
+def test_every_unlabelled_document_takes_part_in_co_training(spark):
+    # Made-up features: the first view tells good from bad, the second must learn it from unlabelled rows.
+    draw = np.random.default_rng(3)
+    good = draw.integers(0, 2, 20_000)
+    views = [np.column_stack([good * 8.0 - 4 + draw.normal(size=len(good)), draw.normal(size=len(good))]).astype(np.float32) for _ in range(2)]
+    rows = [(a.tobytes(), b.tobytes()) for a, b in zip(*views)]
+    pool = spark.createDataFrame(rows, "text binary, page binary").repartition(12)
+    teacher = quality.Logistic.fit(views[0][:200], good[:200])
+    scale = quality.Logistic.fit(teacher.margin(views[0][:200])[:, None], good[:200])
+    student = quality.Logistic.fit(views[1][:50], good[:50])
+    chance = scale.chance(teacher.margin(views[0])[:, None])
+    sure = (chance >= 0.9) | (chance <= 0.1)
+    assert sure.sum() > 16_000
+    found = quality._taught_by(pool, 0.9)(1, teacher, scale)(student)
+    assert np.allclose(found, student.sums(views[1][sure], (chance[sure] > 0.5).astype(float)))
+    assert quality._taught_by(pool, 2.0)(1, teacher, scale)(student) is None
