@@ -54,13 +54,15 @@ def applicants_of_periods(sets: DataFrame, periods: Sequence[tuple[dt.date, dt.d
     bounds = sorted({day for first, last in periods for day in (first, last + dt.timedelta(1))})
     stretch = F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b <= F.col("day")))
     joined = (
-        sets.where(F.col("day").between(F.lit(bounds[0]), F.lit(bounds[-1])))
+        sets.where((F.col("day") >= F.lit(bounds[0])) & (F.col("day") < F.lit(bounds[-1])))
         .groupBy("bank_id", "part", stretch.alias("stretch"))
-        .agg(F.min("day").alias("day"), F.bitmap_or_agg("members").alias("members"))
+        .agg(F.bitmap_or_agg("members").alias("members"))
     )
-    wanted = F.broadcast(spark.createDataFrame(sorted(set(periods)), "first_day date, last_day date"))
+    number = {bound: n for n, bound in enumerate(bounds, 1)}
+    held = [(n, first, last) for first, last in set(periods) for n in range(number[first], number[last + dt.timedelta(1)])]
+    wanted = F.broadcast(spark.createDataFrame(held, "stretch int, first_day date, last_day date"))
     return (
-        joined.join(wanted, F.col("day").between(F.col("first_day"), F.col("last_day")))
+        joined.join(wanted, "stretch")
         .groupBy("bank_id", "first_day", "last_day", "part")
         .agg(F.bitmap_or_agg("members").alias("members"))
         .groupBy("bank_id", "first_day", "last_day")

@@ -70,6 +70,5 @@ def stored_busiest_addresses(spark: SparkSession, store_root: str, share: float
     """Addresses with more than ``share`` of all counted filings. Counts are at most a thousandth
     of all filings too low, so every address with twice that share is listed."""
     summary = store.stored(spark, store_root, SUMMARY, SCHEMA)
-    total = summary.where("address is null").agg(F.max("uses").alias("rows"))
-    listed = summary.where("address is not null").join(F.broadcast(total), F.col("uses") > F.col("rows") * share)
-    return listed.select("address", "uses")
+    rows = summary.where("address is null").agg(F.max("uses")).first()[0] or 0
+    return summary.where(F.col("address").isNotNull() & (F.col("uses") > rows * share))
