@@ -74,7 +74,7 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 
 def site_boilerplate(spark: SparkSession, root: str) -> DataFrame:
     """Text of all web pages without the lines that their site repeats."""
-    return line_dedup.drop_site_boilerplate(spark.read.parquet(f"{root}/pages.parquet"))
+    return line_dedup.drop_site_boilerplate(spark.read.parquet(f"{root}/pages.parquet"), least_pages=2)
 
 
 def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:

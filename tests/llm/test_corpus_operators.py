@@ -239,6 +239,53 @@ def test_boilerplate_of_small_sites(spark):
     assert found[1000] == "Text 0\nFooter" and found[0] == found[1] == "One text\nFooter"
 
 
+def test_two_pages_are_enough_on_request(spark):
+    """With a floor of two pages the ratio alone decides, and copies of an article under other menus keep their text."""
+    rows = [(k, f"https://site.example/{k}", f"<p>Text number {k}</p>" + "<footer>Footer</footer>" * (k < 2)) for k in range(10)]
+    article = "<p>The first paragraph</p><p>The second paragraph</p><p>The third paragraph</p>"
+    rows += [(20 + k, f"https://copies.example/{k}", f"<li>Menu {k}</li>{article}") for k in range(2)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in line_dedup.drop_site_boilerplate(pages, least_pages=2).collect()}
+    assert found[0] == "Text number 0" and found[1] == "Text number 1"
+    assert all(found[20 + k] == f"Menu {k}\nThe first paragraph\nThe second paragraph\nThe third paragraph" for k in range(2))
+    assert line_dedup.drop_site_boilerplate(pages, 0.2, least_pages=2).where("page_id = 0").first().text == "Text number 0\nFooter"
+
+
+def test_boilerplate_equals_a_plain_version(spark):
+    """Random pages of three sites, with copies of articles under other menus, nulls, repeated rows and clashing columns."""
+    draw = random.Random(5)
+    pages = []
+    for k in range(240):
+        article = [f"article {k // 2 if k % 10 < 2 else k} part {part} " + "x" * 40 for part in range(3)]
+        lines = [f"menu {draw.randrange(12)}"] + article + [f"footer {draw.randrange(40)}"] * draw.choice([0, 1, 2])
+        pages.append((k, f"https://site{k % 3 if k > 20 else 0}.example/{k}", lines, "clash", 7))
+    pages += [pages[5], (900, None, ["menu 1"], None, None), (901, "https://site0.example/", None, None, None), (None, "https://site1.example/", ["menu 1", "word " * 200_000], "", 0)]
+    sites, beside, on = collections.Counter(), collections.defaultdict(set), collections.Counter()
+    host_of = {url: url and url[8:].split("/")[0] for _, url, *_ in pages}
+    for _, url, lines, *_ in pages:
+        sites[host_of[url]] += 1
+        for line in set(lines or []):
+            on[host_of[url], line] += 1
+            beside[host_of[url], line].add(tuple(sorted(set(lines), key=lambda x: (len(x), x))[-3:]))
+    want = []
+    for page, url, lines, *_ in pages:
+        host = host_of[url]
+        kept = [x for x in lines or [] if not host or len(beside[host, x]) < 2 or on[host, x] / sites[host] <= 0.05]
+        want.append((page, host, len(lines or []), len(lines or []) - len(kept), "\n".join(kept)))
+    table = spark.createDataFrame(pages, "page_id long, url string, body array<string>, line string, row long").repartition(4)
+    given = F.coalesce("body", F.array().cast("array<string>"))
+    found = [tuple(r) for r in line_dedup.drop_site_boilerplate(table, 0.05, 2, lines=given).collect()]
+    assert sorted(found, key=str) == sorted(want, key=str)
+    assert line_dedup.drop_site_boilerplate(table.where("false"), lines=given).count() == 0
+
+
+def test_character_references(spark):
+    texts = ["&copy; 2020 &middot; a&amp;lt;b", "&#169;&#xA9;&#x1F600;", "&#0;&#xD800;&#9999999;", "AT&T &unknown; &amp", "a&nbsp;b&#10;c", "&", "", None]
+    table = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "k int, text string").repartition(2)
+    found = [r[0] for r in table.select("k", line_dedup.decode_references(F.col("text")).alias("t")).orderBy("k").select("t").collect()]
+    assert found == ["© 2020 · a&lt;b", "©©😀", "\ufffd" * 3, "AT&T &unknown; &amp", "a b c", "&", "", None]
+
+
 @pytest.mark.parametrize("operator", [exact_dedup.drop_exact_duplicates, near_dedup.drop_near_duplicates, mixing.mix_documents])
 def test_empty_tables(docs, operator):
     assert operator(docs.where("false")).count() == 0
