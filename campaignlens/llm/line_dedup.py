@@ -69,6 +69,11 @@ def text_lines(text: Column) -> Column:
     return F.filter(lines, lambda line: line != "")
 
 
+def line_key(line: str) -> Column:
+    """128 bits that stand for a line where it is counted and joined, so that its text is not shuffled."""
+    return F.struct(F.xxhash64(line).alias("a"), F.xxhash64(F.lit(1), line).alias("b"))
+
+
 def drop_site_boilerplate(
     pages: DataFrame, ratio: float = 0.01, least_pages: int = 3, id_col: str = "page_id", url_col: str = "url", lines: Column | None = None,
     high_ratio: float = 0.2,
@@ -96,14 +101,16 @@ def drop_site_boilerplate(
     sites = cut.where("host is not null").groupBy("host").agg(F.count("*").alias("site_pages"))
     # Partial sums leave each task once per line, however many pages share it.
     seen = cut.where("host is not null").select("host", "article", F.explode(F.array_distinct("lines")).alias("line"))
-    counts = seen.groupBy("host", "line").agg(F.count("*").alias("line_pages"), F.min("article").alias("low"), F.max("article").alias("high"))
+    seen = seen.select("host", "article", line_key("line").alias("key"))
+    counts = seen.groupBy("host", "key").agg(F.count("*").alias("line_pages"), F.min("article").alias("low"), F.max("article").alias("high"))
     common = counts.where("low < high").join(sites, "host")
     share = F.col("line_pages") / F.col("site_pages")
-    common = common.where((share > ratio) & ((F.col("line_pages") >= least_pages) | (share > high_ratio))).select("host", "line")
+    common = common.where((share > ratio) & ((F.col("line_pages") >= least_pages) | (share > high_ratio))).select("host", "key")
     common = materialize(common, "site-boilerplate")
 
     placed = cut.where("host is not null").select("row", "host", F.posexplode("lines").alias("position", "line"))
-    drops = placed.join(common, ["host", "line"]).groupBy("row").agg(F.collect_set("position").alias("drops"))
+    placed = placed.select("row", "host", "position", line_key("line").alias("key"))
+    drops = placed.join(common, ["host", "key"]).groupBy("row").agg(F.collect_set("position").alias("drops"))
     kept = F.filter(F.col("lines"), lambda _, at: ~F.array_contains(F.coalesce("drops", F.array().cast("array<int>")), at))
     return cut.join(drops, "row", "left").select(
         "page_id", "host", F.size("lines").alias("n_lines"),
