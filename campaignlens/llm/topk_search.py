@@ -126,8 +126,10 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec_i
     chunks = max(1, -(-queries.count() * 256 // QUERIES_A_GROUP))
 
     def dealt(table: DataFrame, own: str, count: int, other: str, others: int) -> DataFrame:
-        own_group = F.pmod(F.xxhash64("ids"), F.lit(count)).alias(own)
-        return table.select("*", own_group, F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other))
+        # Both numbers are long on both sides: an int and a long of one value are shuffled to different partitions.
+        own_group = F.pmod(F.xxhash64("ids"), F.lit(count)).cast("long").alias(own)
+        every_other = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(others - 1).cast("long"))).alias(other)
+        return table.select("*", own_group, every_other)
 
     grid = dealt(blocks, "shard", shards, "chunk", chunks).groupBy("shard", "chunk")
     asked = dealt(queries, "chunk", chunks, "shard", shards).groupBy("shard", "chunk")

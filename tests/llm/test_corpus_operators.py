@@ -190,6 +190,23 @@ def test_top_k_is_exact(spark):
         assert sorted(best) == [(k + 1, i, -s) for k, (s, i) in enumerate(right)]
 
 
+def test_top_k_searches_all_blocks_whatever_the_partitions(spark):
+    vectors = np.random.default_rng(3).integers(-9, 10, (900, 6))
+    table = spark.createDataFrame([(i, [x / 256 for x in v]) for i, v in enumerate(vectors.tolist())], "vec_id long, embedding array<double>")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")  # small groups stay in partitions of their own, as large ones do
+    try:
+        found = {tuple(row) for row in topk_search.top_k(table, F.col("vec_id") % 50 == 0).collect()}
+    finally:
+        spark.conf.set(setting, before)
+    right = set()
+    for query in range(0, 900, 50):
+        best = sorted((-int(vectors[query] @ v), i) for i, v in enumerate(vectors) if i != query)[:5]
+        right |= {(query, k + 1, i, -s) for k, (s, i) in enumerate(best)}
+    assert found == right
+
+
 def test_chat_events_fold_and_render_reversibly(spark):
     # Made-up log: a streamed answer started anew, an edited question, a delivery repeated.
     log = [
