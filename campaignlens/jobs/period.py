@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from campaignlens.config import DEFAULT
 from campaignlens.jobs import batch
+from campaignlens.plans.base import _admitted_base
 from campaignlens.session import build_session
 from campaignlens.sources.tables import CampaignTables
 
@@ -46,11 +47,12 @@ def run_period(
     if mode == "monthly" and (start.day != 1 or end != month_end):
         raise ValueError(f"monthly mode needs one calendar month, not {first} to {last}")
     tables, config = CampaignTables(spark, root), DEFAULT.with_window(start, end)
-    audited = batch.audit_job(tables, f"{out_root}/audit", config)
-    if mode == "monthly":
-        scored = batch.monthly_scoring_job(tables, f"{out_root}/monthly", start.year, start.month, config)
-    else:
-        scored = batch.weekly_scoring_job(tables, f"{out_root}/weekly", config)
+    with batch.persisted([_admitted_base(tables, config)]):  # both jobs start from it
+        audited = batch.audit_job(tables, f"{out_root}/audit", config)
+        if mode == "monthly":
+            scored = batch.monthly_scoring_job(tables, f"{out_root}/monthly", start.year, start.month, config)
+        else:
+            scored = batch.weekly_scoring_job(tables, f"{out_root}/weekly", config)
     return audited.select(F.lit("audit").alias("job"), "report", "part", "rows").unionByName(
         scored.select(F.lit("scoring").alias("job"), "report", F.lit("all").alias("part"), "rows")
     )

@@ -2,15 +2,18 @@
 
 import contextlib
 import io
+import random
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from campaignlens.operators.firsts import group_counts
-from campaignlens.operators.neighbors import neighbor_times
+from campaignlens.operators.neighbors import burst_flags, lone_ids, neighbor_times
+from campaignlens.plans import filings
 from campaignlens.plans.base import with_completion
 from campaignlens.plans.details import qr_month_applications
+from campaignlens.sources import schemas
 from campaignlens.sources.tables import CampaignTables
 
 
@@ -63,3 +66,24 @@ def test_tasks_without_a_survey_are_spread(spark, shuffled_joins):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert used > 1
+
+
+def test_filing_rules_shuffle_whole_filings_twice_at_most(spark, shuffled_joins):
+    schema = schemas.RAW["filings"]
+    rows = spark.createDataFrame([tuple(None for _ in schema)], schema)
+    tables = CampaignTables(spark, "", {"filings": rows})
+    for rules in (filings.valid_filings, filings.audited_filings):
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            rules(tables).explain("formatted")
+        shuffled = re.findall(r"\(\d+\) Exchange\s+Input \[\d+\]: \[(.*?)\]\n", out.getvalue())
+        assert 1 <= sum("name#" in columns for columns in shuffled) <= 2
+
+
+def test_lone_ids_are_the_rows_outside_bursts(spark):
+    draw = random.Random(4)
+    rows = [(i, draw.choice("ab"), draw.randrange(6000)) for i in range(60)]
+    df = spark.createDataFrame(rows, "id long, k string, t long")
+    calm = {r.id for r in burst_flags(df, ["k"], "t", "id", 60).where("burst_ok").collect()}
+    assert 0 < len(calm) < len(rows)
+    assert {r.id for r in lone_ids(df, ["k"], "t", "id", 60).collect()} == calm
