@@ -6,13 +6,16 @@ ids form one stream per range of documents (``shard``), cut into blocks of ``BLO
 
 A row holds ``shard``, ``block`` (number within the shard), ``n_ids``, ``first`` (number
 within the shard of the first document in the block), ``doc_ids`` and ``doc_sizes`` (the
-documents in the block and how many of their ids it holds), ``crc32`` of the block's ids as
-little-endian 32-bit integers, and ``payload``, the ids coded by ``range_coder``.
+documents in the block and how many of their ids it holds), ``left`` (ids of the last document
+that later blocks hold), ``crc32`` of the block's ids as little-endian 32-bit integers, and
+``payload``, the ids coded by ``range_coder``.
 """
 
 from __future__ import annotations
 
+import string
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -23,25 +26,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campaignlens.llm.bpe import byte_letters, read_tokenizer
-from campaignlens.llm.pieces import PIECE, WordIds
+from campaignlens.llm.pieces import PIECE, RUN_OF_SPACES, WordIds
 from campaignlens.llm.range_coder import BLOCK_IDS, decode_blocks, encode_blocks
-from campaignlens.llm.storage import materialize
 
-LANES = 1024  # blocks coded side by side
+LANES = 2048  # blocks coded side by side
+LETTERS_AND_SPACE = frozenset(string.ascii_letters + " ")
 ROW = pa.schema(
     {
         "shard": pa.int64(), "block": pa.int64(), "n_ids": pa.int64(), "first": pa.int64(), "doc_ids": pa.list_(pa.int64()),
-        "doc_sizes": pa.list_(pa.int64()), "crc32": pa.int64(), "payload": pa.binary(),
+        "doc_sizes": pa.list_(pa.int64()), "left": pa.int64(), "crc32": pa.int64(), "payload": pa.binary(),
     }
 )
 ROW_DDL = (
-    "shard long, block long, n_ids long, first long, doc_ids array<long>, doc_sizes array<long>, crc32 long, payload binary"
+    "shard long, block long, n_ids long, first long, doc_ids array<long>, doc_sizes array<long>, left long, crc32 long, "
+    "payload binary"
 )
 
 
 @lru_cache(maxsize=1)  # one per worker process: its memory of pieces serves one task after another
 def library_encoder(content: str) -> Callable[[str], np.ndarray]:
-    """The tokenizers library's ids of a text, each distinct piece encoded once."""
+    """The tokenizers library's ids of a text, each distinct word and piece of a word encoded once."""
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(content)
@@ -51,16 +55,22 @@ def library_encoder(content: str) -> Callable[[str], np.ndarray]:
     letters = {byte: letter for letter, byte in byte_letters().items()}
     model = tokenizer.model
 
-    def encode_piece(piece: str) -> bytes:
-        tokens = model.tokenize(piece.encode().decode("latin-1").translate(letters))
-        return np.array([t.id for t in tokens], np.int32).tobytes()
+    def encode_new(word: str) -> bytes:
+        pieces = [word] if word.isascii() and word[1:].isalpha() and word[0] in LETTERS_AND_SPACE else PIECE.findall(word)
+        if len(pieces) > 1:
+            return b"".join(map(known.__getitem__, pieces))
+        tokens = model.tokenize(word.encode().decode("latin-1").translate(letters))
+        return array("i", [t.id for t in tokens]).tobytes()
 
-    pieces = WordIds(encode_piece, limit=500_000)
+    known = WordIds(encode_new, limit=800_000)
 
     def encode(text: str) -> np.ndarray:
         if any(token in text for token in special):
             return np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.int32)
-        return np.frombuffer(b"".join(map(pieces.__getitem__, PIECE.findall(text))), np.int32)
+        # Each word with the space before it.
+        whole = "\0" in text or RUN_OF_SPACES.search(text)
+        words = PIECE.findall(text) if whole else text.replace(" ", "\0 ").split("\0")
+        return np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32)
 
     return encode
 
@@ -98,7 +108,7 @@ class _Stream:
             rows.append(
                 {
                     "shard": self.shard, "block": self.block, "n_ids": len(ids), "first": held[0][0],
-                    "doc_ids": [d for _, d, _ in held], "doc_sizes": [s for _, _, s in held],
+                    "doc_ids": [d for _, d, _ in held], "doc_sizes": [s for _, _, s in held], "left": left - size,
                     "crc32": zlib.crc32(ids.astype("<u4").tobytes()), "payload": payload,
                 }
             )
@@ -165,6 +175,34 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).mapInArrow(run, "shard long, number long, doc_id long, at long, ids array<int>")
 
 
+def _product(a: int, b: int) -> int:
+    """Product modulo the polynomial of CRC-32, whose lowest power stands in the highest bit."""
+    product = 0
+    while a:
+        if a >> 31:
+            product ^= b
+        a = a << 1 & 0xFFFFFFFF
+        b = b >> 1 ^ (0xEDB88320 if b & 1 else 0)
+    return product
+
+
+@lru_cache(maxsize=64)
+def _shift(doublings: int) -> int:
+    """What moves a checksum on by ``2 ** doublings`` bytes."""
+    return _product(_shift(doublings - 1), _shift(doublings - 1)) if doublings else 1 << 23
+
+
+def crc32_share(crc: int, after: int) -> int:
+    """What a part with checksum ``crc`` adds to the checksum of data with ``after`` more bytes behind it.
+
+    The checksum of the whole is the exclusive or of the shares of its parts.
+    """
+    for doublings in range(after.bit_length()):
+        if after >> doublings & 1:
+            crc = _product(_shift(doublings), crc)
+    return crc
+
+
 def document_checksums(spark: SparkSession, path: str) -> DataFrame:
     """Place, length and checksum of every stored document, computed from the decoded ids.
 
@@ -177,33 +215,24 @@ def document_checksums(spark: SparkSession, path: str) -> DataFrame:
             data = memoryview(ids.astype("<u4").tobytes())
             ends = np.cumsum(row["doc_sizes"])
             starts = ends - row["doc_sizes"]
-            parts = [data[4 * a : 4 * b] for a, b in zip(starts, ends)]
-            # Only the first and the last document of a block can go on in another one.
-            edge = [bytes(p) if k in (0, len(parts) - 1) else None for k, p in enumerate(parts)]
+            checksums = [zlib.crc32(data[4 * a : 4 * b]) for a, b in zip(starts, ends)]
+            checksums[-1] = crc32_share(checksums[-1], 4 * row["left"])  # only the last document can go on
             yield pa.record_batch(
                 [
-                    pa.array([row["shard"]] * len(parts)), pa.array(range(row["first"], row["first"] + len(parts)), pa.int64()),
+                    pa.array([row["shard"]] * len(ends)), pa.array(range(row["first"], row["first"] + len(ends)), pa.int64()),
                     pa.array(row["doc_ids"], pa.int64()), pa.array(row["block"] * BLOCK_IDS + starts),
-                    pa.array(row["doc_sizes"], pa.int64()), pa.array([zlib.crc32(p) for p in parts], pa.int64()),
-                    pa.array(edge, pa.binary()),
+                    pa.array(row["doc_sizes"], pa.int64()), pa.array(checksums, pa.int64()),
                 ],
-                ["shard", "number", "doc_id", "at", "n_tokens", "ids_crc32", "edge"],
+                ["shard", "number", "doc_id", "at", "n_tokens", "ids_crc32"],
             )
 
     stored = spark.read.parquet(path)
     shards = stored.groupBy("shard").agg(F.sum("n_ids").alias("n"))
     shards = shards.select("shard", F.expr("sum(n) over (order by shard) - n").alias("before"))  # one row per written file
-    pieces = materialize(
-        stored.mapInArrow(
-            run, "shard long, number long, doc_id long, at long, n_tokens long, ids_crc32 long, edge binary"
-        ),
-        "token-pieces",
-    )
-    joined = F.aggregate(F.array_sort(F.collect_list(F.struct("at", "edge"))), F.lit(b""), lambda a, p: F.concat(a, p["edge"]))
-    edges = pieces.where("edge is not null").groupBy("shard", "number", "doc_id").agg(
-        F.min("at").alias("at"), F.sum("n_tokens").alias("n_tokens"), F.crc32(joined).alias("ids_crc32")
+    parts = stored.mapInArrow(run, "shard long, number long, doc_id long, at long, n_tokens long, ids_crc32 long")
+    whole = parts.groupBy("shard", "number", "doc_id").agg(
+        F.min("at").alias("at"), F.sum("n_tokens").alias("n_tokens"), F.bit_xor("ids_crc32").alias("ids_crc32")
     )
-    whole = pieces.where("edge is null").select(edges.columns)
-    return whole.unionByName(edges).join(shards, "shard").select(
+    return whole.join(F.broadcast(shards), "shard").select(
         "doc_id", (F.col("before") + F.col("at")).alias("start"), "n_tokens", "ids_crc32"
     )

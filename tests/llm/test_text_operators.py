@@ -78,6 +78,29 @@ def test_range_coder_round_trip():
         range_coder.encode_blocks([np.array([-1])])
 
 
+def test_any_block_is_read_alone():
+    draw = np.random.default_rng(6)
+    blocks = [draw.zipf(1.3, size) % 50_000 for size in (range_coder.BLOCK_IDS, 2049, 64, 5)]
+    for block, coded in zip(blocks, range_coder.encode_blocks(blocks)):
+        assert np.array_equal(range_coder.decode_blocks([coded], [len(block)])[0], block)
+
+
+def test_words_are_encoded_as_by_the_library(tokenizer, library):
+    with open(tokenizer, encoding="utf-8") as file:
+        encode = token_store.library_encoder(file.read())
+    for text in [*TEXTS[1:], "a\0b c\0 d", " A b's c, d.\ne", "x y ", "été à l'eau", "I'll  go", "'s s 's"]:
+        assert encode(text).tolist() == library.encode(text, add_special_tokens=False).ids, text
+
+
+def test_checksums_of_parts_make_that_of_the_whole():
+    data = random.Random(7).randbytes(5000)
+    cuts = [0, 1, 1, 1200, 4999, 5000]
+    whole = 0
+    for start, end in zip(cuts, cuts[1:]):
+        whole ^= token_store.crc32_share(zlib.crc32(data[start:end]), len(data) - end)
+    assert whole == zlib.crc32(data)
+
+
 def test_token_store(spark, texts, tokenizer, library):
     path = storage.run_folder(spark, "test-store")
     token_store.write_tokens(texts, tokenizer, path)
